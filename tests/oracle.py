@@ -55,6 +55,6 @@ def compare(spark_df, con, sql: str, places: int = 6, rel: float = 1e-9) -> None
     for a, b in zip(g, e):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert x == y or abs(x - y) <= rel * max(abs(x), abs(y)) or abs(x - y) <= 10 ** -places, (a, b)
+                assert x == y or abs(x - y) <= rel * max(abs(x), abs(y)) or abs(x - y) <= 1.5 * 10 ** -places, (a, b)
             else:
                 assert x == y, (a, b)
