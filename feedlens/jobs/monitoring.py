@@ -186,3 +186,12 @@ SELECT metric, ts, value, low, up, coalesce(value < low OR value > up, false) AS
 FROM (SELECT metric, ts, value, avg(raw_low) OVER w AS low, avg(raw_up) OVER w AS up
       FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
 """
+
+STREAM_BUCKET_METRICS_SQL = "WITH " + _series_sql("") + "\nSELECT metric, ts, value FROM s"
+
+METRIC_ALERT_STREAM_SQL = "WITH " + _series_sql("") + """,
+c AS (SELECT metric, ts, value, avg(raw_low) OVER w AS low, avg(raw_up) OVER w AS up,
+             max(ts) OVER (PARTITION BY metric) AS newest
+      FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT metric, ts, value, low, up FROM c WHERE (value < low OR value > up) AND ts < newest
+"""

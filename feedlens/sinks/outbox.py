@@ -8,11 +8,11 @@ partitions its rows fall in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from feedlens.sinks import storage
+from feedlens.sinks import keyed_table
 
 OUTBOX_SCHEMA = StructType([
     StructField("kind", StringType()),
@@ -22,42 +22,18 @@ OUTBOX_SCHEMA = StructType([
     StructField("text", StringType()),
 ])
 KEY = ["kind", "ts", "metric"]
+PARTITIONS = ["kind", "ts_date"]
 _STORED = StructType([*OUTBOX_SCHEMA.fields, StructField("ts_date", DateType())])
 
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame:
-    cols = [f.name for f in OUTBOX_SCHEMA.fields]
-    if not storage.exists(spark, location):
-        return spark.createDataFrame([], OUTBOX_SCHEMA)
-    try:
-        return spark.read.schema(_STORED).parquet(location).select(*cols)
-    except Exception as exc:
-        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], OUTBOX_SCHEMA)
-        raise
-
-
-def merge_outbox(spark: SparkSession, location: str, rows: DataFrame) -> None:
-    """Upsert ``rows`` into the outbox by ``(kind, ts, metric)``; the incoming row wins.
-
-    Within ``rows`` the last row per key (by incoming order) wins. The merged partitions are
-    checkpointed before they are written back, since they are read from the same location."""
-    cols = [f.name for f in OUTBOX_SCHEMA.fields]
-    incoming = (rows.select(*[F.col(f.name).cast(f.dataType) for f in OUTBOX_SCHEMA.fields])
-                .withColumn("_seq", F.monotonically_increasing_id()))
-    latest = Window.partitionBy(*KEY).orderBy(F.col("_seq").desc())
-    incoming = (incoming.withColumn("_rn", F.row_number().over(latest))
-                .where(F.col("_rn") == 1).drop("_rn", "_seq")
-                .withColumn("ts_date", F.to_date("ts")))
-    if storage.exists(spark, location):
-        current = spark.read.schema(_STORED).parquet(location)
-        touched = incoming.select("kind", "ts_date").distinct()
-        kept = (current.join(touched, ["kind", "ts_date"], "left_semi")
-                .join(incoming.select(*KEY), KEY, "left_anti"))
-        merged = kept.select(*cols, "ts_date").unionByName(incoming.select(*cols, "ts_date"))
-    else:
-        merged = incoming.select(*cols, "ts_date")
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("kind", "ts_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("kind", "ts_date").parquet(location))
+    return keyed_table.read_keyed(spark, location, _STORED).select(*[f.name for f in OUTBOX_SCHEMA.fields])
+
+
+def merge_outbox(spark: SparkSession, location: str, rows: DataFrame,
+                 withdrawn: DataFrame | None = None) -> None:
+    """Upsert ``rows`` into the outbox by ``(kind, ts, metric)``; the incoming row wins. Keys in
+    ``withdrawn`` (same key columns) are removed, e.g. an alert that late rows cleared."""
+    staged = rows.withColumn("ts_date", F.to_date("ts"))
+    deletes = withdrawn.withColumn("ts_date", F.to_date("ts")) if withdrawn is not None else None
+    keyed_table.upsert(spark, location, staged, KEY, PARTITIONS, _STORED, deletes)
