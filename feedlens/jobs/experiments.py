@@ -13,6 +13,7 @@ from feedlens.operators.two_sample import mann_whitney as mann_whitney_test
 from feedlens.operators.two_sample import student_ttest as student_test
 from feedlens.operators.two_sample import welch_ttest as welch_test
 from feedlens.plans import experiments as X
+from feedlens.session import materialize
 
 CONTROL, TREATMENT = 1, 2
 AA_GROUPS = (2, 3)
@@ -202,7 +203,7 @@ POISSON_BOOTSTRAP_SQL = "WITH " + _BOOT + " SELECT * FROM boot"
 def bootstrap_difference(spark: SparkSession, data_dir: str, replicates: int = 2000, seed: int = 42) -> DataFrame:
     """Difference of bootstrap pooled CTR between groups 1 and 2 with a 95% percentile interval."""
     reps = X.poisson_bootstrap(_units(spark, data_dir, groups=[CONTROL, TREATMENT]), replicates, seed)
-    return X.bootstrap_difference(reps.checkpoint(eager=True), CONTROL, TREATMENT)
+    return X.bootstrap_difference(materialize(reps), CONTROL, TREATMENT)
 
 
 BOOTSTRAP_DIFFERENCE_SQL = "WITH " + _BOOT + f""",
@@ -340,7 +341,7 @@ def aa_split_check(spark: SparkSession, data_dir: str, n: int = 500, replicates:
                    seed: int = 42, side_location: str | None = None) -> DataFrame:
     """A/A check of the split: full-sample Welch test of groups 2 and 3 in the week before the
     test and the false-positive share over resamples; resample p-values are kept as a side table."""
-    units = _units(spark, data_dir, AA_WEEK, list(AA_GROUPS)).checkpoint(eager=True)
+    units = materialize(_units(spark, data_dir, AA_WEEK, list(AA_GROUPS)))
     full = welch_test(units, "ctr", "exp_group", AA_GROUPS[0], AA_GROUPS[1])
     pvalues = X.aa_resample(units, AA_GROUPS[0], AA_GROUPS[1], n, replicates, seed)
     side = f"{output_location(spark, data_dir, 'aa_resample_pvalues', side_location)}/n={n}_r={replicates}_seed={seed}"
@@ -357,7 +358,7 @@ def ab_ctr_experiment(spark: SparkSession, data_dir: str, buckets: int = 50, rep
                       seed: int = 42) -> DataFrame:
     """A/B analysis of user CTR (group 1 against 2, test week) by raw, smoothed, bootstrap and
     bucketed methods: one row per method."""
-    units = _units(spark, data_dir, groups=[CONTROL, TREATMENT]).checkpoint(eager=True)
+    units = materialize(_units(spark, data_dir, groups=[CONTROL, TREATMENT]))
     null = F.lit(None).cast("double")
 
     def tests(df, value, suffix):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.jobs.calendar import ALERT_REPLAY_CUT, BUCKET_MINUTES, FIRST_DAY, LAST_DAY, MONITOR_AS_OF
 from feedlens.jobs.common import logs, output_location
 from feedlens.plans import monitoring as M
+from feedlens.session import materialize
 from feedlens.session import fresh_run_id, job_dir
 from feedlens.sinks import outbox as outbox_sink
 
@@ -75,12 +76,12 @@ def metric_alert_job(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF,
     """Quarter-hour alert job: flags each metric whose newest bucket leaves its band and writes
     one outbox row (kind 'alert', ts, metric) per flagged metric; a rerun for the same bucket
     replaces, never duplicates, its alert."""
-    series = _window_series(spark, data_dir, as_of, minutes).checkpoint(eager=True)
+    series = materialize(_window_series(spark, data_dir, as_of, minutes))
     latest = M.latest_anomalies(M.bands(series))
     prev = M.newest_per_metric(M.with_previous(series)).select("metric", "previous")
-    result = (latest.join(prev, "metric", "left")
-              .select("metric", "ts", "value", "low", "up", "is_alert",
-                      M.deviation_pct().alias("deviation_pct"))).checkpoint(eager=True)
+    result = materialize(latest.join(prev, "metric", "left")
+                         .select("metric", "ts", "value", "low", "up", "is_alert",
+                                 M.deviation_pct().alias("deviation_pct")))
     alerts = result.where("is_alert").select(
         F.lit("alert").alias("kind"), "ts", "metric", "value", M.alert_text().alias("text"))
     outbox_sink.merge_outbox(spark, output_location(spark, data_dir, "outbox", outbox_location), alerts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, MID_PERIOD_DAY, REPORT_AS_OF
 from feedlens.jobs.common import logs, output_location
 from feedlens.plans import product as P
+from feedlens.session import materialize
 from feedlens.sinks import outbox as outbox_sink
 from feedlens.sinks import report_table
 
@@ -273,7 +274,7 @@ def feed_kpi_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days
     Returns ``(metric, value, previous, change_pct)`` for yesterday."""
     feed, _ = logs(spark, data_dir)
     start, end = P.trailing_days(as_of, days)
-    kpis = P.feed_daily_kpis(feed, start, end).checkpoint(eager=True)
+    kpis = materialize(P.feed_daily_kpis(feed, start, end))
     changes = P.kpi_day_over_day(kpis)
     yesterday = changes.where(F.col("event_date") == F.lit(str(end)).cast("date"))
     text = P.kpi_report_text(yesterday)
@@ -408,7 +409,7 @@ def app_activity_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF,
                                 F.col(dim).cast("string").alias("slice"), "num_users",
                                 "num_actions", "dau", "per_user")
         main = sec if main is None else main.unionByName(sec)
-    main = main.checkpoint(eager=True)
+    main = materialize(main)
     base = output_location(spark, data_dir, "app_report", output_location_dir)
     stamp = str(P.as_date(as_of))
     P.daily_ctr(actions).write.mode("overwrite").parquet(f"{base}/daily_ctr/as_of={stamp}")

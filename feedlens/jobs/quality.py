@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs.common import output_location
+from feedlens.session import materialize
 from feedlens.sources import quality as Q
 from feedlens.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def load_action_logs(spark: SparkSession, data_dir: str, output: str | None = No
     counted from what was written."""
     base = output_location(spark, data_dir, "action_logs", output)
     for name, (required, action) in LOG_RULES.items():
-        classified = Q.classify(read_table(spark, data_dir, name), required, action).checkpoint(eager=True)
+        classified = materialize(Q.classify(read_table(spark, data_dir, name), required, action))
         clean = classified.where(F.col("outcome") == "clean").drop("outcome", "n")
         clean.write.mode("overwrite").parquet(f"{base}/clean/{name}")
         quarantined = Q.expand_rows(classified.where(F.col("outcome") != "clean"))

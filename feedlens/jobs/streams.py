@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY
 from feedlens.jobs.common import output_location
+from feedlens.session import materialize
 from feedlens.sinks import report_table
 from feedlens.sinks.outbox import read_outbox
 from feedlens.sources.tables import read_stream
@@ -62,7 +63,7 @@ def metric_alert_stream(spark: SparkSession, data_dir: str, minutes: int = 15, l
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        changed = batch.select("metric", "ts").checkpoint(eager=True)
+        changed = materialize(batch.select("metric", "ts"))
         B.upsert_series(s, series, batch)
         B.judge_and_deliver(s, series, outbox, changed)
 
@@ -84,7 +85,7 @@ def stream_daily_report(spark: SparkSession, data_dir: str, start=FIRST_DAY, end
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        staged = batch.checkpoint(eager=True)
+        staged = materialize(batch)
         D.write_partials(staged, base, batch_id)
         days = [r.d for r in staged.select(F.to_date("time").alias("d")).distinct().collect()]
         D.rebuild_days(s, base, report, days)

@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import text_hash_u32
+from feedlens.session import materialize
+
+_U32 = float(2 ** 32)
+# Above this share of candidates a pre-filter saves too little to pay for its second pass.
+PREFILTER_MAX_SHARE = 0.25
+# Margin of the candidate threshold above the expected n-th smallest hash, in standard deviations.
+PREFILTER_SIGMAS = 8.0
 
 
 def replicate_hash(seed: int, replicate: str, unit: str):
@@ -14,21 +21,58 @@ def replicate_hash(seed: int, replicate: str, unit: str):
                                      F.col(unit).cast("string")))
 
 
+def _candidate_share(n: int, size):
+    """Share of a group of ``size`` units kept as candidates: the ``n``-th smallest of ``size``
+    uniform hashes lies below it except with negligible probability (about eight standard
+    deviations above its mean)."""
+    margin = PREFILTER_SIGMAS * n ** 0.5 + 2 * PREFILTER_SIGMAS
+    return F.least(F.lit(1.0), F.lit(max(n + margin, 0.0)) / size)
+
+
 def smallest_hash_sample(units: DataFrame, unit: str, by: list[str], n: int, seed: int,
                          replicates: int) -> DataFrame:
     """For each replicate ``1..replicates`` and each ``by`` group, the ``n`` units with the smallest
-    hash of ``'seed:replicate:unit'``, ties broken by the smaller unit.
-
-    Each unit row is expanded to its replicates inside the task that holds it. The per-group limit
-    is a ranked window filtered by ``row_number <= n``, which Spark plans as a group limit applied
-    before and after the shuffle, so at most ``n`` rows per (replicate, group) leave each task.
-    Units are spread over the cluster first so the expansion is not left to the few tasks a
-    small unit table would otherwise occupy. Output adds ``replicate``.
-    """
+    hash of ``'seed:replicate:unit'``, ties broken by the smaller unit. Output adds ``replicate``.
+
+    Unit rows are spread over the cluster and expanded to their replicates inside their task. The
+    per-(replicate, group) limit is a ranked window filtered by ``row_number <= n``, planned as a
+    group limit before and after the shuffle.
+
+    When groups are much larger than ``n`` (each group's candidate share is at most 25%), sorting every
+    unit of every replicate would dominate, so only candidates whose hash lies below the group's
+    share of the hash range are ranked. The result stays exact: candidates are checkpointed, and a
+    (replicate, group) with fewer than ``min(n, N)`` of them is ranked again from all its units.
+    The strategy is chosen from the group sizes (one small aggregate)."""
+    by = list(by)
+    keys = ["replicate", *by]
     parallelism = units.sparkSession.sparkContext.defaultParallelism
-    expanded = (units.repartition(parallelism, unit)
-                .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-                .withColumn("_h", replicate_hash(seed, "replicate", unit)))
-    w = Window.partitionBy("replicate", *by).orderBy("_h", unit)
-    return (expanded.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= n).drop("_rn", "_h"))
+    sizes = units.groupBy(*by).agg(F.count(F.lit(1)).alias("_N"))
+    largest = sizes.agg(F.max(_candidate_share(n, F.col("_N")))).first()[0]
+    ordered = Window.partitionBy(*keys).orderBy("_h", unit)
+
+    def top(df: DataFrame) -> DataFrame:
+        return df.withColumn("_rn", F.row_number().over(ordered)).where(F.col("_rn") <= n)
+
+    if largest is None or largest > PREFILTER_MAX_SHARE:
+        expanded = (units.repartition(parallelism, unit)
+                    .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+                    .withColumn("_h", replicate_hash(seed, "replicate", unit)))
+        return top(expanded).drop("_rn", "_h")
+
+    base = (units.join(sizes, by).repartition(parallelism, unit)
+            .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))))
+    cut = _candidate_share(n, F.col("_N")) * F.lit(_U32)
+    hashed = base.withColumn("_h", replicate_hash(seed, "replicate", unit))
+    candidates = materialize(hashed.where(F.col("_h") < cut))
+    # Every (replicate, group) key, including those without any candidate; one row per key.
+    grid = sizes.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    found = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+    short = (grid.join(found, keys, "left")
+             .where(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.lit(n), F.col("_N")))
+             .select(*keys))
+    complete = candidates.join(F.broadcast(short), keys, "left_anti")
+    # At most one row per (replicate, group): bounded by the parameters, so it is broadcast and
+    # the expanded units are filtered in place instead of being shuffled for the join.
+    redo = (base.join(F.broadcast(short), keys, "left_semi")
+            .withColumn("_h", replicate_hash(seed, "replicate", unit)))
+    return top(complete).unionByName(top(redo)).drop("_rn", "_h", "_N")

@@ -70,3 +70,18 @@ def local_path(location: str) -> str | None:
     if "://" in location:
         return None
     return location if os.path.isabs(location) else os.path.abspath(location)
+
+
+def materialize(df):
+    """Checkpoint ``df`` into the shared folder, computing it once.
+
+    A reliable checkpoint writes the data in a second pass over the plan; persisting first lets
+    that pass read the computed blocks instead of running the plan again. The result's lineage
+    starts at the checkpoint files, so a lost executor never re-runs the work before it."""
+    from pyspark import StorageLevel
+    shared_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedlens.sinks import storage
+from feedlens.session import materialize
 
 
 def read_keyed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -34,10 +35,10 @@ def upsert(spark: SparkSession, location: str, rows: DataFrame, key: list[str],
     because they are read from the location they are written to."""
     cols = [f.name for f in schema.fields]
     incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    incoming = (incoming.withColumn("_seq", F.monotonically_increasing_id())
-                .withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_seq").desc())))
-                .where(F.col("_rn") == 1).drop("_rn", "_seq")
-                .checkpoint(eager=True))
+    incoming = materialize(
+        incoming.withColumn("_seq", F.monotonically_increasing_id())
+        .withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_seq").desc())))
+        .where(F.col("_rn") == 1).drop("_rn", "_seq"))
     touched = incoming.select(*partition_by)
     if deletes is not None:
         touched = touched.unionByName(deletes.select(*partition_by))
@@ -51,7 +52,7 @@ def upsert(spark: SparkSession, location: str, rows: DataFrame, key: list[str],
         merged = kept.unionByName(incoming)
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     # Partitions that end up empty are rewritten as empty by writing their (now absent) rows:
     # dynamic overwrite only replaces partitions present in the output, so clear them explicitly.
     empty = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti").collect()

@@ -18,6 +18,7 @@ from feedlens.functions.columns import action_is, ratio, round_even
 from feedlens.plans.monitoring import FEED_METRICS, MESSAGE_METRICS, alert_text, backtest, deviation_pct
 from feedlens.sinks import keyed_table
 from feedlens.sinks.outbox import merge_outbox
+from feedlens.session import materialize
 
 SERIES_SCHEMA = StructType([
     StructField("metric", StringType()),
@@ -88,11 +89,11 @@ def judge_and_deliver(spark: SparkSession, series_location: str, outbox_location
     first = changed.groupBy("metric").agg(F.min("ts").alias("_first"))
     newest = history.groupBy("metric").agg(F.max("ts").alias("_newest"))
     previous = history.withColumn("previous", F.lag("value").over(Window.partitionBy("metric").orderBy("ts")))
-    affected = (backtest(history, a, n)
-                .join(first, "metric").join(newest, "metric")
-                .where((F.col("ts") >= F.col("_first")) & (F.col("ts") < F.col("_newest")))
-                .join(previous.select("metric", "ts", "previous"), ["metric", "ts"], "left")
-                .checkpoint(eager=True))
+    affected = materialize(
+        backtest(history, a, n)
+        .join(first, "metric").join(newest, "metric")
+        .where((F.col("ts") >= F.col("_first")) & (F.col("ts") < F.col("_newest")))
+        .join(previous.select("metric", "ts", "previous"), ["metric", "ts"], "left"))
     alerts = (affected.where("is_alert")
               .withColumn("deviation_pct", deviation_pct())
               .select(F.lit("alert").alias("kind"), "ts", "metric", "value", alert_text().alias("text")))

@@ -74,3 +74,27 @@ def test_density_integrates_to_about_one(spark):
     assert len(d) == 101
     area = sum(r.density for r in d) * 0.01
     assert 0.85 < area < 1.05
+
+
+def _brute_sample(ids, n, reps, seed=42):
+    import hashlib
+    out = {}
+    for rep in reps:
+        h = sorted((int(hashlib.md5(f"{seed}:{rep}:{u}".encode()).hexdigest()[:8], 16), u) for u in ids)[:n]
+        out[rep] = sorted(u for _, u in h)
+    return out
+
+
+def test_prefiltered_sample_is_exact(spark, monkeypatch):
+    from feedlens.operators import sampling
+    units = spark.range(3000).select(F.lit(1).alias("g"), F.col("id").alias("user_id"))
+    want = _brute_sample(range(3000), 5, range(1, 21))
+    for sigmas in (8.0, -2.0):
+        # -2 puts the threshold below the expected 5th smallest hash, so most keys take the
+        # exact fallback path.
+        monkeypatch.setattr(sampling, "PREFILTER_SIGMAS", sigmas)
+        got = smallest_hash_sample(units, "user_id", ["g"], 5, 42, 20).collect()
+        per = {}
+        for r in got:
+            per.setdefault(r.replicate, []).append(r.user_id)
+        assert {k: sorted(v) for k, v in per.items()} == want
