@@ -274,6 +274,21 @@ SELECT pair, 'welch_linearized', n_a, n_b, t_stat, p_value FROM ({welch_sql('lin
 """
 
 
+def linearized_ctr_experiment(spark: SparkSession, data_dir: str, side_location: str | None = None) -> DataFrame:
+    """Experiment report for the pairs (0, 3) and (1, 2): Student t-test on user CTR beside Welch
+    t-test on linearized likes, statistics oriented control minus treatment. The linearized
+    units are kept as a side table for inspection."""
+    units = materialize(_units(spark, data_dir))
+    lin = X.linearized_likes(units, PAIRS)
+    side = output_location(spark, data_dir, "linearized_likes", side_location)
+    lin.select("pair", "exp_group", "user_id", "linearized_likes").write.mode("overwrite").parquet(side)
+    return X.linearization_comparison(units, PAIRS).select("pair", "method", "statistic", "p_value")
+
+
+LINEARIZED_CTR_EXPERIMENT_SQL = ("SELECT pair, method, statistic, p_value FROM ("
+                                 + LINEARIZATION_COMPARISON_SQL + ")")
+
+
 def experiment_metric_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch and Mann–Whitney tests of views, likes and CTR for every pair of the five groups."""
     return X.experiment_metric_tests(_units(spark, data_dir), ALL_GROUPS)
@@ -373,3 +388,38 @@ def ab_ctr_experiment(spark: SparkSession, data_dir: str, buckets: int = 50, rep
         F.lit("bootstrap").alias("method"), F.col("mean_diff").alias("statistic"), null.alias("p_value"),
         "ci_low", "ci_high")
     return raw.unionByName(smooth).unionByName(bucket).unionByName(boot)
+
+
+_AA_SAMPLES = _AA_UNITS + """,
+pool AS (SELECT * FROM units WHERE exp_group IN (2, 3) AND ctr IS NOT NULL),
+sizes AS (SELECT exp_group, count(*) AS n FROM pool GROUP BY 1),
+draws AS (SELECT CAST(r AS INTEGER) AS replicate, exp_group, user_id, ctr,
+                 row_number() OVER (PARTITION BY r, exp_group
+                                    ORDER BY ('0x' || substr(md5('42:' || r || ':' || user_id), 1, 8))::BIGINT, user_id) AS rn
+          FROM pool, range(1, 10001) t(r)
+          WHERE (SELECT count(*) FROM sizes WHERE n >= 500) = 2),
+samp AS (SELECT * FROM draws WHERE rn <= 500),
+aa AS (SELECT replicate, t_stat, p_value FROM (""" + welch_sql("samp", "ctr", "exp_group", 2, 3, "replicate") + """)
+       WHERE n_a = 500 AND n_b = 500)"""
+
+AA_RESAMPLE_SQL = "WITH " + _AA_SAMPLES + " SELECT * FROM aa"
+
+_FPR = """(SELECT CAST(count(p_value) AS BIGINT) AS replicates, CAST(coalesce(count_if(p_value <= 0.05), 0) AS BIGINT) AS false_positives,
+        round_even(100.0 * count_if(p_value <= 0.05) / NULLIF(count(p_value), 0) * 100, 0) / 100 AS fpr_pct FROM aa)"""
+
+AA_FALSE_POSITIVE_RATE_SQL = "WITH " + _AA_SAMPLES + " SELECT * FROM " + _FPR
+
+AA_SPLIT_CHECK_SQL = "WITH " + _AA_SAMPLES + f""",
+full_test AS ({welch_sql("pool", "ctr", "exp_group", 2, 3)})
+SELECT f.n_a, f.n_b, f.t_stat, f.p_value, CAST(10000 AS BIGINT) AS replicates,
+       CASE WHEN f.n_a >= 500 AND f.n_b >= 500 THEN r.fpr_pct END AS fpr_pct
+FROM full_test f, {_FPR} r
+"""
+
+PVALUE_DENSITY_SQL = "WITH " + _AA_SAMPLES + """,
+st AS (SELECT count(p_value) AS m, stddev_samp(p_value) AS s FROM aa),
+h AS (SELECT s * pow(m, -0.2) AS h FROM st WHERE m > 0 AND s > 0),
+grid AS (SELECT CAST(round(i * 0.01, 10) AS DOUBLE) AS x FROM range(0, 101) t(i))
+SELECT g.x, avg(exp(-pow((g.x - aa.p_value) / h.h, 2) / 2) / (h.h * sqrt(2 * pi()))) AS density
+FROM grid g, h, aa WHERE aa.p_value IS NOT NULL GROUP BY g.x
+"""

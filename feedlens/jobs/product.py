@@ -177,7 +177,7 @@ def _days(start, end) -> list[dt.date]:
 
 
 def daily_report_backfill(spark: SparkSession, data_dir: str, start=FIRST_DAY, end=LAST_DAY,
-                          report_location: str | None = None, chunk_days: int = 7) -> DataFrame:
+                          report_location: str | None = None, chunk_days: int = 28) -> DataFrame:
     """Run the nightly report for every day of ``start..end``, restartably.
 
     Days are processed in chunks of ``chunk_days``, each chunk one distributed job that computes
