@@ -1,4 +1,4 @@
-"""Parquet tables updated by key: upserts and deletes that rewrite only the partitions touched.
+"""Parquet tables updated by key: upserts that rewrite only the partitions they touch.
 
 Used by the delivery outbox and by streaming jobs whose ``foreachBatch`` output must be
 idempotent: replaying a batch upserts the same rows again and changes nothing.
@@ -27,38 +27,28 @@ def read_keyed(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 
 def upsert(spark: SparkSession, location: str, rows: DataFrame, key: list[str],
-           partition_by: list[str], schema: StructType, deletes: DataFrame | None = None) -> None:
-    """Upsert ``rows`` (the last row per key wins) and delete the keys in ``deletes``.
+           partition_by: list[str], schema: StructType) -> None:
+    """Upsert ``rows`` by ``key``; the last row per key wins.
 
     ``rows`` carries every column of ``schema``, partition columns included. Only partitions that
-    receive rows or deletes are read and rewritten; the merged partitions are checkpointed first
-    because they are read from the location they are written to."""
+    receive rows are read and rewritten; the merged partitions are checkpointed first because
+    they are read from the location they are written to. Removing a key is an upsert of a
+    tombstone row that readers filter out, so nothing is ever deleted outside Spark's own
+    partition overwrite."""
     cols = [f.name for f in schema.fields]
     incoming = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     incoming = materialize(
         incoming.withColumn("_seq", F.monotonically_increasing_id())
         .withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_seq").desc())))
         .where(F.col("_rn") == 1).drop("_rn", "_seq"))
-    touched = incoming.select(*partition_by)
-    if deletes is not None:
-        touched = touched.unionByName(deletes.select(*partition_by))
-    touched = touched.distinct()
     if storage.exists(spark, location):
+        touched = incoming.select(*partition_by).distinct()
         current = read_keyed(spark, location, schema).select(*cols)
         kept = (current.join(touched, partition_by, "left_semi")
                 .join(incoming.select(*key), key, "left_anti"))
-        if deletes is not None:
-            kept = kept.join(deletes.select(*key), key, "left_anti")
-        merged = kept.unionByName(incoming)
+        merged = materialize(kept.unionByName(incoming))
     else:
         merged = incoming
-    merged = materialize(merged)
-    # Partitions that end up empty are rewritten as empty by writing their (now absent) rows:
-    # dynamic overwrite only replaces partitions present in the output, so clear them explicitly.
-    empty = touched.join(merged.select(*partition_by).distinct(), partition_by, "left_anti").collect()
-    for row in empty:
-        path = location + "".join(f"/{c}={row[c]}" for c in partition_by)
-        storage.delete(spark, path)
     (merged.repartition(*partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(location))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from feedlens.sinks import keyed_table
 
@@ -23,17 +23,25 @@ OUTBOX_SCHEMA = StructType([
 ])
 KEY = ["kind", "ts", "metric"]
 PARTITIONS = ["kind", "ts_date"]
-_STORED = StructType([*OUTBOX_SCHEMA.fields, StructField("ts_date", DateType())])
+# Stored rows carry a tombstone flag: a withdrawn key is kept as a row that readers skip.
+_STORED = StructType([*OUTBOX_SCHEMA.fields, StructField("withdrawn", BooleanType()),
+                      StructField("ts_date", DateType())])
 
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame:
-    return keyed_table.read_keyed(spark, location, _STORED).select(*[f.name for f in OUTBOX_SCHEMA.fields])
+    """The rows to deliver (withdrawn keys excluded)."""
+    stored = keyed_table.read_keyed(spark, location, _STORED)
+    return stored.where(~F.coalesce(F.col("withdrawn"), F.lit(False))).select(*[f.name for f in OUTBOX_SCHEMA.fields])
 
 
 def merge_outbox(spark: SparkSession, location: str, rows: DataFrame,
                  withdrawn: DataFrame | None = None) -> None:
     """Upsert ``rows`` into the outbox by ``(kind, ts, metric)``; the incoming row wins. Keys in
     ``withdrawn`` (same key columns) are removed, e.g. an alert that late rows cleared."""
-    staged = rows.withColumn("ts_date", F.to_date("ts"))
-    deletes = withdrawn.withColumn("ts_date", F.to_date("ts")) if withdrawn is not None else None
-    keyed_table.upsert(spark, location, staged, KEY, PARTITIONS, _STORED, deletes)
+    staged = rows.select(*[f.name for f in OUTBOX_SCHEMA.fields]).withColumn("withdrawn", F.lit(False))
+    if withdrawn is not None:
+        tombstones = withdrawn.select(*KEY).join(rows.select(*KEY), KEY, "left_anti").select(
+            *KEY, F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("text"),
+            F.lit(True).alias("withdrawn"))
+        staged = staged.unionByName(tombstones)
+    keyed_table.upsert(spark, location, staged.withColumn("ts_date", F.to_date("ts")), KEY, PARTITIONS, _STORED)

@@ -20,9 +20,3 @@ def make_dirs(spark: SparkSession, location: str) -> None:
     fs, path = _fs_path(spark, location)
     fs.mkdirs(path)
 
-
-def delete(spark: SparkSession, location: str) -> None:
-    """Remove a partition folder this library wrote (used when a keyed update empties it)."""
-    fs, path = _fs_path(spark, location)
-    if fs.exists(path):
-        fs.delete(path, True)
