@@ -8,6 +8,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of stored job outputs; bumped whenever a stored format changes, so
+# outputs written in an older layout are never read by newer code.
+LAYOUT_VERSION = "v2"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -55,7 +60,7 @@ def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     ``run=None`` gives the job's stable location (tables that persist across runs); any other value
     names a separate location, e.g. a fresh ``uuid`` for a run that must start empty.
     """
-    base = f"{shared_dir(spark)}/feedlens/{job}"
+    base = f"{shared_dir(spark)}/feedlens/{LAYOUT_VERSION}/{job}"
     return base if run is None else f"{base}/{run}"
 
 
