@@ -110,3 +110,45 @@ def density_curve(df: DataFrame, value: str, points: int = 101) -> DataFrame:
     kernel = F.exp(-F.pow((x - F.col("_v")) / h, 2) / 2) / (h * F.lit(math.sqrt(2 * math.pi)))
     return (grid.select(x.alias("x"), kernel.alias("_k"))
             .groupBy("x").agg(F.avg("_k").alias("density")))
+
+
+def top_items_per_group(df: DataFrame, group: str, item: str, k: int) -> DataFrame:
+    """The ``k`` most frequent items per group (ties: smaller item first) with their share of the
+    group's rows: ``group, rank, item, n, share``. Counts combine map-side; the per-group limit
+    is planned as a group limit before the shuffle, so a group holding a large share of all
+    rows sends only its local top ``k`` from each task."""
+    counts = df.groupBy(group, item).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy(group).agg(F.sum("n").alias("_total"))
+    w = Window.partitionBy(group).orderBy(F.col("n").desc(), F.col(item).asc())
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return top.join(totals, group).select(
+        group, F.col("rank").cast("int").alias("rank"), item, "n",
+        F.try_divide(F.col("n").cast("double"), F.col("_total")).alias("share"))
+
+
+def rate_by_factor(df: DataFrame, outcome: Column, factors: dict[str, Column]) -> DataFrame:
+    """Rate of a boolean ``outcome`` per level of each factor (a null level is its own row):
+    ``factor, level, rows, hits, rate``. Each row is expanded to its factors and counted once."""
+    levels = df.select(outcome.alias("_hit"), F.explode(F.array(*[
+        F.struct(F.lit(name).alias("factor"), expr.cast("string").alias("level"))
+        for name, expr in factors.items()])).alias("_f"))
+    return (levels.groupBy("_f.factor", "_f.level")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if("_hit").alias("hits"))
+            .select("factor", "level", "rows", "hits",
+                    F.try_divide(F.col("hits").cast("double"), F.col("rows")).alias("rate")))
+
+
+def correlation_ranking(df: DataFrame, target: str, features: list[str]) -> DataFrame:
+    """Pearson correlation of each numeric feature with ``target`` over rows where the feature is
+    not null, ranked by absolute value (ties by name, a constant feature last):
+    ``feature, n, correlation, rank``. One aggregation over the stacked features."""
+    long = df.select(F.col(target).cast("double").alias("_y"), F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
+        for f in features])).alias("_x")).select("_x.feature", "_x.value", "_y").where(
+        F.col("value").isNotNull())
+    stats = long.groupBy("feature").agg(F.count(F.lit(1)).alias("n"),
+                                        F.corr("value", "_y").alias("correlation"))
+    clean = stats.withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
+    # One row per feature: the list of features is short, ranked in a single small window.
+    w = Window.orderBy(F.abs("correlation").desc_nulls_last(), F.col("feature"))
+    return clean.select("feature", "n", "correlation", F.row_number().over(w).cast("int").alias("rank"))

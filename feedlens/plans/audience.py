@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
     action_is, event_date, hour_minute, month_start, ratio, time_bucket, week_start)
-from feedlens.operators.aggregates import date_window, time_range
+from feedlens.operators.aggregates import date_window, time_range, top_items_per_group
 from feedlens.operators.two_sample import mid_ranks
 from feedlens.plans.product import as_date, user_weeks
 
@@ -107,16 +107,10 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 def top_posts_by_city(feed: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` posts per city by views (ties: smaller post id) with their share of the city's
-    views. The per-city limit is planned as a group limit before the shuffle, so a city holding a
-    large share of all rows sends only its local top ``k`` from each task."""
-    views = (feed.where(action_is("view") & F.col("city").isNotNull())
-             .groupBy("city", "post_id").agg(F.count(F.lit(1)).alias("views")))
-    totals = views.groupBy("city").agg(F.sum("views").alias("_city_views"))
-    w = Window.partitionBy("city").orderBy(F.col("views").desc(), F.col("post_id").asc())
-    top = views.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return (top.join(totals, "city")
-            .select("city", F.col("rank").cast("int").alias("rank"), "post_id", "views",
-                    ratio("views", "_city_views").alias("share")))
+    views; cities compare exactly as stored."""
+    views = feed.where(action_is("view") & F.col("city").isNotNull())
+    return top_items_per_group(views, "city", "post_id", k).select(
+        "city", "rank", "post_id", F.col("n").alias("views"), "share")
 
 
 def cohort_retention(feed: DataFrame) -> DataFrame:

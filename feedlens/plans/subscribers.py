@@ -3,10 +3,11 @@ per-subscriber usage features shared with the models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import month_start, ratio
+from feedlens.operators.aggregates import correlation_ranking, rate_by_factor
 
 USAGE_FEATURES = ["call_minutes", "messages", "internet_mb"]
 DRIVER_FEATURES = ["age", "tenure_days", *USAGE_FEATURES]
@@ -27,15 +28,11 @@ def unique_records(usage: DataFrame) -> DataFrame:
 
 def churn_rate_by_factor(subscribers: DataFrame) -> DataFrame:
     """Churn rate per level of 'plan', 'city' and 'age_band' (decades); null is its own level."""
-    age_band = (F.floor(F.col("age") / 10) * 10).cast("long").cast("string")
-    levels = subscribers.select((F.col("churn_date").isNotNull()).alias("churned"), F.explode(F.array(
-        F.struct(F.lit("plan").alias("factor"), clean_text("plan_name").alias("level")),
-        F.struct(F.lit("city").alias("factor"), clean_text("city").alias("level")),
-        F.struct(F.lit("age_band").alias("factor"), age_band.alias("level")))).alias("f"))
-    return (levels.groupBy("f.factor", "f.level")
-            .agg(F.count(F.lit(1)).alias("subscribers"), F.count_if("churned").alias("churned"))
-            .select("factor", "level", "subscribers", "churned",
-                    ratio("churned", "subscribers").alias("churn_rate")))
+    factors = {"plan": clean_text("plan_name"), "city": clean_text("city"),
+               "age_band": (F.floor(F.col("age") / 10) * 10).cast("long")}
+    rates = rate_by_factor(subscribers, F.col("churn_date").isNotNull(), factors)
+    return rates.select("factor", "level", F.col("rows").alias("subscribers"),
+                        F.col("hits").alias("churned"), F.col("rate").alias("churn_rate"))
 
 
 def usage_totals(usage: DataFrame) -> DataFrame:
@@ -64,17 +61,7 @@ def subscriber_features(subscribers: DataFrame, usage: DataFrame, period_start)
 def churn_drivers(features: DataFrame) -> DataFrame:
     """Rank features by absolute Pearson correlation with churn (ties by name); a constant
     feature has a null correlation and ranks last."""
-    long = features.select("churned", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value"))
-        for f in DRIVER_FEATURES])).alias("x")).select("x.feature", "x.value", "churned").where(
-        F.col("value").isNotNull())
-    stats = long.groupBy("feature").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr("value", F.col("churned").cast("double")).alias("correlation"))
-    clean = stats.withColumn("correlation", F.when(~F.isnan("correlation"), F.col("correlation")))
-    # One row per feature: a handful of rows, ranked in a single small window.
-    w = Window.orderBy(F.abs("correlation").desc_nulls_last(), F.col("feature"))
-    return clean.select("feature", "n", "correlation", F.row_number().over(w).cast("int").alias("rank"))
+    return correlation_ranking(features, "churned", DRIVER_FEATURES)
 
 
 def monthly_usage(usage: DataFrame) -> DataFrame:
