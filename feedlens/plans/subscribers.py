@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import month_start, ratio
+from feedlens.functions.columns import month_start
 from feedlens.operators.aggregates import correlation_ranking, rate_by_factor
 
 USAGE_FEATURES = ["call_minutes", "messages", "internet_mb"]
