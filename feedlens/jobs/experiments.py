@@ -157,11 +157,11 @@ def smoothed_ctr(spark: SparkSession, data_dir: str, alpha: float = 5.0) -> Data
     return X.smoothed_ctr(_units(spark, data_dir, groups=[CONTROL, TREATMENT]), alpha)
 
 
-_SMOOTHED = _TEST_UNITS + """,
-smoothed AS (SELECT u.exp_group, user_id, likes, views,
+_SMOOTHED_CTE = """smoothed AS (SELECT u.exp_group, user_id, likes, views,
                     (likes + 5 * g.pooled) / (views + 5) AS smoothed_ctr
              FROM units u JOIN (SELECT exp_group, sum(likes) / NULLIF(sum(views), 0) AS pooled FROM units GROUP BY 1) g
              ON g.exp_group = u.exp_group WHERE u.exp_group IN (1, 2))"""
+_SMOOTHED = _TEST_UNITS + ",\n" + _SMOOTHED_CTE
 SMOOTHED_CTR_SQL = "WITH " + _SMOOTHED + " SELECT * FROM smoothed"
 
 
@@ -189,14 +189,14 @@ def _poisson_cdf_sql() -> str:
     return " + ".join(f"CAST(q >= {c!r} AS INTEGER)" for c in POISSON1_CDF)
 
 
-_BOOT = _TEST_UNITS + f""",
-draws AS (SELECT exp_group, user_id, likes, views, r AS replicate,
+_BOOT_CTE = f"""draws AS (SELECT exp_group, user_id, likes, views, r AS replicate,
                  ('0x' || substr(md5('42:' || r || ':' || user_id), 1, 8))::BIGINT / 4294967296.0 AS q
           FROM units, range(1, 2001) t(r) WHERE exp_group IN (1, 2)),
 weighted AS (SELECT exp_group, replicate, likes, views, {_poisson_cdf_sql()} AS w FROM draws),
 boot AS (SELECT exp_group, CAST(replicate AS INTEGER) AS replicate, CAST(sum(w) AS BIGINT) AS weight_sum,
                 sum(w * likes) / NULLIF(sum(w * views), 0) AS ctr
          FROM weighted GROUP BY 1, 2)"""
+_BOOT = _TEST_UNITS + ",\n" + _BOOT_CTE
 POISSON_BOOTSTRAP_SQL = "WITH " + _BOOT + " SELECT * FROM boot"
 
 
@@ -221,8 +221,7 @@ def bucket_metrics(spark: SparkSession, data_dir: str, buckets: int = 50) -> Dat
     return X.bucket_metrics(_units(spark, data_dir, groups=[CONTROL, TREATMENT]), buckets)
 
 
-_BUCKETS = _TEST_UNITS + """,
-hb AS (SELECT *, CAST(('0x' || substr(md5(CAST(user_id AS VARCHAR)), 1, 8))::BIGINT % 50 AS INTEGER) AS bucket
+_BUCKETS_CTE = """hb AS (SELECT *, CAST(('0x' || substr(md5(CAST(user_id AS VARCHAR)), 1, 8))::BIGINT % 50 AS INTEGER) AS bucket
        FROM units WHERE exp_group IN (1, 2)),
 rk AS (SELECT exp_group, bucket, ctr, row_number() OVER (PARTITION BY exp_group, bucket ORDER BY ctr) AS rn,
               count(*) OVER (PARTITION BY exp_group, bucket) AS n FROM hb WHERE ctr IS NOT NULL),
@@ -230,6 +229,7 @@ q9 AS (SELECT exp_group, bucket, ctr AS ctr9 FROM rk WHERE rn = least(floor(n *
 bm AS (SELECT hb.exp_group, hb.bucket, CAST(count(*) AS BIGINT) AS users,
               sum(likes) / NULLIF(sum(views), 0) AS bucket_ctr, any_value(q9.ctr9) AS ctr9
        FROM hb LEFT JOIN q9 ON q9.exp_group = hb.exp_group AND q9.bucket = hb.bucket GROUP BY 1, 2)"""
+_BUCKETS = _TEST_UNITS + ",\n" + _BUCKETS_CTE
 BUCKET_METRICS_SQL = "WITH " + _BUCKETS + " SELECT * FROM bm"
 
 
@@ -362,11 +362,9 @@ def aa_split_check(spark: SparkSession, data_dir: str, n: int = 500, replicates:
     side = f"{output_location(spark, data_dir, 'aa_resample_pvalues', side_location)}/n={n}_r={replicates}_seed={seed}"
     pvalues.write.mode("overwrite").parquet(side)
     stored = spark.read.parquet(side)
-    fpr = X.false_positive_rate(stored).select(F.lit(replicates).cast("long").alias("replicates"),
-                                               "fpr_pct", F.col("replicates").alias("_used"))
-    return (full.withColumn("_k", F.lit(0)).join(fpr.withColumn("_k", F.lit(0)), "_k")
-            .select("n_a", "n_b", "t_stat", "p_value", "replicates",
-                    F.when((F.col("n_a") >= n) & (F.col("n_b") >= n), F.col("fpr_pct")).alias("fpr_pct")))
+    fpr = X.false_positive_rate(stored).select("fpr_pct")
+    return full.select("n_a", "n_b", "t_stat", "p_value", F.lit(replicates).cast("long").alias("replicates"),
+                       F.when((F.col("n_a") >= n) & (F.col("n_b") >= n), fpr.scalar()).alias("fpr_pct"))
 
 
 def ab_ctr_experiment(spark: SparkSession, data_dir: str, buckets: int = 50, replicates: int = 2000,
@@ -423,3 +421,18 @@ grid AS (SELECT CAST(round(i * 0.01, 10) AS DOUBLE) AS x FROM range(0, 101) t(i)
 SELECT g.x, avg(exp(-pow((g.x - aa.p_value) / h.h, 2) / 2) / (h.h * sqrt(2 * pi()))) AS density
 FROM grid g, h, aa WHERE aa.p_value IS NOT NULL GROUP BY g.x
 """
+
+
+AB_CTR_EXPERIMENT_SQL = "WITH " + ",\n".join([_TEST_UNITS, _SMOOTHED_CTE, _BUCKETS_CTE, _BOOT_CTE]) + f""",
+ab AS (SELECT * FROM units WHERE exp_group IN (1, 2)),
+d AS (SELECT a.ctr - b.ctr AS diff FROM boot a JOIN boot b ON a.replicate = b.replicate
+      WHERE a.exp_group = 1 AND b.exp_group = 2 AND a.ctr IS NOT NULL AND b.ctr IS NOT NULL)
+SELECT 'welch_ctr' AS method, t_stat AS statistic, p_value, CAST(NULL AS DOUBLE) AS ci_low, CAST(NULL AS DOUBLE) AS ci_high
+FROM ({welch_sql('ab', 'ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'mannwhitney_ctr', u_stat, p_value, NULL, NULL FROM ({mann_whitney_sql('ab', 'ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'welch_smoothed', t_stat, p_value, NULL, NULL FROM ({welch_sql('smoothed', 'smoothed_ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'mannwhitney_smoothed', u_stat, p_value, NULL, NULL FROM ({mann_whitney_sql('smoothed', 'smoothed_ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'welch_bucket', t_stat, p_value, NULL, NULL FROM ({welch_sql('bm', 'bucket_ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'mannwhitney_bucket', u_stat, p_value, NULL, NULL FROM ({mann_whitney_sql('bm', 'bucket_ctr', 'exp_group', 1, 2)})
+UNION ALL SELECT 'bootstrap', avg(diff), NULL, quantile_cont(diff, 0.025), quantile_cont(diff, 0.975) FROM d
+"""

@@ -65,3 +65,17 @@ SELECT 'message_actions',
             WHEN rn > 1 THEN 'duplicate' ELSE 'clean' END, CAST(count(*) AS BIGINT)
 FROM m GROUP BY 1, 2
 """
+
+
+def _profile_sql() -> str:
+    from feedlens.sources.schemas import SCHEMAS
+    parts = []
+    for table in PROFILED:
+        for field in SCHEMAS[table].fields:
+            parts.append(f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, "
+                         f"'{field.dataType.simpleString()}' AS spark_type, CAST(count(*) AS BIGINT) AS rows, "
+                         f"CAST(count({field.name}) AS BIGINT) AS non_null FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_TABLE_SQL = _profile_sql()

@@ -72,10 +72,6 @@ def exact_quantile(df: DataFrame, value: str, q: float, by: list[str],
             .select(*by, F.col(value).alias(name)))
 
 
-def with_constant_key(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def histogram(df: DataFrame, value: str, by: list[str], bins: int) -> DataFrame:
     """Counts on ``bins`` shared, equal-width bins spanning the min and max of ``value`` over all
     rows. Bin k (1..bins) covers ``[lo + (k-1) w, lo + k w)``; the last also holds the max, and when
@@ -85,7 +81,8 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int) -> DataFrame:
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     k = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col(value) - F.col("_lo")) / w) + 1, F.lit(bins))).cast("int")
-    binned = (with_constant_key(vals).join(F.broadcast(with_constant_key(rng)), "_one")
+    binned = (vals.withColumn("_lo", rng.select("_lo").scalar())
+              .withColumn("_hi", rng.select("_hi").scalar())
               .withColumn("bin", k))
     return (binned.groupBy(*by, "bin", "_lo", "_hi").agg(F.count(F.lit(1)).alias("users"))
             .select(*by, "bin",
@@ -104,7 +101,9 @@ def density_curve(df: DataFrame, value: str, points: int = 101) -> DataFrame:
         (F.col("_m") > 0) & (F.col("_s") > 0))
     h = F.col("_s") * F.pow(F.col("_m").cast("double"), F.lit(-0.2))
     step = 1.0 / (points - 1)
-    grid = (with_constant_key(vals).join(F.broadcast(with_constant_key(stats)), "_one")
+    grid = (vals.withColumn("_m", stats.select("_m").scalar())
+            .withColumn("_s", stats.select("_s").scalar())
+            .where(F.col("_m").isNotNull())
             .withColumn("_i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))))
     x = F.round(F.col("_i") * F.lit(step), 10)
     kernel = F.exp(-F.pow((x - F.col("_v")) / h, 2) / 2) / (h * F.lit(math.sqrt(2 * math.pi)))

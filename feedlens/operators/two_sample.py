@@ -17,29 +17,28 @@ RANK_RANGES = 64
 
 
 def _keyed(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    """Tests without ``by`` get a constant key so every step is an ordinary keyed aggregate."""
+    """Tests without ``by`` get a constant key for their intermediate keyed steps."""
     if by:
         return df, list(by)
     return df.withColumn("_key", F.lit(0)), ["_key"]
 
 
+def _aggregate(df: DataFrame, by: list[str], *exprs) -> DataFrame:
+    """Keyed aggregate, or a global one without ``by``: it returns one row even for no input."""
+    return df.groupBy(*by).agg(*exprs) if by else df.agg(*exprs)
+
+
 def sample_moments(df: DataFrame, value: str, group: str, a, b, by: list[str]) -> DataFrame:
     """Per key: count, mean and sample variance of the non-null values of each sample."""
-    kd, keys = _keyed(df, by)
     v = F.col(value).cast("double")
     in_a = (F.col(group) == F.lit(a)) & v.isNotNull()
     in_b = (F.col(group) == F.lit(b)) & v.isNotNull()
-    out = (kd.where(F.col(group).isin(a, b))
-           .groupBy(*keys)
-           .agg(F.count_if(in_a).alias("n_a"), F.count_if(in_b).alias("n_b"),
-                F.avg(F.when(in_a, v)).alias("m_a"), F.avg(F.when(in_b, v)).alias("m_b"),
-                F.var_samp(F.when(in_a, v)).alias("v_a"), F.var_samp(F.when(in_b, v)).alias("v_b")))
-    if not by:
-        # An empty input still gives one result row.
-        out = (df.sparkSession.range(1).select(F.lit(0).alias("_key"))
-               .join(out, "_key", "left")
-               .fillna(0, subset=["n_a", "n_b"]))
-    return out
+    out = _aggregate(
+        df.where(F.col(group).isin(a, b)), list(by),
+        F.count_if(in_a).alias("n_a"), F.count_if(in_b).alias("n_b"),
+        F.avg(F.when(in_a, v)).alias("m_a"), F.avg(F.when(in_b, v)).alias("m_b"),
+        F.var_samp(F.when(in_a, v)).alias("v_a"), F.var_samp(F.when(in_b, v)).alias("v_b"))
+    return out.fillna(0, subset=["n_a", "n_b"])
 
 
 def _finish(moments: DataFrame, by: list[str], t: Column, dof: Column, ok: Column) -> DataFrame:
@@ -79,7 +78,8 @@ def student_ttest(df: DataFrame, value: str, group: str, a, b, by: list[str] = (
     return _finish(m, by, t, dof, ok)
 
 
-def mid_ranks(values: DataFrame, keys: list[str], ranges: int = RANK_RANGES) -> DataFrame:
+def mid_ranks(values: DataFrame, keys: list[str], ranges: int = RANK_RANGES,
+              single_key: bool = False) -> DataFrame:
     """Mid-ranks of distinct values counted with multiplicity, within each key.
 
     ``values`` holds one row per ``(*keys, v)`` with a count ``c``. A window over a whole key would
@@ -87,18 +87,24 @@ def mid_ranks(values: DataFrame, keys: list[str], ranges: int = RANK_RANGES) ->
     values are cut into ``ranges`` ranges at approximate quantiles of the distinct values, the
     ranges' totals give each range's offset (a tiny table), and running sums run within a range.
     Hot values cost nothing extra: they are single rows here. Output adds ``rank`` (mean rank of
-    the ``c`` tied positions).
+    the ``c`` tied positions). With ``single_key`` (one constant key) the bounds and offsets are
+    a row and ``ranges`` rows, and are broadcast rather than joined on the constant key.
     """
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = values.groupBy(*keys).agg(F.percentile_approx("v", probs, 10_000).alias("_bounds"))
-    ranged = (values.join(bounds, keys)
+    cuts = F.percentile_approx("v", probs, 10_000).alias("_bounds")
+    if single_key:
+        with_bounds = values.withColumn("_bounds", values.agg(cuts).scalar())
+    else:
+        with_bounds = values.join(values.groupBy(*keys).agg(cuts), keys)
+    small = F.broadcast if single_key else (lambda df: df)
+    ranged = (with_bounds
               .withColumn("_rid", F.size(F.filter("_bounds", lambda x: x < F.col("v"))))
               .drop("_bounds"))
     totals = ranged.groupBy(*keys, "_rid").agg(F.sum("c").alias("_rc"))
     before = Window.partitionBy(*keys).orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_rid", F.coalesce(F.sum("_rc").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*keys, "_rid").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    return (ranged.join(offsets, [*keys, "_rid"])
+    return (ranged.join(small(offsets), [*keys, "_rid"])
             .withColumn("_below", F.coalesce(F.sum("c").over(within), F.lit(0)))
             .withColumn("rank", F.col("_off") + F.col("_below") + (F.col("c") + 1) / F.lit(2.0))
             .drop("_rid", "_off", "_below"))
@@ -122,15 +128,13 @@ def mann_whitney(df: DataFrame, value: str, group: str, a, b, by: list[str] = ()
               .agg(F.count_if(F.col(group) == F.lit(a)).alias("c_a"),
                    F.count_if(F.col(group) == F.lit(b)).alias("c_b"))
               .withColumn("c", F.col("c_a") + F.col("c_b")))
-    ranked = mid_ranks(counts, keys)
+    ranked = mid_ranks(counts, keys, single_key=not by)
     c = F.col("c").cast("double")
-    sums = ranked.groupBy(*keys).agg(
+    sums = _aggregate(
+        ranked, by,
         F.sum(F.col("c_a") * F.col("rank")).alias("r_a"),
         F.sum("c_a").alias("n_a"), F.sum("c_b").alias("n_b"),
-        F.sum(c * c * c - c).alias("ties"))
-    if not by:
-        sums = (df.sparkSession.range(1).select(F.lit(0).alias("_key"))
-                .join(sums, "_key", "left").fillna(0, subset=["n_a", "n_b"]))
+        F.sum(c * c * c - c).alias("ties")).fillna(0, subset=["n_a", "n_b"])
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     n = na + nb
     u = F.when((na > 0) & (nb > 0), F.col("r_a") - na * (na + 1) / 2)

@@ -124,8 +124,7 @@ def cohort_retention(feed: DataFrame) -> DataFrame:
     sizes = active.where(F.col("week_offset") == 0).select(
         "cohort_week", F.col("active_users").alias("cohort_users"))
     last = weeks.agg(F.max(F.array_max("weeks")).alias("_last"))
-    grid = (sizes.withColumn("_one", F.lit(1))
-            .join(F.broadcast(last.withColumn("_one", F.lit(1))), "_one")
+    grid = (sizes.withColumn("_last", last.select("_last").scalar())
             .select("cohort_week", "cohort_users", F.explode(F.sequence(
                 F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))).alias("week_offset")))
     return (grid.join(active, ["cohort_week", "week_offset"], "left")
@@ -164,11 +163,11 @@ def audience_drop(feed: DataFrame, day, days: int = 7) -> DataFrame:
         (F.coalesce(F.sum(F.when(~is_day, F.col("dau"))), F.lit(0)) / F.lit(float(days))).alias("prev_mean"))
     per_seg = per_seg.withColumn("drop", F.col("prev_mean") - F.col("dau"))
     counts = per_seg.groupBy(F.col("drop").alias("v")).agg(F.count(F.lit(1)).alias("c")).withColumn("_k", F.lit(0))
-    ranked = mid_ranks(counts, ["_k"])
-    total = counts.agg(F.sum("c").alias("_n")).withColumn("_k", F.lit(0))
+    total = counts.agg(F.sum("c")).scalar()
+    ranked = mid_ranks(counts, ["_k"], single_key=True)
     # Ascending mid-rank r of a tie group of size c: r + (c - 1) / 2 positions are <= v.
     at_most = F.col("rank") + (F.col("c") - 1) / 2
-    ranks = (ranked.join(F.broadcast(total), "_k")
+    ranks = (ranked.withColumn("_n", total)
              .select(F.col("v").alias("drop"), (F.col("_n") - at_most + 1).cast("int").alias("drop_rank")))
     return (per_seg.join(ranks, "drop")
             .select(*seg, F.col("dau").cast("long").alias("dau"), "prev_mean", "drop", "drop_rank"))

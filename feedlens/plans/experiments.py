@@ -85,9 +85,7 @@ def bootstrap_difference(reps: DataFrame, a: int, b: int, level: float = 0.95) -
     summary = diffs.agg(F.count(F.lit(1)).alias("replicates"), F.avg("diff").alias("mean_diff"),
                         F.percentile("diff", lo).alias("ci_low"), F.percentile("diff", hi).alias("ci_high"))
     mw = mann_whitney(reps, "ctr", "exp_group", a, b).select(F.col("p_value").alias("mw_p_value"))
-    return (summary.withColumn("_k", F.lit(0))
-            .join(mw.withColumn("_k", F.lit(0)), "_k")
-            .select("replicates", "mean_diff", "ci_low", "ci_high", "mw_p_value"))
+    return summary.withColumn("mw_p_value", mw.scalar())
 
 
 def bucket_metrics(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
