@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import action_is, event_date, ratio, round_even, week_start
@@ -204,25 +204,27 @@ def unified_actions_between(feed: DataFrame, messages: DataFrame, start, end) ->
                            messages.where(date_window("time", start, end)))
 
 
-def _user_day_slices(actions: DataFrame, dims: list[str]) -> DataFrame:
-    """Actions per (date, user, dims): the shared first aggregation of every breakdown."""
-    return actions.groupBy("event_date", "user_id", *dims).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def activity_breakdowns(actions: DataFrame, dims: list[str]) -> dict[str, DataFrame]:
     """Per (event_date, slice) of each of ``dims``: ``num_users``, ``num_actions``, the whole
     app's ``dau`` of the date and ``per_user = num_actions / dau`` (2 places, half to even).
 
-    Everything derives from one aggregation to (date, user, *dims), so the log is read and
-    shuffled once for all breakdowns and the app-wide DAU."""
-    base = _user_day_slices(actions, dims)
-    dau = base.groupBy("event_date").agg(F.count_distinct("user_id").alias("dau"))
+    Rows are first reduced to (date, user, *dims) counts. One grouping-sets aggregation then
+    yields every breakdown and the app-wide distinct users in the same pass, and the DAU is
+    attached to each slice by a window over the aggregated rows of its date, so the log is read
+    and shuffled once for all of them."""
+    base = actions.groupBy("event_date", "user_id", *dims).agg(F.count(F.lit(1)).alias("_n"))
+    sets = [["event_date", d] for d in dims] + [["event_date"]]
+    n = len(dims)
+    agg = base.groupingSets(sets, "event_date", *dims).agg(
+        F.grouping_id("event_date", *dims).alias("_gid"),
+        F.count_distinct("user_id").alias("num_users"), F.sum("_n").alias("num_actions"))
+    whole_app = (1 << n) - 1
+    per_date = Window.partitionBy("event_date")
+    agg = agg.withColumn("dau", F.max(F.when(F.col("_gid") == whole_app, F.col("num_users"))).over(per_date))
     out = {}
-    for d in dims:
-        per_user = base.groupBy("event_date", d, "user_id").agg(F.sum("_n").alias("_n"))
-        sliced = per_user.groupBy("event_date", d).agg(
-            F.count(F.lit(1)).alias("num_users"), F.sum("_n").alias("num_actions"))
-        out[d] = (sliced.join(dau, "event_date")
+    for i, d in enumerate(dims):
+        gid = whole_app - (1 << (n - 1 - i))
+        out[d] = (agg.where(F.col("_gid") == gid)
                   .select("event_date", d, "num_users", "num_actions", "dau",
                           round_even(ratio("num_actions", "dau"), 2).alias("per_user")))
     return out
