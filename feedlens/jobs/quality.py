@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs.common import output_location
-from feedlens.session import materialize
 from feedlens.sources import quality as Q
 from feedlens.sources.tables import read_table
 
@@ -28,23 +27,20 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_action_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read both logs with declared schemas, write clean copies and quarantined rows (with their
-    outcome) per table, replacing earlier outputs, and return ``(table_name, outcome, rows)``
-    counted from what was written."""
+    """Read both logs with declared schemas and write each as one table partitioned by outcome:
+    the clean copy is the ``outcome=clean`` partition, quarantined rows sit in the
+    ``null_field``, ``bad_action`` and ``duplicate`` partitions with their outcome. Each table is
+    classified in one shuffle and written once; a rerun replaces the table. Returns
+    ``(table_name, outcome, rows)`` counted from what was written."""
     base = output_location(spark, data_dir, "action_logs", output)
-    for name, (required, action) in LOG_RULES.items():
-        classified = materialize(Q.classify(read_table(spark, data_dir, name), required, action))
-        clean = classified.where(F.col("outcome") == "clean").drop("outcome", "n")
-        clean.write.mode("overwrite").parquet(f"{base}/clean/{name}")
-        quarantined = Q.expand_rows(classified.where(F.col("outcome") != "clean"))
-        quarantined.write.mode("overwrite").parquet(f"{base}/quarantine/{name}")
     counts = None
-    for name in LOG_RULES:
-        clean = spark.read.parquet(f"{base}/clean/{name}").select(F.lit("clean").alias("outcome"))
-        quar = spark.read.parquet(f"{base}/quarantine/{name}").select("outcome")
-        c = (clean.unionByName(quar).groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table_name"), "outcome", "rows"))
-        counts = c if counts is None else counts.unionByName(c)
+    for name, (required, action) in LOG_RULES.items():
+        classified = Q.expand_rows(Q.classify(read_table(spark, data_dir, name), required, action))
+        (classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/{name}"))
+        written = (spark.read.parquet(f"{base}/{name}").groupBy("outcome")
+                   .agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("table_name"), "outcome", "rows"))
+        counts = written if counts is None else counts.unionByName(written)
     return counts
 
 

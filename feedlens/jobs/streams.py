@@ -85,10 +85,8 @@ def stream_daily_report(spark: SparkSession, data_dir: str, start=FIRST_DAY, end
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        staged = materialize(batch)
-        D.write_partials(staged, base, batch_id)
-        days = [r.d for r in staged.select(F.to_date("time").alias("d")).distinct().collect()]
-        D.rebuild_days(s, base, report, days)
+        D.write_partials(batch, base, batch_id)
+        D.rebuild_days(s, base, report, D.days_of_batch(s, base, batch_id))
 
     _run(stream.writeStream.foreachBatch(on_batch), f"{base}/checkpoints/report")
     return (report_table.read_report(spark, report)

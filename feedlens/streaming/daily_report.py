@@ -73,6 +73,17 @@ def _parts(spark: SparkSession, location: str, schema: str, days: list) -> DataF
     return spark.read.schema(schema).parquet(location).where(F.col("event_date").isin(*lits))
 
 
+def days_of_batch(spark: SparkSession, base: str, batch_id: int) -> list:
+    """The dates a batch touched, read from its partition folders (one small row per day)."""
+    days = set()
+    for name, schema in [(FEED_PARTS, FEED_PARTS_SCHEMA), (MESSAGE_PARTS, MESSAGE_PARTS_SCHEMA)]:
+        location = f"{base}/{name}"
+        if storage.exists(spark, location):
+            parts = spark.read.schema(schema).parquet(location).where(F.col("batch_id") == batch_id)
+            days |= {r.event_date for r in parts.select("event_date").distinct().collect()}
+    return sorted(days)
+
+
 def rebuild_days(spark: SparkSession, base: str, report_location: str, days: list) -> None:
     """Recompute the report of ``days`` from all stored partials and replace their partitions."""
     if not days:
