@@ -64,6 +64,8 @@ def metric_alert_stream(spark: SparkSession, data_dir: str, minutes: int = 15, l
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         changed = materialize(batch.select("metric", "ts"))
+        if changed.isEmpty():
+            return
         B.upsert_series(s, series, batch)
         B.judge_and_deliver(s, series, outbox, changed)
 

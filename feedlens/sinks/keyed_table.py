@@ -41,6 +41,8 @@ def upsert(spark: SparkSession, location: str, rows: DataFrame, key: list[str],
         incoming.withColumn("_seq", F.monotonically_increasing_id())
         .withColumn("_rn", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_seq").desc())))
         .where(F.col("_rn") == 1).drop("_rn", "_seq"))
+    if incoming.isEmpty():
+        return
     if storage.exists(spark, location):
         touched = incoming.select(*partition_by).distinct()
         current = read_keyed(spark, location, schema).select(*cols)

@@ -24,6 +24,7 @@ SERIES_SCHEMA = StructType([
     StructField("metric", StringType()),
     StructField("ts", TimestampNTZType()),
     StructField("value", DoubleType()),
+    StructField("family", StringType()),
     StructField("ts_date", DateType()),
 ])
 SERIES_KEY = ["metric", "ts"]
@@ -66,10 +67,11 @@ def backtest_series(series: DataFrame) -> DataFrame:
 
 
 def upsert_series(spark: SparkSession, location: str, batch: DataFrame) -> None:
-    """Upsert a batch of bucket values. The table is partitioned by metric and date, so the feed
-    and message queries never rewrite each other's partitions."""
-    rows = batch.withColumn("ts_date", F.to_date("ts"))
-    keyed_table.upsert(spark, location, rows, SERIES_KEY, ["metric", "ts_date"], SERIES_SCHEMA)
+    """Upsert a batch of bucket values. The table is partitioned by metric family (feed or
+    message) and date, so the feed and message queries never rewrite each other's partitions."""
+    family = F.when(F.col("metric").isin(*FEED_METRICS), F.lit("feed")).otherwise(F.lit("message"))
+    rows = batch.withColumn("family", family).withColumn("ts_date", F.to_date("ts"))
+    keyed_table.upsert(spark, location, rows, SERIES_KEY, ["family", "ts_date"], SERIES_SCHEMA)
 
 
 def read_series(spark: SparkSession, location: str) -> DataFrame:
