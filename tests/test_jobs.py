@@ -136,3 +136,21 @@ def test_profile_counts(spark, sf001):
     n = spark.read.parquet(f"{sf001}/feed_actions.parquet").count()
     assert all(r.rows == n for r in feed)
     assert {r.column_name: r.non_null for r in feed}["user_id"] == n
+
+
+def test_approximate_dau_within_bounds(spark, sf001):
+    approx = audience.approx_daily_active_users(spark, sf001)
+    feed = spark.read.parquet(f"{sf001}/feed_actions.parquet")
+    msgs = spark.read.parquet(f"{sf001}/message_actions.parquet")
+    exact = P.unified_actions(feed, msgs)
+    per_action = exact.groupBy("event_date", "action").agg(F.countDistinct("user_id").alias("exact"),
+                                                           F.count(F.lit(1)).alias("rows"))
+    per_day = exact.groupBy("event_date").agg(F.countDistinct("user_id").alias("exact"),
+                                              F.count(F.lit(1)).alias("rows")).withColumn("action", F.lit(None).cast("string"))
+    want = per_action.unionByName(per_day)
+    joined = approx.join(want, [approx.event_date == want.event_date, approx.action.eqNullSafe(want.action)], "full")
+    rows = joined.collect()
+    assert all(r.users is not None and r.exact is not None for r in rows)
+    for r in rows:
+        assert r.users <= r.rows
+        assert abs(r.users - r.exact) <= (2 if r.exact < 40 else 0.05 * r.exact)
