@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.stats import normal_two_sided_p, student_t_two_sided_p
+from feedlens.session import materialize
 
 # Number of value ranges per key for the distributed rank computation.
 RANK_RANGES = 64
@@ -118,7 +119,7 @@ def mann_whitney(df: DataFrame, value: str, group: str, a, b, by: list[str] = ()
     ``sigma^2 = n_a n_b / 12 * (N + 1 - sum(k^3 - k) / (N (N - 1)))`` over tie groups of size k;
     ``z = (|U - n_a n_b / 2| - 0.5) / sigma``; ``p = min(1, erfc(z / sqrt 2))``.
     Output: ``*by, n_a, n_b, u_stat, p_value``; U is null when a sample is empty, p also when
-    sigma is 0.
+    sigma is 0. The call runs one job that checkpoints the distinct-value counts.
     """
     by = list(by)
     kd, keys = _keyed(df, by)
@@ -128,7 +129,9 @@ def mann_whitney(df: DataFrame, value: str, group: str, a, b, by: list[str] = ()
               .agg(F.count_if(F.col(group) == F.lit(a)).alias("c_a"),
                    F.count_if(F.col(group) == F.lit(b)).alias("c_b"))
               .withColumn("c", F.col("c_a") + F.col("c_b")))
-    ranked = mid_ranks(counts, keys, single_key=not by)
+    # The distinct-value table feeds the range bounds, the range totals and the ranks; it is
+    # computed once (one row per distinct value and key) instead of once per branch.
+    ranked = mid_ranks(materialize(counts), keys, single_key=not by)
     c = F.col("c").cast("double")
     sums = _aggregate(
         ranked, by,
