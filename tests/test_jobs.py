@@ -154,3 +154,28 @@ def test_approximate_dau_within_bounds(spark, sf001):
     for r in rows:
         assert r.users <= r.rows
         assert abs(r.users - r.exact) <= (2 if r.exact < 40 else 0.05 * r.exact)
+
+
+def test_alert_messages_match_brute_force(spark, sf001):
+    rows = monitoring.anomaly_backtest(spark, sf001).orderBy("metric", "ts").collect()
+    previous, want = {}, {}
+    for r in rows:
+        prev = previous.get(r.metric)
+        if r.is_alert:
+            dev = None if prev in (None, 0) else (1 - r.value / prev) * 100
+            want[(r.metric, r.ts)] = (r.value, prev, dev)
+        previous[r.metric] = r.value
+    got = {(r.metric, r.ts): r for r in monitoring.alert_messages(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for k, (value, prev, dev) in want.items():
+        g = got[k]
+        assert g.value == value and g.previous == prev
+        assert (g.deviation_pct is None and dev is None) or abs(g.deviation_pct - dev) < 1e-9
+        assert k[0] in g.text and g.text
+
+
+def test_kpi_report_text_has_a_line_per_kpi(spark, sf001):
+    text = product.kpi_report_text(spark, sf001).first().text
+    lines = text.split("\n")
+    assert lines[0] == "Feed report for 26-04-2026"
+    assert [ln.split(":")[0] for ln in lines[1:]] == P.KPIS
