@@ -42,22 +42,30 @@ def _long(df: DataFrame, metrics: list[str]) -> DataFrame:
         "m.metric", "ts", "m.value")
 
 
+def _distinct_users(exact: bool):
+    if exact:
+        return F.size(F.collect_set("user_id"))
+    return F.approx_count_distinct("user_id", 0.01)
+
+
 def bucket_stream(feed_stream: DataFrame, message_stream: DataFrame, minutes: int = 15,
-                  lateness: str = "2 days") -> tuple[DataFrame, DataFrame]:
+                  lateness: str = "2 days", exact_users: bool = True) -> tuple[DataFrame, DataFrame]:
     """Streaming ``(metric, ts, value)`` of the six metrics per bucket.
 
-    Distinct users per bucket are the size of the bucket's user set, since streaming aggregations
-    do not support exact distinct counts; the state per open bucket is its set of users."""
+    Streaming aggregations do not support exact distinct counts, so exact distinct users per
+    bucket are the size of the bucket's user set: the state of each open bucket holds its users.
+    With ``exact_users=False`` a HyperLogLog++ sketch (1% relative error) is kept instead, whose
+    state has a fixed size however many users a bucket has."""
     width = f"{minutes} minutes"
     feed = (_event_time(feed_stream, lateness)
             .groupBy(F.window("event_time", width))
-            .agg(F.size(F.collect_set("user_id")).alias("users_feed"),
+            .agg(_distinct_users(exact_users).alias("users_feed"),
                  F.count_if(action_is("view")).alias("views"),
                  F.count_if(action_is("like")).alias("likes"))
             .withColumn("ctr", round_even(ratio("likes", "views"), 4)))
     messages = (_event_time(message_stream, lateness)
                 .groupBy(F.window("event_time", width))
-                .agg(F.size(F.collect_set("user_id")).alias("num_users"),
+                .agg(_distinct_users(exact_users).alias("num_users"),
                      F.count("receiver_id").alias("num_messages")))
     return _long(feed, FEED_METRICS), _long(messages, MESSAGE_METRICS)
 
