@@ -31,25 +31,27 @@ def _run(query_builder, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files):
+def _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files, exact_users=True):
     feed_s = read_stream(spark, data_dir, "feed_actions", max_files)
     msg_s = read_stream(spark, data_dir, "message_actions", max_files)
-    feed_long, msg_long = B.bucket_stream(feed_s, msg_s, minutes, lateness)
+    feed_long, msg_long = B.bucket_stream(feed_s, msg_s, minutes, lateness, exact_users)
     for name, stream in [("feed", feed_long), ("message", msg_long)]:
         _run(stream.writeStream.outputMode("update").foreachBatch(on_batch), f"{base}/checkpoints/{name}")
 
 
 def stream_bucket_metrics(spark: SparkSession, data_dir: str, minutes: int = 15, lateness: str = LATENESS,
-                          location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                          location: str | None = None, max_files_per_trigger: int | None = None,
+                          exact_users: bool = True) -> DataFrame:
     """The six quarter-hour metrics computed incrementally from both logs read as streams;
-    returns the stored ``(metric, ts, value)`` series."""
+    returns the stored ``(metric, ts, value)`` series. ``exact_users=False`` keeps sketches
+    instead of user sets in the streaming state."""
     base = output_location(spark, data_dir, "stream_buckets", location)
     series = f"{base}/series"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         B.upsert_series(batch.sparkSession, series, batch)
 
-    _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files_per_trigger)
+    _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files_per_trigger, exact_users)
     return B.read_series(spark, series)
 
 

@@ -64,3 +64,21 @@ def test_streams_equal_batch_after_restart_and_late_rows(spark):
     expect = flagged.join(newest, "metric").where(F.col("ts") < F.col("newest")).select("metric", "ts")
     assert sorted(alerts.select("metric", "ts").collect(), key=repr) == sorted(expect.collect(), key=repr)
     assert os.path.isdir(out)
+
+
+def test_sketched_stream_users_are_close(spark):
+    data = tempfile.mkdtemp(prefix="feedlens-stream-approx-")
+    feed, msgs = _rows(dt.datetime(2026, 4, 20), 2, 7)
+    _write(spark, data, "feed_actions", feed, FEED_ACTIONS, 1)
+    _write(spark, data, "message_actions", msgs, MESSAGE_ACTIONS, 1)
+    out = tempfile.mkdtemp(prefix="feedlens-stream-approx-out-")
+    approx = {(r.metric, r.ts): r.value for r in
+              streams.stream_bucket_metrics(spark, data, location=out, exact_users=False).collect()}
+    exact = {(r.metric, r.ts): r.value for r in
+             monitoring.anomaly_backtest(spark, data).select("metric", "ts", "value").collect()}
+    assert set(approx) == set(exact)
+    for k, v in exact.items():
+        if k[0] in ("users_feed", "num_users"):
+            assert abs(approx[k] - v) <= 2
+        else:
+            assert approx[k] == v
