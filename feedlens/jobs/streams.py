@@ -57,7 +57,7 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, minutes: int = 15,
 
 def metric_alert_stream(spark: SparkSession, data_dir: str, minutes: int = 15, lateness: str = LATENESS,
                         location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming alerts: each closed bucket of the six metrics is judged against its causal IQR
+    """Streaming alerts: each closed bucket of the six metrics is checked against its causal IQR
     band from the stored bucket history, and alerts are kept in an outbox keyed by (kind, ts,
     metric). Returns the alerts as ``(metric, ts, value, low, up)``."""
     base = output_location(spark, data_dir, "stream_alerts", location)
@@ -69,7 +69,7 @@ def metric_alert_stream(spark: SparkSession, data_dir: str, minutes: int = 15, l
         if changed.isEmpty():
             return
         B.upsert_series(s, series, batch)
-        B.judge_and_deliver(s, series, outbox, changed)
+        B.check_and_deliver(s, series, outbox, changed)
 
     _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files_per_trigger)
     bands = B.backtest_series(B.read_series(spark, series)).select("metric", "ts", "low", "up")

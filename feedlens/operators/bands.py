@@ -15,7 +15,7 @@ def iqr_bands(series: DataFrame, value: str = "value", order: str = "ts",
     ``n`` exist and are non-null). Raw bounds ``q25 - a iqr`` and ``q75 + a iqr`` are then smoothed
     by the mean of the non-null raw bounds over a frame of rows: centred (``-(n//2) .. (n-1)//2``)
     for display, or ending at the current row (``-(n//2) .. 0``) when ``causal`` so that no later
-    value enters the band a point is judged by.
+    value enters the band a point is checked against.
 
     Series are partitioned by ``partition`` (one metric's buckets), whose length is bounded by the
     calendar span divided by the bucket width, not by the number of events.

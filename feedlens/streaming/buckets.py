@@ -1,5 +1,5 @@
 """Quarter-hour metrics from both logs read as streams, upserted by bucket into a table, and the
-streaming alert job that judges buckets against causal IQR bands from the stored history.
+streaming alert job that checks buckets against causal IQR bands from the stored history.
 
 The aggregation runs with an event-time watermark of the allowed lateness, so rows up to that
 far behind the newest event still count and older state is dropped. Output is in update mode:
@@ -86,12 +86,12 @@ def read_series(spark: SparkSession, location: str) -> DataFrame:
     return keyed_table.read_keyed(spark, location, SERIES_SCHEMA).select("metric", "ts", "value")
 
 
-def judge_and_deliver(spark: SparkSession, series_location: str, outbox_location: str,
+def check_and_deliver(spark: SparkSession, series_location: str, outbox_location: str,
                       changed: DataFrame, a: float = 5.0, n: int = 4) -> None:
-    """Judge the closed buckets whose causal band a change can affect and update the outbox.
+    """Check the closed buckets whose causal band a change can affect and update the outbox.
 
     A bucket is closed once a later bucket of its series exists. A changed bucket affects its own
-    verdict and those of the following buckets' bands, so verdicts are recomputed from the first
+    flag and those of the following buckets' bands, so flags are recomputed from the first
     changed bucket of each series onward. Flagged buckets are upserted into the outbox; buckets
     whose alert later rows cleared are withdrawn. The stored series is bounded by the calendar
     span divided by the bucket width."""
