@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -68,15 +67,6 @@ def fresh_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def local_path(location: str) -> str | None:
-    """Filesystem path of a ``file:`` or plain location, else None (remote stores)."""
-    if location.startswith("file:"):
-        return location[len("file:"):]
-    if "://" in location:
-        return None
-    return location if os.path.isabs(location) else os.path.abspath(location)
-
-
 def materialize(df):
     """Checkpoint ``df`` into the shared folder, computing it once.
 
