@@ -47,6 +47,7 @@ def test_dimension_totals_agree(spark, sf001):
 def test_per_user_example_inner_and_full(spark):
     day = dt.date(2026, 4, 26)
     t = dt.datetime(2026, 4, 26, 10)
+    # Feed and message rows made up for the test: five users on one day.
     feed = spark.createDataFrame(
         [(1, 10, "view", t, 0, 20, "c", "x", "iOS", "ads", 1), (1, 11, "view", t, 0, 20, "c", "x", "iOS", "ads", 1),
          (1, 10, "like", t, 0, 20, "c", "x", "iOS", "ads", 1), (2, 10, "view", t, 1, 30, "c", "x", "iOS", "ads", 1),
@@ -70,6 +71,7 @@ def test_per_user_example_inner_and_full(spark):
 
 def test_weekly_audience_example_and_laws(spark, sf001):
     weeks = {1: dt.datetime(2024, 1, 1), 2: dt.datetime(2024, 1, 8), 3: dt.datetime(2024, 1, 15)}
+    # Activity made up for the test: three users over three weeks.
     rows = [(1, weeks[w]) for w in (1, 2, 3)] + [(2, weeks[1]), (2, weeks[3]), (3, weeks[2])]
     feed = spark.createDataFrame(rows, "user_id long, time timestamp_ntz")
     got = {(r.this_week, r.status): r.num_users for r in P.weekly_audience(feed).collect()}
@@ -103,6 +105,7 @@ def test_bucket_gaps_law(spark, sf001):
 def test_outbox_merge_is_idempotent(spark):
     loc = _fresh(spark, "outbox")
     ts = dt.datetime(2026, 4, 26, 12)
+    # Alert rows made up for the test.
     rows = spark.createDataFrame([("alert", ts, "views", 1.0, "a"), ("alert", ts, "likes", 2.0, "b")],
                                  "kind string, ts timestamp_ntz, metric string, value double, text string")
     outbox.merge_outbox(spark, loc, rows)
