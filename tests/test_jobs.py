@@ -182,3 +182,26 @@ def test_kpi_report_text_has_a_line_per_kpi(spark, sf001):
     lines = text.split("\n")
     assert lines[0] == "Feed report for 26-04-2026"
     assert [ln.split(":")[0] for ln in lines[1:]] == P.KPIS
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from feedlens.plans import audience as A
+    from feedlens.plans import experiments as X
+    feed = spark.read.parquet(f"{sf001}/feed_actions.parquet")
+    msgs = spark.read.parquet(f"{sf001}/message_actions.parquet")
+    day = dt.date(2026, 4, 26)
+
+    def results(f, m):
+        units = X.user_ctr(f, dt.date(2026, 3, 9), dt.date(2026, 3, 15), [1, 2])
+        return [
+            P.daily_report(f, m, day).collect(),
+            P.weekly_audience(f).collect(),
+            A.top_posts_by_city(f).collect(),
+            X.bucket_metrics(units).collect(),
+            X.poisson_bootstrap(units, replicates=20).collect(),
+        ]
+
+    one = results(feed.repartition(1), msgs.repartition(1))
+    many = results(feed.repartition(13), msgs.repartition(13))
+    for a, b in zip(one, many):
+        assert sorted(a, key=repr) == sorted(b, key=repr)
