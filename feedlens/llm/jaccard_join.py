@@ -1,14 +1,14 @@
 """Similarity join of documents on the Jaccard similarity of their word shingles, complete and exact.
 
-1. Documents with the same set of shingles are one node from here on.
-2. Two sets that are similar enough share one of the first quarter of their shingles, in any order that is the
-   same for all. Nodes that share such a shingle, directly or through others, make a candidate group, so
-   every link lies within a group. Shingles that a sample shows to be common come last in the order.
-3. Within a group similar sets are put together in small token groups. A matrix of tokens by token groups bounds
-   the overlap of a set with every member of a token group; only groups that can hold a partner
-   are opened and compared. Sets already connected aren't compared again.
-
-No step lists the pairs of a group: a component is told by links to one of its nodes.
+1. Documents with the same set of shingles are one node from here on. Nodes that share a few of their
+   smallest hashes are put together in groups of similar documents.
+2. A token-group matrix holds, for each group, the union of its members' first shingles, in an order that is the
+   same for all. Two similar sets share a known part of them, so groups whose unions share less can't hold
+   a link between them. The other groups are joined.
+3. Each joined group is opened: within it the same bound, now on whole sets and small groups, decides which sets
+   are compared. Sets already connected aren't compared again.
+
+No step lists the pairs of a group of similar documents: a component is told by links to one of its nodes.
 """
 
 from __future__ import annotations
@@ -26,8 +26,10 @@ from feedlens.llm.storage import map_batches, stored
 
 SHINGLE = 5
 PERCENT = 75
+BINS, BANDS = 32, 8
 SAMPLE_DOCS = 20_000
-ORDER_SLOTS = 1 << 22
+ORDER_SLOTS = 1 << 24
+BROADCAST_ROWS = 1_000_000
 FLUSH = 1 << 22
 BLOCK_SHINGLES = 2_000_000
 TOKEN_GROUP = 16
@@ -51,11 +53,27 @@ def _nodes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return T.mix(np.diff(sums[starts]) + np.diff(starts).astype(np.uint64))
 
 
+def _bands(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For each set, hashes of its smallest shingles in each part of the range of hashes; 0 if it has none there."""
+    owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    cell = owner * BINS + (hashes >> np.uint64(64 - 5)).astype(np.int64)
+    first = np.flatnonzero(np.diff(cell, prepend=-1))
+    least = np.zeros((len(starts) - 1) * BINS, np.uint64)
+    least[cell[first]] = hashes[first]
+    parts = least.reshape(-1, BANDS, BINS // BANDS)
+    bands = np.zeros(parts.shape[:2], np.uint64)
+    for k in range(parts.shape[2]):
+        bands = T.mix(bands + parts[:, :, k] + np.uint64(1))
+    return np.where(parts.any(axis=2), bands + np.arange(BANDS, dtype=np.uint64), np.uint64(0))
+
+
 def _document_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in T.chunks(batches):
         hashes, starts = _sets(data, offsets)
+        ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(T.signed(_nodes(hashes, starts))), pa.array(np.diff(starts))], ["id", "node", "n_shingles"])
+            [batch.column("id"), pa.array(T.signed(_nodes(hashes, starts))), pa.array(np.diff(starts)),
+             pa.ListArray.from_arrays(ends, pa.array(T.signed(_bands(hashes, starts)).ravel()))], ["id", "node", "n_shingles", "bands"])
 
 
 def _count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +88,7 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
     It only sets the order of shingles: any order gives the same links, this one fewer candidates."""
     every = -(-texts.count() // SAMPLE_DOCS) or 1
     found = (map_batches(texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text"), _count_slots, "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).where("n >= 16").toArrow())
+             .groupBy("slot").agg(F.sum("n").alias("n")).where("n >= 4").toArrow())
     ranks = np.zeros(ORDER_SLOTS, np.uint8)
     ranks[found["slot"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8) if found.num_rows else 0
     return ranks
@@ -87,35 +105,49 @@ def _stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return tokens, nodes, nodes[np.flatnonzero(first)][np.cumsum(first) - 1]
 
 
-def _prefixes(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """(token, node) for the shingles by which each node can be found.
-
-    Nodes of one task that share a shingle are tied together by a token of their own, and only one of them is sent on
-    under the shingle. So no shingle has more rows than there are tasks."""
+def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(token, node) for the first three eighths of the shingles of each text, under its group if it has one and else
+    its own node. The texts of a group add a shingle once for many of them, so even a common one has few rows."""
     kept: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def rows() -> pa.RecordBatch:
-        tokens, nodes, leaders = _stars(*map(np.concatenate, zip(*kept)))
-        led = nodes != leaders
-        tied = np.unique(np.stack([leaders[led], nodes[led]]), axis=1) if led.any() else np.zeros((2, 0), np.uint64)
-        heads = np.unique(tied[0])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(T.signed(np.concatenate([tokens[~led], T.mix(tied[0]), T.mix(heads)]))),
-             pa.array(T.signed(np.concatenate([nodes[~led], tied[1], heads])))], ["token", "node"])
-
     size = 0
-    for _, data, offsets in T.chunks(batches):
+    for batch, data, offsets in T.chunks(batches):
         hashes, starts = _sets(data, offsets, common)
         n = np.diff(starts)
-        place = np.arange(len(hashes)) - np.repeat(starts[:-1], n)
-        chosen = place <= np.repeat(n - -(-PERCENT * n // 100), n)
-        kept.append((hashes[chosen], np.repeat(_nodes(hashes, starts), n)[chosen]))
+        group = batch.column("group")
+        node = np.where(group.is_valid().to_numpy(zero_copy_only=False), group.fill_null(0).to_numpy(), T.signed(_nodes(hashes, starts)))
+        chosen = np.arange(len(hashes)) - np.repeat(starts[:-1], n) < np.repeat(-(-3 * n // 8), n)
+        kept.append((T.signed(hashes[chosen]), np.repeat(node, n)[chosen]))
         size += int(chosen.sum())
         if size > FLUSH:
-            yield rows()
+            yield _token_rows(kept)
             kept, size = [], 0
     if size:
-        yield rows()
+        yield _token_rows(kept)
+
+
+def _token_rows(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    tokens, nodes, _ = _stars(*map(np.concatenate, zip(*kept)))
+    return pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(nodes)], ["token", "node"])
+
+
+def _shared_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many tokens of this task each two groups share; a task has all rows of its tokens."""
+    parts = [(b.column("token").to_numpy(), b.column("node").to_numpy()) for b in batches if b.num_rows]
+    if not parts:
+        return
+    tokens, nodes, _ = _stars(*map(np.concatenate, zip(*parts)))
+    begin = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+    width = np.diff(np.append(begin, len(tokens)))
+    for k in np.unique(width[width > 1]):
+        low, high = np.triu_indices(k, 1)
+        lists = begin[width == k]
+        for at in range(0, len(lists), max(1, FLUSH // len(low))):
+            some = lists[at:at + max(1, FLUSH // len(low))]
+            a, b = nodes[(some[:, None] + low).ravel()], nodes[(some[:, None] + high).ravel()]
+            order = np.lexsort((b, a))
+            a, b = a[order], b[order]
+            first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
+            yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.diff(np.append(first, len(a))))], ["a", "b", "shared"])
 
 
 def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,6 +229,13 @@ def _link_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links()
 
 
+def _with_few(texts: DataFrame, few: DataFrame, how: str) -> DataFrame:
+    """Join ``texts`` with ``few`` rows (id, ...): sent to all tasks up to ``BROADCAST_ROWS`` of them, beyond that with a
+    shuffle of both sides."""
+    few = stored(few, "few")
+    return texts.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, "id", how)
+
+
 def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """Return (key, n_shingles, component_id) for every row of ``docs`` (key, text).
 
@@ -206,22 +245,35 @@ def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     Rows that repeat a key are each returned, with the component of their own text."""
     texts = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     kind = docs.schema[key].dataType.simpleString()
-    rows = stored(map_batches(texts, _document_nodes, f"id {kind}, node long, n_shingles long"), "document_nodes")
-    nodes = stored(rows.where("n_shingles > 0 and id is not null").groupBy("node")
-                   .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")), "nodes")
+    rows = stored(map_batches(texts, _document_nodes, f"id {kind}, node long, n_shingles long, bands array<long>"), "document_nodes")
+    full = rows.where("n_shingles > 0 and id is not null")
+    nodes = stored(full.groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")), "nodes")
+
+    # groups of similar documents
+    bands = full.select(F.explode("bands").alias("token"), "node").where("token != 0")
+    near = connected_components(map_batches(bands.distinct().repartition("token"), _edges, "a long, b long")).withColumnRenamed("component", "group")
 
+    # the matrix of tokens by groups, and the groups that can have links between them
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts))
-    tokens = map_batches(texts.where("id is not null").select("text"), lambda b: _prefixes(b, common.value), "token long, node long")
-    groups = connected_components(map_batches(tokens.repartition("token"), _edges, "a long, b long"))
+    tokens = map_batches(_with_few(texts.where("id is not null"), full.join(near, "node").select("id", "group").distinct(), "left").select("text", "group"),
+                         lambda b: _first_shingles(b, common.value), "token long, node long")
+    grouped = stored(nodes.join(near, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped_nodes")
+    least = stored(grouped.groupBy("group").agg(F.min("n_shingles").alias("least")), "group_sizes")
+    shared = stored(map_batches(tokens.repartition("token"), _shared_tokens, "a long, b long, shared long")
+                    .groupBy("a", "b").agg(F.sum("shared").alias("shared")), "shared_tokens")
+    size = lambda c: least.select(F.col("group").alias(c), F.col("least").alias(f"least_{c}"))
+    joined = connected_components(shared.join(size("a"), "a").join(size("b"), "b").where("8 * shared >= least(least_a, least_b)").select("a", "b"))
 
     # a group of more shingles than a task should hold is cut into blocks, and each pair of blocks is compared
-    members = groups.withColumnRenamed("component", "group").join(nodes, "node")
-    blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod("node", F.col("blocks")).cast("int")
+    members = (grouped.join(joined.select(F.col("node").alias("group"), "component"), "group", "left")
+               .select("id", "n_shingles", F.coalesce("component", "group").alias("group")))
+    blocks = (members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"))
+              .where("n > 1"))
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     part = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
         "group", F.least(own, other), F.greatest(own, other))))
-    placed = stored(members.join(blocks, "group").select("id", part.alias("part")), "group_members")
-    compared = (texts.join(placed, "id").select("part", "text").repartition("part").sortWithinPartitions("part"))
+    compared = (_with_few(texts, members.join(blocks, "group").select("id", part.alias("part")), "inner")
+                .select("part", "text").repartition("part").sortWithinPartitions("part"))
     links = map_batches(compared, _link_groups, "a long, b long")
 
     found = connected_components(links).join(nodes, "node")
