@@ -34,18 +34,21 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _cuts(data: bytes, size: int) -> list[int]:
-    """Ends of parts of about ``size`` bytes. None lies within a character or just before a version line, and
-    one lies in every blank line that comes before a version line, so the data never look like a new record."""
-    inner = [m.start() + len(END) for m in re.finditer(re.escape(END + VERSION), data)]
+def _cuts(data: bytes, size: int, framed: bool) -> list[int]:
+    """Ends of parts of about ``size`` bytes, none within a character, such that no part looks like a new record.
+
+    A ``framed`` part follows one line break, so it may not begin with another one and a version line; where the data have
+    those two, a cut between them keeps them apart. Other parts follow a blank line."""
+    line = b"\r\n" + VERSION
+    apart = [m.start() + 2 for m in re.finditer(re.escape(line), data)][::-1] if framed else []
     cuts, at = [], 0
     while at < len(data):
         end = min(at + size, len(data))
-        while end < len(data) and (data[end] & 0xC0 == 0x80 or data.startswith(VERSION, end)):
+        while at < end < len(data) and (data[end] & 0xC0 == 0x80 or data.startswith(line, end) or not framed and data.startswith(VERSION, end)):
             end -= 1
-        while inner and inner[0] <= at:
-            inner.pop(0)
-        at = max(at + 1, min([end, *inner[:1]]))
+        while apart and apart[-1] <= at:
+            apart.pop()
+        at = max(at + 1, min([end, *apart[-1:]]))
         cuts.append(at)
     return cuts
 
@@ -53,7 +56,7 @@ def _cuts(data: bytes, size: int) -> list[int]:
 def chunked(payload: bytes, size: int = CHUNK) -> bytes:
     """The payload in chunked transfer framing."""
     out, at = [], 0
-    for end in _cuts(payload, size):
+    for end in _cuts(payload, size, True):
         out += [b"%x\r\n" % (end - at), payload[at:end], b"\r\n"]
         at = end
     return b"".join([*out, b"0\r\n\r\n"])
@@ -95,7 +98,7 @@ def _write(batches: Iterable[pa.RecordBatch], date: str, segment: int) -> Iterat
                 records.append(_record(headers, _HTTP))
                 continue
             block = _HTTP + chunked(payload)
-            ends = _cuts(block, segment)
+            ends = _cuts(block, segment, False)
             for number, (start, end) in enumerate(zip([0, *ends], ends), 1):
                 if number > 1:
                     headers = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{row['key']}:{number}>",
