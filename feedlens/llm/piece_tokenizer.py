@@ -84,29 +84,44 @@ class Encoder:
         return parts
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        found = self.apart.get((left, right))
-        if found is None:
-            found = self.apart[left, right] = self._merged(left + right) == [left, right]
-        return found
+        # merging only stops when no two neighbours make a piece
+        return left + right not in self.model.pieces and self._merged(left + right) == [left, right]
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
-        """Best path through ``word``; characters without a piece become bytes."""
-        pieces, merges = self.model.pieces, self.model.merges
-        last = [""] * (len(word) + 1)
-        score = [0.0] + [-np.inf] * len(word)
-        settled = 0
+    def _merge_path(self, word: str) -> list[str]:
+        """For each position, the last piece of the encoding up to there; the merges allow only one."""
+        last, apart = [""] * (len(word) + 1), self.apart
+        for end, piece in self.automaton.iter(word):
+            end += 1
+            if last[end]:
+                continue
+            before = last[end - len(piece)]
+            if before:
+                fits = apart.get((before, piece))
+                if fits is None:
+                    fits = apart[before, piece] = self._stay_apart(before, piece)
+                if not fits:
+                    continue
+            last[end] = piece
+        return last
+
+    def _score_path(self, word: str) -> list[str]:
+        """For each position, the last piece of the way there with the highest sum of scores."""
+        last, score, settled = [""] * (len(word) + 1), [0.0] + [-np.inf] * len(word), 0
         for end, piece in self.automaton.iter(word):
             while settled < end:
                 settled += 1
                 if not last[settled]:
                     score[settled] = score[settled - 1] + self.unknown
             end += 1
-            begin = end - len(piece)
-            if merges:
-                if not last[end] and (not last[begin] or self._stay_apart(last[begin], piece)):
-                    last[end] = piece
-            elif score[begin] + pieces[piece][1] > score[end]:
-                last[end], score[end] = piece, score[begin] + pieces[piece][1]
+            reached = score[end - len(piece)] + self.model.pieces[piece][1]
+            if reached > score[end]:
+                last[end], score[end] = piece, reached
+        return last
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        """Best path through ``word``; characters without a piece become bytes."""
+        pieces = self.model.pieces
+        last = self._merge_path(word) if self.model.merges else self._score_path(word)
         out: list[int] = []
         end = len(word)
         while end:
