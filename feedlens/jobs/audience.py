@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.calendar import LAST_DAY, MONITOR_AS_OF
-from feedlens.jobs.common import logs
+from feedlens.jobs.common import feed_log, logs
 from feedlens.plans import audience as A
 from feedlens.plans import product as P
 
 
 def active_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active feed users with likes, views and CTR."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.active_users_by_period(feed)
 
 
@@ -31,7 +31,7 @@ FROM p GROUP BY 1, 2
 
 def audience_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct feed users by gender, age, operating system and acquisition source."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.audience_breakdown(feed)
 
 
@@ -46,7 +46,7 @@ UNION ALL SELECT 'source', source, count(DISTINCT user_id) FROM feed_actions GRO
 
 def intraday_comparison(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF) -> DataFrame:
     """Today's closed 15-minute feed buckets beside the same clock times yesterday and a week ago."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.intraday_comparison(feed, as_of)
 
 
@@ -71,7 +71,7 @@ FROM grid g LEFT JOIN agg ON agg.hm = g.hm GROUP BY g.hm
 
 def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """New feed users per date of their first feed row."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.new_users_daily(feed)
 
 
@@ -103,7 +103,7 @@ FROM j GROUP BY 1, 2
 
 def top_posts_by_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Most viewed posts per city with their share of the city's views."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.top_posts_by_city(feed, k)
 
 
@@ -119,7 +119,7 @@ FROM r WHERE rank <= 10
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohort retention of feed users."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.cohort_retention(feed)
 
 
@@ -142,7 +142,7 @@ FROM grid g LEFT JOIN act a ON a.cohort_week = g.cohort_week AND a.week_offset =
 
 def campaign_retention(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Users by acquisition source and first date, and how many are active 30+ days later."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.campaign_retention(feed, days)
 
 
@@ -161,7 +161,7 @@ FROM f GROUP BY 1, 2
 def audience_drop(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """OS and country segments ranked by daily active users lost on ``day`` against the mean of
     the previous seven days."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return A.audience_drop(feed, day)
 
 

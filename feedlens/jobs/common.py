@@ -10,9 +10,17 @@ from feedlens.session import job_dir
 from feedlens.sources.tables import read_table
 
 
+def feed_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_actions")
+
+
+def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "message_actions")
+
+
 def logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feed and message logs with their declared schemas."""
-    return read_table(spark, data_dir, "feed_actions"), read_table(spark, data_dir, "message_actions")
+    return feed_log(spark, data_dir), message_log(spark, data_dir)
 
 
 def dataset_key(data_dir: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs.calendar import AA_WEEK, TEST_WEEK
-from feedlens.jobs.common import logs, output_location
+from feedlens.jobs.common import feed_log, output_location
 from feedlens.operators.aggregates import density_curve, histogram
 from feedlens.operators.two_sample import mann_whitney as mann_whitney_test
 from feedlens.operators.two_sample import student_ttest as student_test
@@ -22,7 +22,7 @@ ALL_GROUPS = [0, 1, 2, 3, 4]
 
 
 def _units(spark, data_dir, week=TEST_WEEK, groups=None) -> DataFrame:
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return X.user_ctr(feed, week[0], week[1], groups)
 
 
@@ -382,7 +382,7 @@ def ab_ctr_experiment(spark: SparkSession, data_dir: str, buckets: int = 50, rep
     raw = tests(units, "ctr", "_ctr")
     smooth = tests(X.smoothed_ctr(units), "smoothed_ctr", "_smoothed")
     bucket = tests(X.bucket_metrics(units, buckets), "bucket_ctr", "_bucket")
-    boot = X.bootstrap_difference(X.poisson_bootstrap(units, replicates, seed), CONTROL, TREATMENT).select(
+    boot = X.bootstrap_difference(materialize(X.poisson_bootstrap(units, replicates, seed)), CONTROL, TREATMENT).select(
         F.lit("bootstrap").alias("method"), F.col("mean_diff").alias("statistic"), null.alias("p_value"),
         "ci_low", "ci_high")
     return raw.unionByName(smooth).unionByName(bucket).unionByName(boot)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs.calendar import ALERT_REPLAY_CUT, BUCKET_MINUTES, FIRST_DAY, LAST_DAY, MONITOR_AS_OF
-from feedlens.jobs.common import logs, output_location
+from feedlens.jobs.common import feed_log, logs, message_log, output_location
 from feedlens.plans import monitoring as M
 from feedlens.session import materialize
 from feedlens.session import fresh_run_id, job_dir
@@ -19,7 +19,7 @@ from feedlens.sinks import outbox as outbox_sink
 def feed_bucket_metrics(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF,
                         minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Feed users, views, likes and CTR per closed bucket since yesterday's midnight."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     start, end = M.monitoring_window(as_of, minutes)
     return M.feed_bucket_metrics(feed, start, end, minutes)
 
@@ -38,7 +38,7 @@ GROUP BY 1, 2, 3
 def message_bucket_metrics(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF,
                            minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Messenger senders and messages per closed bucket since yesterday's midnight."""
-    _, messages = logs(spark, data_dir)
+    messages = message_log(spark, data_dir)
     start, end = M.monitoring_window(as_of, minutes)
     return M.message_bucket_metrics(messages, start, end, minutes)
 

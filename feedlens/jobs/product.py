@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, MID_PERIOD_DAY, REPORT_AS_OF
-from feedlens.jobs.common import logs, output_location
+from feedlens.jobs.common import feed_log, logs, message_log, output_location
 from feedlens.plans import product as P
-from feedlens.session import materialize
+from feedlens.session import fresh_run_id, materialize
 from feedlens.sinks import outbox as outbox_sink
 from feedlens.sinks import report_table, storage
 
@@ -20,7 +20,7 @@ from feedlens.sinks import report_table, storage
 
 def user_feed_daily(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """Views and likes per user and attributes for one day of the feed log."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return P.user_feed_daily(feed, day)
 
 
@@ -36,7 +36,7 @@ GROUP BY ALL
 def user_message_daily(spark: SparkSession, data_dir: str, day=LAST_DAY) -> DataFrame:
     """Messages sent and received and distinct partners per user for one day, keeping users
     who both sent and received."""
-    _, messages = logs(spark, data_dir)
+    messages = message_log(spark, data_dir)
     return P.user_message_daily(messages, day, how="inner")
 
 
@@ -162,7 +162,7 @@ def daily_report_etl(spark: SparkSession, data_dir: str, day=LAST_DAY,
     location = output_location(spark, data_dir, "daily_report", report_location)
     report_table.create_report_table(spark, location)
     feed, messages = logs(spark, data_dir)
-    report_table.replace_days(P.daily_report(feed, messages, day, how="inner"), location)
+    report_table.replace_days(P.daily_report(feed, messages, day, how="inner"), location, [day])
     return (report_table.read_report(spark, location)
             .where(F.col("event_date") == F.lit(str(day)).cast("date")))
 
@@ -176,20 +176,37 @@ def _days(start, end) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
 
+RUNS_SCHEMA = "run string, day date"
+
+
+def _record_days(spark: SparkSession, location: str, run: str, days: list) -> None:
+    """Record days that a run has written; a null day ends the run."""
+    spark.createDataFrame([(run, d) for d in days], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(location)
+
+
+def _open_run(spark: SparkSession, location: str, start, end) -> tuple[str, set[dt.date]]:
+    """The run over ``start..end`` that was stopped, with the days it has written, or else a new one."""
+    span = f"{P.as_date(start)}..{P.as_date(end)}"
+    runs: dict[str, set] = {}
+    if storage.exists(spark, location):
+        for r in spark.read.schema(RUNS_SCHEMA).parquet(location).where(F.col("run").startswith(span)).collect():
+            runs.setdefault(r.run, set()).add(r.day)
+    stopped = [run for run, days in runs.items() if None not in days]
+    return (stopped[0], runs[stopped[0]]) if stopped else (f"{span} {fresh_run_id()}", set())
+
+
 def daily_report_backfill(spark: SparkSession, data_dir: str, start=FIRST_DAY, end=LAST_DAY,
                           report_location: str | None = None, chunk_days: int = 28) -> DataFrame:
     """Run the nightly report for every day of ``start..end``, restartably.
 
     Days are processed in chunks of ``chunk_days``, each chunk one distributed job that computes
     all its days at once and replaces their partitions. After a chunk commits, its days are
-    recorded in a progress table beside the report; a restart skips recorded days. Rerunning a
-    day replaces it. Days without rows produce no partition. Returns the range's stored rows."""
+    recorded beside the report. A run that was stopped is resumed by the next one over the same range, which
+    skips those days. Once a range is complete, the next run computes all its days again, so rows that came
+    late are counted. Returns the range's stored rows."""
     location = output_location(spark, data_dir, "daily_report", report_location)
-    progress = f"{location}__done"
     report_table.create_report_table(spark, location)
-    done: set[dt.date] = set()
-    if storage.exists(spark, progress):
-        done = {r.day for r in spark.read.schema("day date").parquet(progress).collect()}
+    run, done = _open_run(spark, f"{location}__runs", start, end)
     pending = [d for d in _days(start, end) if d not in done]
     feed, messages = logs(spark, data_dir)
     for i in range(0, len(pending), chunk_days):
@@ -197,9 +214,9 @@ def daily_report_backfill(spark: SparkSession, data_dir: str, start=FIRST_DAY, e
         days = [F.lit(str(d)).cast("date") for d in chunk]
         report = P.daily_report(feed, messages, chunk[0], chunk[-1], how="inner").where(
             F.col("event_date").isin(*days))
-        report_table.replace_days(report, location)
-        (spark.createDataFrame([(d,) for d in chunk], "day date")
-         .coalesce(1).write.mode("append").parquet(progress))
+        report_table.replace_days(report, location, chunk)
+        _record_days(spark, f"{location}__runs", run, chunk)
+    _record_days(spark, f"{location}__runs", run, [None])
     return (report_table.read_report(spark, location)
             .where(F.col("event_date").between(F.lit(str(start)).cast("date"),
                                                F.lit(str(end)).cast("date"))))
@@ -214,7 +231,7 @@ DAILY_REPORT_BACKFILL_SQL = ("WITH" + _ACTIVITY_CTES.format(start="2026-03-02",
 
 def feed_daily_kpis(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days: int = 7) -> DataFrame:
     """Daily feed KPIs for the last seven full days before ``as_of``."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     start, end = P.trailing_days(as_of, days)
     return P.feed_daily_kpis(feed, start, end)
 
@@ -238,7 +255,7 @@ FEED_DAILY_KPIS_SQL = _KPIS_SELECT.format(
 
 def kpi_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent change of each daily feed KPI against the previous calendar day, whole history."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     return P.kpi_day_over_day(P.feed_daily_kpis(feed))
 
 
@@ -260,7 +277,7 @@ FROM l a LEFT JOIN l b ON b.metric = a.metric AND b.event_date = a.event_date -
 def kpi_report_text(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The morning feed report message for the day before ``as_of``: a dated header and one line
     of value and change per KPI. Output: ``(event_date, text)``."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     report_day = P.as_date(as_of) - dt.timedelta(days=1)
     changes = P.kpi_day_over_day(P.feed_daily_kpis(feed, report_day - dt.timedelta(days=1), report_day))
     return P.kpi_report_text(changes.where(F.col("event_date") == F.lit(str(report_day)).cast("date")))
@@ -271,7 +288,7 @@ def feed_kpi_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF, days
     """Morning feed report: seven days of KPIs, yesterday's change against the day before, and one
     text row delivered to the outbox (kind 'feed_report', ts ``as_of``); a rerun replaces it.
     Returns ``(metric, value, previous, change_pct)`` for yesterday."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     start, end = P.trailing_days(as_of, days)
     kpis = materialize(P.feed_daily_kpis(feed, start, end))
     changes = P.kpi_day_over_day(kpis)
@@ -368,7 +385,7 @@ GROUP BY 1
 def weekly_audience(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """Weekly audience flow of the feed: new, retained and gone users per Monday week, for weeks
     starting from ``as_of - 60`` to ``as_of - 5`` days."""
-    feed, _ = logs(spark, data_dir)
+    feed = feed_log(spark, data_dir)
     as_of = P.as_date(as_of)
     return P.weekly_audience(feed, as_of - dt.timedelta(days=60), as_of - dt.timedelta(days=5))
 

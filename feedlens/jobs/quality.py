@@ -36,7 +36,7 @@ def load_action_logs(spark: SparkSession, data_dir: str, output: str | None = No
     counts = None
     for name, (required, action) in LOG_RULES.items():
         classified = Q.expand_rows(Q.classify(read_table(spark, data_dir, name), required, action))
-        (classified.write.mode("overwrite").partitionBy("outcome").parquet(f"{base}/{name}"))
+        (classified.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("outcome").parquet(f"{base}/{name}"))
         written = (spark.read.parquet(f"{base}/{name}").groupBy("outcome")
                    .agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("table_name"), "outcome", "rows"))

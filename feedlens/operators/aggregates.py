@@ -79,8 +79,11 @@ def histogram(df: DataFrame, value: str, by: list[str], bins: int) -> DataFrame:
     vals = df.where(F.col(value).isNotNull())
     rng = vals.agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
     w = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    k = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col(value) - F.col("_lo")) / w) + 1, F.lit(bins))).cast("int")
+    near = F.floor((F.col(value) - F.col("_lo")) / w)
+    # the division can round a value on an edge into the bin beside it
+    exact = (near + 1 - F.when(F.col(value) < F.col("_lo") + near * w, 1).otherwise(0)
+             + F.when(F.col(value) >= F.col("_lo") + (near + 1) * w, 1).otherwise(0))
+    k = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(F.least(exact, F.lit(bins))).cast("int")
     binned = (vals.withColumn("_lo", rng.select("_lo").scalar())
               .withColumn("_hi", rng.select("_hi").scalar())
               .withColumn("bin", k))

@@ -131,7 +131,15 @@ def linearization_comparison(units: DataFrame, pairs: list[tuple[int, int]]) ->
     welch = welch_ttest(lin, "linearized_likes", "role", "a", "b", by=["pair"]).select(
         "pair", F.lit("welch_linearized").alias("method"), "n_a", "n_b",
         F.col("t_stat").alias("statistic"), "p_value")
-    return student.unionByName(welch)
+    wanted = [(f"{c}-{t}", method) for c, t in pairs for method in ("student_ctr", "welch_linearized")]
+    return every_test(student.unionByName(welch), wanted, "pair string, method string")
+
+
+def every_test(tests: DataFrame, wanted: list[tuple], keys: str) -> DataFrame:
+    """The rows of ``tests`` for each of the ``wanted`` keys; a test without any sample has sizes 0 and nulls."""
+    grid = tests.sparkSession.createDataFrame(wanted, keys)
+    found = F.broadcast(grid).join(tests, grid.columns, "left")
+    return found.select([F.coalesce(c, F.lit(0).cast("long")).alias(c) if c in ("n_a", "n_b") else c for c in tests.columns])
 
 
 def test_rows(df: DataFrame, value: str, group: str, a, b, by: list[str] = ()) -> DataFrame:
@@ -159,8 +167,10 @@ def experiment_metric_tests(units: DataFrame, groups: list[int],
                                                        F.col(m).cast("double").alias("value"))
                                               for m in metrics])).alias("_m"))
             .select("group_a", "group_b", "role", "_m.metric", "_m.value"))
-    return test_rows(long, "value", "role", "a", "b", ["group_a", "group_b", "metric"]).select(
+    tests = test_rows(long, "value", "role", "a", "b", ["group_a", "group_b", "metric"]).select(
         "group_a", "group_b", "metric", "method", "n_a", "n_b", "statistic", "p_value")
+    wanted = [(a, b, metric, method) for a, b in pairs for metric in metrics for method in ("welch", "mannwhitney")]
+    return every_test(tests, wanted, "group_a int, group_b int, metric string, method string")
 
 
 def aa_resample(units: DataFrame, a: int, b: int, n: int = 500, replicates: int = 10000,

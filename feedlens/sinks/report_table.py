@@ -1,7 +1,8 @@
 """The long daily report table, partitioned by ``event_date``.
 
 Writes replace whole day partitions (dynamic partition overwrite), so rerunning a day leaves one
-copy of it and never touches other days.
+copy of it and never touches other days. Each written day also has one row without a dimension, so
+a day that has lost all its rows is replaced too; ``read_report`` leaves those rows out.
 """
 
 from __future__ import annotations
@@ -38,12 +39,14 @@ def read_report(spark: SparkSession, location: str) -> DataFrame:
         if "UNABLE_TO_INFER_SCHEMA" in str(exc) or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], REPORT_SCHEMA)
         raise
-    return df.select(*cols)
+    return df.select(*cols).where(F.col("dimension").isNotNull())
 
 
-def replace_days(report: DataFrame, location: str) -> None:
-    """Write report rows, replacing exactly the day partitions present in ``report``."""
-    (report.select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields])
+def replace_days(report: DataFrame, location: str, days: list) -> None:
+    """Write report rows, replacing exactly the partitions of ``days``; those without rows become empty."""
+    written = report.sparkSession.createDataFrame([(str(d),) for d in days], "event_date string")
+    (report.unionByName(written.withColumn("event_date", F.to_date("event_date")), allowMissingColumns=True)
+     .select(*[F.col(f.name).cast(f.dataType) for f in REPORT_SCHEMA.fields])
      .repartition("event_date")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -91,19 +91,18 @@ def check_and_deliver(spark: SparkSession, series_location: str, outbox_location
     """Check the closed buckets whose causal band a change can affect and update the outbox.
 
     A bucket is closed once a later bucket of its series exists. A changed bucket affects its own
-    flag and those of the following buckets' bands, so flags are recomputed from the first
-    changed bucket of each series onward. Flagged buckets are upserted into the outbox; buckets
+    flag and those of the following buckets' bands, and closes the bucket before it. So flags are
+    recomputed from the bucket before the first changed one of each series onward. Flagged buckets are upserted into the outbox; buckets
     whose alert later rows cleared are withdrawn. The stored series is bounded by the calendar
     span divided by the bucket width."""
     history = read_series(spark, series_location)
     first = changed.groupBy("metric").agg(F.min("ts").alias("_first"))
-    newest = history.groupBy("metric").agg(F.max("ts").alias("_newest"))
-    previous = history.withColumn("previous", F.lag("value").over(Window.partitionBy("metric").orderBy("ts")))
+    in_order = Window.partitionBy("metric").orderBy("ts")
+    neighbours = history.select("metric", "ts", F.lag("value").over(in_order).alias("previous"), F.lead("ts").over(in_order).alias("_next"))
     affected = materialize(
         backtest(history, a, n)
-        .join(first, "metric").join(newest, "metric")
-        .where((F.col("ts") >= F.col("_first")) & (F.col("ts") < F.col("_newest")))
-        .join(previous.select("metric", "ts", "previous"), ["metric", "ts"], "left"))
+        .join(first, "metric").join(neighbours, ["metric", "ts"])
+        .where(F.col("_next") >= F.col("_first")))
     alerts = (affected.where("is_alert")
               .withColumn("deviation_pct", deviation_pct())
               .select(F.lit("alert").alias("kind"), "ts", "metric", "value", alert_text().alias("text")))

@@ -90,4 +90,4 @@ def rebuild_days(spark: SparkSession, base: str, report_location: str, days: lis
         return
     feed_parts = _parts(spark, f"{base}/{FEED_PARTS}", FEED_PARTS_SCHEMA, days)
     message_parts = _parts(spark, f"{base}/{MESSAGE_PARTS}", MESSAGE_PARTS_SCHEMA, days)
-    report_table.replace_days(report_from_partials(feed_parts, message_parts), report_location)
+    report_table.replace_days(report_from_partials(feed_parts, message_parts), report_location, days)
