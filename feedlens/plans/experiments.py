@@ -74,7 +74,7 @@ def poisson_bootstrap(units: DataFrame, replicates: int = 2000, seed: int = 42)
 
 
 def bootstrap_difference(reps: DataFrame, a: int, b: int, level: float = 0.95) -> DataFrame:
-    """Treatment-minus-control per replicate (``a - b``), its mean and percentile interval
+    """Difference ``a - b`` of the two groups per replicate, its mean and percentile interval
     (linear interpolation), and the rank-sum p-value of the two groups' replicate values."""
     lo, hi = (1 - level) / 2, 1 - (1 - level) / 2
     per_rep = reps.groupBy("replicate").agg(
