@@ -68,6 +68,7 @@ class Encoder:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.apart: dict[tuple[str, str], bool] = {}
         self.unknown = min((score for _, score in model.pieces.values()), default=0.0) - 10
 
@@ -98,6 +99,8 @@ class Encoder:
             if before:
                 fits = apart.get((before, piece))
                 if fits is None:
+                    if len(apart) >= MOST_CACHED:
+                        apart.clear()
                     fits = apart[before, piece] = self._stay_apart(before, piece)
                 if not fits:
                     continue
@@ -141,10 +144,10 @@ class Encoder:
         for word in _WORD.findall(SPACE + text.replace(SPACE, _SIGN).replace(" ", SPACE)):
             found = known.get(word)
             if found is None:
-                if len(known) >= MOST_CACHED:
-                    known.clear()
-                    self.apart.clear()
-                found = known[word] = self.encode_word(word)
+                if len(known) >= MOST_CACHED // 2:
+                    self.older, self.words = known, {}
+                    known = self.words
+                found = known[word] = self.older.get(word) or self.encode_word(word)
             ids += found
         return ids
 
@@ -168,11 +171,34 @@ def _encode(batches: Iterable[pa.RecordBatch], shared) -> Iterator[pa.RecordBatc
         yield batch.append_column("token_ids", pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)))
 
 
-def _decode(batches: Iterable[pa.RecordBatch], outputs: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
+def _texts(ids: np.ndarray, ends: np.ndarray, table: np.ndarray, begin: np.ndarray) -> pa.Array:
+    """Texts of runs of ids that stop at ``ends``; ``table`` has the bytes of every id, from ``begin`` on."""
+    width = begin[ids + 1] - begin[ids]
+    data = table[np.arange(width.sum()) + np.repeat(begin[ids] - np.cumsum(width) + width, width)]
+    stops = np.concatenate([[0], np.cumsum(width)])[ends]
+    full = np.flatnonzero(stops[1:] > stops[:-1])
+    spaces = full[data[stops[full]] == 32]
+    kept = np.delete(data, stops[spaces]).tobytes()
+    stops -= np.searchsorted(spaces, np.arange(len(stops)))
+    try:
+        kept.decode()
+    except UnicodeDecodeError:  # the ids can cut a character
+        return pa.array([kept[x:y].decode(errors="replace") for x, y in zip(stops, stops[1:])], pa.string())
+    return pa.StringArray.from_buffers(len(stops) - 1, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(kept))
+
+
+def _decode(batches: Iterable[pa.RecordBatch], outputs: tuple[bytes, ...], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    table = np.frombuffer(b"".join(outputs), np.uint8)
+    begin = np.concatenate([[0], np.cumsum([len(x) for x in outputs])])
     for batch in batches:
-        texts = [b"".join(map(outputs.__getitem__, ids)).decode(errors="replace").removeprefix(" ") if ids is not None else None
-                 for ids in batch.column("token_ids").to_pylist()]
-        yield batch.append_column("decoded", pa.array(texts, pa.string()))
+        start, stops = 0, batch.column("token_ids").offsets.to_numpy().astype(np.int64)
+        while start < batch.num_rows:
+            stop = max(int(np.searchsorted(stops, stops[start] + most, side="right")) - 1, start + 1)
+            part = batch.slice(start, min(stop, batch.num_rows) - start)
+            ends = stops[start:start + part.num_rows + 1]
+            ids = batch.column("token_ids").values.slice(ends[0], ends[-1] - ends[0]).to_numpy(zero_copy_only=False)
+            yield part.append_column("decoded", _texts(ids, ends - ends[0], table, begin))
+            start += part.num_rows
 
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -187,7 +213,8 @@ def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
 
 
 def decode_tokens(encoded: DataFrame, model: PieceModel) -> DataFrame:
-    """Return ``encoded`` (token_ids and any columns but ``decoded``) with the text of the ids as ``decoded``."""
+    """Return ``encoded`` (token_ids and any columns but ``decoded``) with the text of the ids as ``decoded``.
+    Null ids make an empty text."""
     shared = encoded.sparkSession.sparkContext.broadcast(model.outputs)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return map_batches(encoded, lambda batches: _decode(batches, shared.value), f"{schema}, decoded string")
