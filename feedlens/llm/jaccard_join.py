@@ -27,8 +27,7 @@ from feedlens.llm.storage import map_batches, stored
 SHINGLE = 5
 PERCENT = 75
 BINS, BANDS = 32, 8
-SAMPLE_DOCS = 20_000
-ORDER_SLOTS = 1 << 24
+ORDER_SLOTS, ORDER_PARTS = 1 << 24, 1 << 12
 BROADCAST_ROWS = 1_000_000
 FLUSH = 1 << 22
 BLOCK_SHINGLES = 2_000_000
@@ -37,9 +36,9 @@ TOKEN_GROUP = 16
 
 def _sets(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every text, text by text, and where each text begins. With ``common``, a rank by
-    the low bits of a shingle, those of a higher rank come later."""
+    24 bits of a shingle, those of a higher rank come later."""
     hashes, doc = T.shingles(T.words(data, offsets), SHINGLE)
-    rank = () if common is None else (common[hashes & np.uint64(len(common) - 1)],)
+    rank = () if common is None else (common[hashes >> np.uint64(20) & np.uint64(len(common) - 1)],)
     order = np.lexsort((hashes, *rank, doc))
     hashes, doc = hashes[order], doc[order]
     first = np.ones(len(hashes), bool)
@@ -76,22 +75,52 @@ def _document_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.ListArray.from_arrays(ends, pa.array(T.signed(_bands(hashes, starts)).ravel()))], ["id", "node", "n_shingles", "bands"])
 
 
-def _count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many texts have each shingle, as one pair of packed arrays for each part of the slots."""
+    kept: list[np.ndarray] = []
+    size = 0
     for _, data, offsets in T.chunks(batches):
-        slot, n = np.unique(_sets(data, offsets)[0] & np.uint64(ORDER_SLOTS - 1), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(T.signed(slot)), pa.array(n)], ["slot", "n"])
+        kept.append(_sets(data, offsets)[0])
+        size += len(kept[-1])
+        if size > FLUSH:
+            yield _packed_counts(np.concatenate(kept))
+            kept, size = [], 0
+    if size:
+        yield _packed_counts(np.concatenate(kept))
+
+
+def _packed_counts(hashes: np.ndarray) -> pa.RecordBatch:
+    """44 bits tell shingles apart: 12 are the part, 12 the slot in it."""
+    found, n = np.unique(hashes & np.uint64((1 << 44) - 1), return_counts=True)
+    part, value, n = (found >> np.uint64(32)).astype(np.int64), found.astype(np.uint32), n.astype(np.uint32)
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    spans = list(zip(cuts, cuts[1:]))
+    return pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array([value[a:b].tobytes() for a, b in spans], pa.binary()),
+                                       pa.array([n[a:b].tobytes() for a, b in spans], pa.binary())], ["part", "shingles", "n"])
+
+
+def _slot_ranks(counts: pa.Table) -> pa.Table:
+    """The ranks of one part of the slots: that of the most frequent shingle in each."""
+    unpack = lambda name: np.frombuffer(b"".join(counts[name].to_pylist()), np.uint32)
+    shingles, at = np.unique(unpack("shingles"), return_inverse=True)
+    n = np.bincount(at, weights=unpack("n"))
+    ranks = np.zeros(ORDER_SLOTS // ORDER_PARTS, np.uint8)
+    often = n >= 4
+    np.maximum.at(ranks, shingles[often] >> np.uint32(20), np.log2(n[often]).astype(np.uint8))
+    return pa.table({"part": counts["part"][:1], "ranks": pa.array([ranks.tobytes()], pa.binary())})
 
 
 def _common_shingles(texts: DataFrame) -> np.ndarray:
-    """Rank of each slot of shingles: 0, or more the more of a sample of about ``SAMPLE_DOCS`` texts have it.
-
-    It only sets the order of shingles: any order gives the same links, this one fewer candidates."""
-    every = -(-texts.count() // SAMPLE_DOCS) or 1
-    found = (map_batches(texts.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text"), _count_slots, "slot long, n long")
-             .groupBy("slot").agg(F.sum("n").alias("n")).where("n >= 4").toArrow())
-    ranks = np.zeros(ORDER_SLOTS, np.uint8)
-    ranks[found["slot"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8) if found.num_rows else 0
-    return ranks
+    """Rank of each slot of shingles: 0, or more the more texts have one of them. It always takes ``ORDER_SLOTS`` bytes.
+
+    It only sets the order of shingles: any order gives the same links, this one fewer candidates. All texts are
+    counted, as a passage that a sample shows too seldom would make a pair of every two texts that hold it."""
+    counts = map_batches(texts.select("text"), _count_shingles, "part long, shingles binary, n binary")
+    found = counts.groupBy("part").applyInArrow(_slot_ranks, "part long, ranks binary").toArrow()
+    ranks = np.zeros((ORDER_PARTS, ORDER_SLOTS // ORDER_PARTS), np.uint8)
+    for part, row in zip(found["part"].to_pylist(), found["ranks"].to_pylist()):
+        ranks[part] = np.frombuffer(row, np.uint8)
+    return ranks.ravel()
 
 
 def _stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
