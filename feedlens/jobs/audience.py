@@ -117,6 +117,24 @@ FROM r WHERE rank <= 10
 """
 
 
+def segment_preferences(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Most viewed posts of each age band, OS and country, to choose what each audience is shown."""
+    return A.segment_preferences(feed_log(spark, data_dir), k)
+
+
+SEGMENT_PREFERENCES_SQL = """
+WITH s AS (SELECT 'age_band' AS dimension, CAST(CAST(floor(age / 10) * 10 AS BIGINT) AS VARCHAR) AS segment, post_id
+           FROM feed_actions WHERE action = 'view'
+           UNION ALL SELECT 'os', os, post_id FROM feed_actions WHERE action = 'view'
+           UNION ALL SELECT 'country', country, post_id FROM feed_actions WHERE action = 'view'),
+v AS (SELECT dimension, segment, post_id, count(*) AS views FROM s WHERE segment IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dimension, segment ORDER BY views DESC, post_id) AS rank,
+             sum(views) OVER (PARTITION BY dimension, segment) AS tot FROM v)
+SELECT dimension, segment, CAST(rank AS INTEGER) AS rank, post_id, CAST(views AS BIGINT) AS views, views / tot AS share
+FROM r WHERE rank <= 10
+"""
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cohort retention of feed users."""
     feed = feed_log(spark, data_dir)

@@ -310,6 +310,38 @@ WHERE a.event_date = DATE '2026-04-26'
 """
 
 
+def weekly_kpi_report(spark: SparkSession, data_dir: str, as_of=REPORT_AS_OF,
+                      outbox_location: str | None = None) -> DataFrame:
+    """Monday report: the feed KPIs of every full week before ``as_of`` with their change against the week
+    before. The newest week's text is delivered to the outbox (kind 'weekly_report'); a rerun replaces it."""
+    changes = P.kpi_changes(materialize(P.feed_weekly_kpis(feed_log(spark, data_dir), as_of)), 7)
+    newest = changes.where(F.col("week_start") == changes.agg(F.max("week_start")).scalar())
+    text = P.kpi_report_text(newest.withColumnRenamed("week_start", "event_date"), "Feed report of the week")
+    row = text.select(F.lit("weekly_report").alias("kind"),
+                      F.lit(f"{P.as_date(as_of)} 00:00:00").cast("timestamp_ntz").alias("ts"),
+                      F.lit("feed_kpis").alias("metric"), F.lit(None).cast("double").alias("value"), "text")
+    outbox_sink.merge_outbox(spark, output_location(spark, data_dir, "outbox", outbox_location), row)
+    return changes
+
+
+WEEKLY_KPI_REPORT_SQL = """
+WITH k AS (
+  SELECT CAST(date_trunc('week', time) AS DATE) AS week_start, CAST(count(DISTINCT user_id) AS DOUBLE) AS wau,
+         CAST(count_if(action = 'like') AS DOUBLE) AS likes, CAST(count_if(action = 'view') AS DOUBLE) AS views,
+         round_even(count_if(action = 'like') / NULLIF(count_if(action = 'view'), 0) * 100 * 1000, 0) / 1000 AS ctr,
+         CAST(count(DISTINCT user_id) FILTER (WHERE source = 'ads') AS DOUBLE) AS ads_users,
+         CAST(count(DISTINCT user_id) FILTER (WHERE source = 'organic') AS DOUBLE) AS organic_users,
+         CAST(count(DISTINCT user_id) FILTER (WHERE os = 'iOS') AS DOUBLE) AS ios_users,
+         CAST(count(DISTINCT user_id) FILTER (WHERE os = 'Android') AS DOUBLE) AS android_users
+  FROM feed_actions WHERE time < TIMESTAMP '2026-04-27' GROUP BY 1),
+l AS (SELECT * FROM k UNPIVOT INCLUDE NULLS (
+        value FOR metric IN (wau, likes, views, ctr, ads_users, organic_users, ios_users, android_users)))
+SELECT a.week_start, a.metric, a.value, b.value AS previous,
+       round_even((a.value / NULLIF(b.value, 0) * 100 - 100) * 100, 0) / 100 AS change_pct
+FROM l a LEFT JOIN l b ON b.metric = a.metric AND b.week_start = a.week_start - INTERVAL 7 DAY
+"""
+
+
 # --- unified log and the whole-app report ------------------------------------------------
 
 

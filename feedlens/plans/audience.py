@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
@@ -78,8 +78,9 @@ def intraday_comparison(feed: DataFrame, as_of, minutes: int = 15) -> DataFrame:
 
 def first_seen(feed: DataFrame) -> DataFrame:
     """Each user's earliest feed time and the source of that row (ties: smallest source)."""
-    return feed.groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("first"),
-                                       F.max("time").alias("last_time"))
+    by_source = feed.groupBy("user_id", "source").agg(F.min("time").alias("time"), F.max("time").alias("last_time"))
+    return by_source.groupBy("user_id").agg(F.min(F.struct("time", "source")).alias("first"),
+                                            F.max("last_time").alias("last_time"))
 
 
 def new_users_daily(feed: DataFrame) -> DataFrame:
@@ -113,17 +114,27 @@ def top_posts_by_city(feed: DataFrame, k: int = 10) -> DataFrame:
         "city", "rank", "post_id", F.col("n").alias("views"), "share")
 
 
+def segment_preferences(feed: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` posts by views (ties: smaller post id) in each age band, OS and country, with their share of the
+    segment's views. Values compare exactly as stored; a null one is no segment."""
+    segments = {"age_band": (F.floor(F.col("age") / 10) * 10).cast("long"), "os": F.col("os"), "country": F.col("country")}
+    views = feed.where(action_is("view")).select("post_id", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("dimension"), value.cast("string").alias("segment"))
+        for name, value in segments.items()])).alias("of")).where("of.segment is not null")
+    return top_items_per_group(views, "of", "post_id", k).select(
+        "of.dimension", "of.segment", "rank", "post_id", F.col("n").alias("views"), "share")
+
+
 def cohort_retention(feed: DataFrame) -> DataFrame:
     """Weekly cohort retention: for each first-seen week and each offset up to the log's last
     week, the cohort's users active that many weeks later (0 included) and their share."""
-    weeks = user_weeks(feed).withColumn("cohort_week", F.array_min("weeks"))
-    active = (weeks.select("cohort_week", F.explode("weeks").alias("w"))
-              .select("cohort_week",
-                      (F.datediff("w", "cohort_week") / 7).cast("int").alias("week_offset"))
+    weeks = user_weeks(feed).withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
+    active = (weeks.select("cohort_week",
+                      (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
               .groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_users")))
     sizes = active.where(F.col("week_offset") == 0).select(
         "cohort_week", F.col("active_users").alias("cohort_users"))
-    last = weeks.agg(F.max(F.array_max("weeks")).alias("_last"))
+    last = active.agg(F.max(F.expr("date_add(cohort_week, 7 * week_offset)")).alias("_last"))
     grid = (sizes.withColumn("_last", last.select("_last").scalar())
             .select("cohort_week", "cohort_users", F.explode(F.sequence(
                 F.lit(0), (F.datediff("_last", "cohort_week") / 7).cast("int"))).alias("week_offset")))

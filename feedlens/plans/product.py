@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import action_is, event_date, ratio, round_even, week_start
@@ -56,14 +56,17 @@ def user_message_daily(messages: DataFrame, start, end=None, how: str = "inner",
     null, and missing measures are 0.
     """
     end = end or start
-    m = messages.where(date_window("time", start, end)).withColumn("event_date", event_date("time"))
+    # Counted first by all that the rest needs: numbers are summed in hash tables, maxima of texts need a sort.
+    m = (messages.where(date_window("time", start, end))
+         .groupBy("user_id", "receiver_id", event_date("time").alias("event_date"), *ATTRIBUTES)
+         .agg(F.count(F.lit(1)).alias("_n")))
     sent = m.groupBy("user_id", "event_date").agg(
-        F.count("receiver_id").alias("messages_sent"),
+        F.coalesce(F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("_n"))), F.lit(0)).alias("messages_sent"),
         F.count_distinct("receiver_id").alias("users_sent"),
         *[F.max(c).alias(c) for c in ATTRIBUTES])
     received = (m.where(F.col("receiver_id").isNotNull())
                 .groupBy(F.col("receiver_id").alias("user_id"), "event_date")
-                .agg(F.count(F.lit(1)).alias("messages_received"),
+                .agg(F.sum("_n").alias("messages_received"),
                      F.count_distinct("user_id").alias("users_received")))
     cols = ["user_id", "event_date", *ATTRIBUTES, "messages_sent", "users_sent",
             "messages_received", "users_received"]
@@ -120,33 +123,47 @@ def daily_report(feed: DataFrame, messages: DataFrame, start, end=None,
 
 def feed_daily_kpis(feed: DataFrame, start=None, end=None) -> DataFrame:
     """Daily feed KPIs: ``dau, likes, views, ctr`` (percent, 3 places, half to even) and distinct
-    ads, organic, iOS and Android users, for dates ``start..end`` (all dates when None).
-
-    The five distinct counts are reduced to per-user flags in a first aggregation, so the daily
-    aggregation needs no ``Expand`` of the raw rows and both stages combine map-side."""
+    ads, organic, iOS and Android users, for dates ``start..end`` (all dates when None)."""
     rows = feed if start is None else feed.where(date_window("time", start, end))
-    per_user = rows.groupBy(event_date("time").alias("event_date"), "user_id").agg(
+    return feed_kpis(rows, event_date("time").alias("event_date"), "event_date", "dau")
+
+
+def feed_weekly_kpis(feed: DataFrame, before) -> DataFrame:
+    """The feed KPIs of each week (Monday to Sunday) that ends before ``before``, by ``week_start``; users
+    (``wau``) are distinct within the week."""
+    monday = as_date(before) - dt.timedelta(days=as_date(before).weekday())
+    rows = feed.where(F.col("time") < F.lit(f"{monday} 00:00:00").cast("timestamp_ntz"))
+    return feed_kpis(rows, week_start("time").alias("week_start"), "week_start", "wau")
+
+
+def feed_kpis(rows: DataFrame, period: Column, key: str, users: str) -> DataFrame:
+    """The feed KPIs of each ``period``, a column named ``key``; active users are named ``users``.
+
+    The five distinct counts are reduced to per-user flags in a first aggregation, so the second
+    one needs no ``Expand`` of the raw rows and both stages combine map-side."""
+    per_user = rows.groupBy(period, "user_id").agg(
         F.count_if(action_is("like")).alias("likes"),
         F.count_if(action_is("view")).alias("views"),
         F.bool_or(F.col("source") == "ads").alias("ads"),
         F.bool_or(F.col("source") == "organic").alias("organic"),
         F.bool_or(F.col("os") == "iOS").alias("ios"),
         F.bool_or(F.col("os") == "Android").alias("android"))
-    daily = per_user.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("dau"),
+    counted = per_user.groupBy(key).agg(
+        F.count(F.lit(1)).alias(users),
         F.sum("likes").alias("likes"), F.sum("views").alias("views"),
         F.count_if("ads").alias("ads_users"), F.count_if("organic").alias("organic_users"),
         F.count_if("ios").alias("ios_users"), F.count_if("android").alias("android_users"))
-    return daily.select(
-        "event_date", "dau", "likes", "views",
+    return counted.select(
+        key, users, "likes", "views",
         round_even(ratio("likes", "views") * 100, 3).alias("ctr"),
         "ads_users", "organic_users", "ios_users", "android_users")
 
 
 def kpis_long(kpis: DataFrame) -> DataFrame:
-    """``(event_date, metric, value)`` rows of the eight KPIs."""
-    return kpis.select("event_date", *[F.col(k).cast("double").alias(k) for k in KPIS]).unpivot(
-        "event_date", KPIS, "metric", "value")
+    """``(period, metric, value)`` rows of the eight KPIs; the period is the first column."""
+    key, *names = kpis.columns
+    return kpis.select(key, *[F.col(k).cast("double").alias(k) for k in names]).unpivot(
+        key, names, "metric", "value")
 
 
 def change_pct(value, previous):
@@ -155,15 +172,21 @@ def change_pct(value, previous):
 
 
 def kpi_day_over_day(kpis: DataFrame) -> DataFrame:
-    """Each KPI's percent change against the previous calendar day.
+    """Each KPI's percent change against the previous calendar day."""
+    return kpi_changes(kpis, 1)
+
 
-    The previous day is found by joining on ``date - 1`` rather than by row position, so a missing
-    day gives a null change instead of a comparison with an older day."""
+def kpi_changes(kpis: DataFrame, days: int) -> DataFrame:
+    """Each KPI's percent change against the period that began ``days`` days earlier.
+
+    That period is found by a join on its date rather than by row position, so a missing
+    one gives a null change instead of a comparison with an older one."""
+    key = kpis.columns[0]
     long = kpis_long(kpis)
-    prev = long.select(F.date_add("event_date", 1).alias("event_date"), "metric",
+    prev = long.select(F.date_add(key, days).alias(key), "metric",
                        F.col("value").alias("previous"))
-    return (long.join(prev, ["event_date", "metric"], "left")
-            .select("event_date", "metric", "value", "previous",
+    return (long.join(prev, [key, "metric"], "left")
+            .select(key, "metric", "value", "previous",
                     change_pct("value", "previous").alias("change_pct")))
 
 
@@ -248,11 +271,8 @@ def daily_ctr(actions: DataFrame) -> DataFrame:
 # --- weekly audience ---------------------------------------------------------------------
 
 def user_weeks(feed: DataFrame) -> DataFrame:
-    """Each user's active Monday weeks as a set: ``(user_id, weeks)``.
-
-    One aggregation with map-side combining; a set is bounded by the weeks in the history, not by
-    the user's number of rows."""
-    return feed.groupBy("user_id").agg(F.collect_set(week_start("time")).alias("weeks"))
+    """The Monday weeks in which each user is active: distinct ``(user_id, week)``."""
+    return feed.where(F.col("time").isNotNull()).select("user_id", week_start("time").alias("week")).distinct()
 
 
 def weekly_audience(feed: DataFrame, first_week=None, last_week=None) -> DataFrame:
@@ -262,18 +282,14 @@ def weekly_audience(feed: DataFrame, first_week=None, last_week=None) -> DataFra
     (returning users are new). For each active week not followed by activity: 'gone' in the next
     week, reported as a negative count. Statuses use the whole history; output weeks are cut to
     ``first_week..last_week`` (either may be None)."""
-    weeks = user_weeks(feed)
-    wk = F.col("w")
-    rows = (weeks.select("weeks", F.explode("weeks").alias("w"))
-            .select(F.explode(F.array(
-                F.struct(wk.alias("this_week"),
-                         F.when(F.array_contains("weeks", F.date_sub(wk, 7)), F.lit("retained"))
-                         .otherwise(F.lit("new")).alias("status")),
-                F.struct(F.date_add(wk, 7).alias("this_week"),
-                         F.when(~F.array_contains("weeks", F.date_add(wk, 7)), F.lit("gone"))
-                         .alias("status")))).alias("r"))
-            .select("r.this_week", "r.status")
-            .where(F.col("status").isNotNull()))
+    by_week = Window.partitionBy("user_id").orderBy("week")
+    weeks = user_weeks(feed).select("week", F.lag("week").over(by_week).alias("before"), F.lead("week").over(by_week).alias("after"))
+    next_week = F.date_add("week", 7)
+    active = F.struct(F.col("week").alias("this_week"),
+                      F.when(F.col("before") == F.date_sub("week", 7), "retained").otherwise("new").alias("status"))
+    left = F.struct(next_week.alias("this_week"),
+                    F.when(F.col("after").isNull() | (F.col("after") != next_week), "gone").alias("status"))
+    rows = weeks.select(F.inline(F.array(active, left))).where(F.col("status").isNotNull())
     if first_week is not None:
         rows = rows.where(F.col("this_week") >= F.lit(str(first_week)).cast("date"))
     if last_week is not None:

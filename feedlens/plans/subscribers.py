@@ -3,7 +3,7 @@ per-subscriber usage features shared with the models."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import month_start
@@ -19,18 +19,28 @@ def clean_text(c: str):
 
 
 def unique_records(usage: DataFrame) -> DataFrame:
-    """Usage records with exported copies removed: rows sharing a ``record_id`` are copies, so
-    one row per (subscriber, record) is kept. The aggregation combines copies map-side."""
-    return usage.groupBy("subscriber_id", "record_id").agg(
-        F.first("kind").alias("kind"), F.first("started_at").alias("started_at"),
-        F.first("amount").alias("amount"))
+    """Usage records with exported copies, which are equal in all columns, removed. They are combined map-side."""
+    return usage.select("subscriber_id", "record_id", "kind", "started_at", "amount").distinct()
+
+
+def churn_factors() -> dict[str, Column]:
+    return {"plan": clean_text("plan_name"), "city": clean_text("city"),
+            "age_band": (F.floor(F.col("age") / 10) * 10).cast("long")}
+
+
+def outcome_rate_by_factor(subscribers: DataFrame, rides: DataFrame) -> DataFrame:
+    """Share of churned subscribers by their factors, and of cancelled rides by zone, weekday (1 is Monday) and
+    hour; null is its own level."""
+    ride_factors = {"zone": F.col("zone"), "weekday": F.weekday("created_at") + 1, "hour": F.hour("created_at")}
+    churned = rate_by_factor(subscribers, F.col("churn_date").isNotNull(), churn_factors())
+    cancelled = rate_by_factor(rides, F.col("status") == "cancelled", ride_factors)
+    both = churned.withColumn("outcome", F.lit("churned")).unionByName(cancelled.withColumn("outcome", F.lit("cancelled")))
+    return both.select("outcome", "factor", "level", F.col("rows").alias("total"), F.col("hits").alias("positives"), "rate")
 
 
 def churn_rate_by_factor(subscribers: DataFrame) -> DataFrame:
     """Churn rate per level of 'plan', 'city' and 'age_band' (decades); null is its own level."""
-    factors = {"plan": clean_text("plan_name"), "city": clean_text("city"),
-               "age_band": (F.floor(F.col("age") / 10) * 10).cast("long")}
-    rates = rate_by_factor(subscribers, F.col("churn_date").isNotNull(), factors)
+    rates = rate_by_factor(subscribers, F.col("churn_date").isNotNull(), churn_factors())
     return rates.select("factor", "level", F.col("rows").alias("subscribers"),
                         F.col("hits").alias("churned"), F.col("rate").alias("churn_rate"))
 

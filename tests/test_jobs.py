@@ -81,7 +81,7 @@ def test_weekly_audience_example_and_laws(spark, sf001):
                    (dt.date(2024, 1, 22), "gone"): -2}
     wa = {(r.this_week, r.status): r.num_users for r in product.weekly_audience(spark, sf001).collect()}
     active = {r.w: r.n for r in P.user_weeks(spark.read.parquet(f"{sf001}/feed_actions.parquet"))
-              .select(F.explode("weeks").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("n")).collect()}
+              .groupBy(F.col("week").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
     for (w, s), _ in wa.items():
         if s == "new":
             assert wa.get((w, "new"), 0) + wa.get((w, "retained"), 0) == active[w]
