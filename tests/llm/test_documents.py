@@ -113,6 +113,41 @@ def test_likelihood_base_equals_brute_force(spark):
         assert r.base_score == pytest.approx(base) and r.score == pytest.approx(base, rel=0.2)
 
 
+def test_rare_words_depend_on_the_word_before(spark):
+    rng = random.Random(12)
+    common = [f"c{i}" for i in range(1100)]
+    rare = {"east": [f"e{i}" for i in range(60)], "west": [f"w{i}" for i in range(60)]}
+    texts = []
+    for i in range(1200):
+        side = ("east", "west")[i % 2]
+        texts.append(" ".join([*rng.sample(common, 30), side, rng.choice(rare[side])]))
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    pairs = [(f"{side} {word}", side) for side in rare for word in rare["east"] + rare["west"]]
+    found = {r.text: r.score for r in language_model.score_texts(spark.createDataFrame(pairs, "text string, side string"), training, "text").collect()}
+    gains = [found[f"east {e}"] - found[f"east {w}"] - found[f"west {e}"] + found[f"west {w}"] for e, w in zip(rare["east"], rare["west"])]
+    assert sum(gains) / len(gains) > 0.1
+
+
+def test_word_probabilities_add_up_to_one(spark):
+    rng = random.Random(13)
+    vocabulary = [f"v{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(prose(rng, vocabulary, 60),) for _ in range(200)], "text string")
+    lexicon = language_model.build_lexicon(language_model.word_counts(docs))
+    shared = spark.sparkContext.broadcast(lexicon)
+    model = language_model.train_model(docs, shared)
+    words, inner = language_model.train_words(docs, shared, model)
+    near, far = model.terms()
+    assert lexicon.shared > 1
+    for a, b in ((0, 0), (5, 9), (len(near) - 1, 3)):
+        classes = [math.exp(x) for x in (near[a] + far[b] - model.norm[a, b]).tolist()]
+        assert sum(classes) == pytest.approx(1, rel=1e-3)
+        weights = [0.5] * lexicon.shared
+        for r in words.collect():
+            dot = sum(x * y for x, y in zip(r.vector, inner.contexts[a].tolist()))
+            weights[(r.word >> 40) % lexicon.shared] += (r.n + 0.5) * math.exp(dot - sum(x * x for x in r.vector) / 2)
+        assert weights == pytest.approx([math.exp(x) for x in inner.norm[:, a].tolist()], rel=1e-3)
+
+
 def test_pieces_equal_the_library_and_round_trip(spark):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
