@@ -1,7 +1,7 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
 One table of machine words holds a Bloom filter for every language: bit ``l`` of a slot belongs to
-language ``l``. The AND of an n-gram's slots is the set of all languages that contain it. A text's
+language ``l``, and a slot has as many words as the languages need. The AND of an n-gram's slots is the set of all languages that contain it. A text's
 language is the one that contains most of its n-grams, after the filter's false positives are taken
 off each count.
 """
@@ -25,8 +25,8 @@ UNKNOWN = "und"
 
 
 class LanguageFilter(NamedTuple):
-    """``slots``: languages by bit, for each slot; ``languages``: their names, the most frequent
-    first, at most 64; ``false_rate``: share of foreign n-grams that each filter lets through."""
+    """``slots``: a row for each 64 languages, with their bits for each slot; ``languages``: their names, the most
+    frequent first; ``false_rate``: share of foreign n-grams that each filter lets through."""
 
     slots: np.ndarray
     languages: list[str]
@@ -77,32 +77,31 @@ def train_language_filter(labelled: DataFrame, docs_per_language: int = 4000, sl
     text. A language contains an n-gram that it shows ``least_count`` times and at no less than
     ``least_share`` of the rate of the language that uses it most."""
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     names = [r["lang"] for r in sizes]
     if not names:
-        return LanguageFilter(np.zeros(slots, np.uint8), [], np.zeros(0))
-    place = F.create_map(*[F.lit(x) for r, k in zip(sizes, range(64)) for x in (r["lang"], k)])
+        return LanguageFilter(np.zeros((1, slots), np.uint8), [], np.zeros(0))
+    place = F.create_map(*[F.lit(x) for k, name in enumerate(names) for x in (name, k)])
     every = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], -(-r["count"] // docs_per_language))])
-    chosen = (labelled.where(F.col("lang").isin(names))
-              .where(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
+    chosen = (labelled.where(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
               .select("text", place[F.col("lang")].cast("int").alias("lang")))
     counts = (map_batches(chosen, _count_grams, "lang int, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     if not totals:
-        return LanguageFilter(np.zeros(slots, np.uint8), names, np.zeros(len(names)))
+        return LanguageFilter(np.zeros((-(-len(names) // 64), slots), np.uint64), names, np.zeros(len(names)))
     total = F.create_map(*[F.lit(x) for l, n in totals.items() for x in (l, float(n))])
     rated = (counts.where(F.col("n") >= least_count).withColumn("rate", F.col("n") / total[F.col("lang")])
              .groupBy("gram").agg(F.max("rate").alias("top"), F.collect_list(F.struct("lang", "rate")).alias("by")))
     held = F.filter("by", lambda x: x["rate"] >= least_share * F.col("top"))
-    mask = F.aggregate(held, F.lit(0).cast("long"),
-                       lambda m, x: m.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["lang"])))
-    table = (rated.select(mask.alias("mask"), F.explode(_slot_columns(F.col("gram"), slots)).alias("slot"))
-             .groupBy("slot").agg(F.bit_or("mask").alias("mask")).toArrow())
-    bits = np.zeros(slots, np.uint64)
-    bits[table["slot"].to_numpy()] = table["mask"].to_numpy().view(np.uint64)
-    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= len(names))
-    fill = np.array([np.mean(bits >> np.uint64(l) & np.uint64(1)) for l in range(len(names))])
+    table = (rated.select("gram", F.explode(held["lang"]).alias("lang"))
+             .select(F.explode(_slot_columns(F.col("gram"), slots)).alias("slot"), F.expr("int(lang div 64)").alias("word"),
+                     F.call_function("shiftleft", F.lit(1).cast("long"), F.col("lang") % 64).alias("mask"))
+             .groupBy("slot", "word").agg(F.bit_or("mask").alias("mask")).toArrow())
+    bits = np.zeros((-(-len(names) // 64), slots), np.uint64)
+    bits[table["word"].to_numpy(), table["slot"].to_numpy()] = table["mask"].to_numpy().view(np.uint64)
+    kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(t).itemsize * 8 >= min(64, len(names)))
+    fill = np.array([np.mean(bits[l // 64] >> np.uint64(l % 64) & np.uint64(1)) for l in range(len(names))])
     return LanguageFilter(bits.astype(kind), names, fill ** HASHES)
 
 
@@ -112,20 +111,22 @@ def _slot_columns(gram: Column, slots: int) -> Column:
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageFilter) -> Iterator[pa.RecordBatch]:
-    last = np.uint64(len(model.slots) - 1)
+    last = np.uint64(model.slots.shape[1] - 1)
     names = pa.array([*model.languages, UNKNOWN])
     for batch, data, offsets in T.chunks(batches):
         rows = batch.num_rows
         hits, seen = np.zeros((len(model.languages), rows)), np.zeros(rows)
         for hashes, inside, starts in _grams(data, offsets):
-            held = model.slots[hashes & last]
-            for k in range(1, HASHES):
-                held &= model.slots[hashes >> np.uint64(24 * k) & last]
-            held[~inside] = 0
             seen += np.diff(np.concatenate([[0], np.cumsum(inside)])[starts])
-            for l in range(len(model.languages)):
-                running = np.concatenate([[0], np.cumsum(held >> l & 1, dtype=np.int64)])
-                hits[l] += np.diff(running[starts])
+            places = [hashes >> np.uint64(24 * k) & last for k in range(HASHES)]
+            for word, slots in enumerate(model.slots):
+                held = slots[places[0]]
+                for place in places[1:]:
+                    held &= slots[place]
+                held[~inside] = 0
+                for l in range(64 * word, min(64 * word + 64, len(model.languages))):
+                    running = np.concatenate([[0], np.cumsum(held >> held.dtype.type(l % 64) & held.dtype.type(1), dtype=np.int64)])
+                    hits[l] += np.diff(running[starts])
         found = np.clip((hits - seen * model.false_rate[:, None]) / (1 - model.false_rate[:, None]), 0, None)
         order = np.sort(np.vstack([np.zeros((2, rows)), found]), axis=0)
         best = found.argmax(axis=0) if len(found) else np.zeros(rows, int)

@@ -37,6 +37,17 @@ def test_languages_of_held_out_texts(spark):
     assert Counter(found) == Counter([(1, "en"), (2, "de"), (3, "und"), (4, "und"), (None, "de"), (1, "en")])
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # invented languages, each with letters that no other one combines
+    letters = "abcdefghijkl"
+    name = lambda i: letters[i // 12] + letters[i % 12]
+    rows = [(i, " ".join([name(i) * 3] * 5), f"lang{i:03}") for i in range(140) for _ in range(2)]
+    model = language_id.train_language_filter(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([(i, name(i) * 3, None) for i in range(140) if i // 12 < i % 12], SCHEMA)
+    found = {r.doc_id: r.lang_pred for r in language_id.identify_language(docs, model).collect()}
+    assert len(model.languages) == 140 and found == {i: f"lang{i:03}" for i in found}
+
+
 def test_language_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.train_language_filter(empty)
