@@ -1,10 +1,11 @@
 """Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary texts.
 
-The models predict each byte of a word from those before it. Their longest n-grams have counts of
+Each is made twice: once it predicts each byte of a word from those before it in the word, and once each byte of
+the text from those before it, also across words. Their longest n-grams have counts of
 their own class; all shorter ones are shared, so an expression too rare for one class falls back to the
-same probability in both and says nothing. A text is judged by its most telling words: the difference of
-the two log-likelihoods, divided by the length of the word, so long texts and long words have no
-advantage.
+same probability in both and says nothing. A text is judged by its most telling words and by the whole of
+it, which shows phrases of ordinary words and many mildly telling ones: the difference of the two
+log-likelihoods, divided by the length, so long texts and long words have no advantage.
 """
 
 from __future__ import annotations
@@ -20,20 +21,35 @@ from pyspark.sql import functions as F
 from feedlens.llm import text as T
 from feedlens.llm.storage import map_batches
 
-ORDER = 8
+ORDER, SPAN = 8, 6
 DISCOUNT = 0.75
 TOP_WORDS = (1, 2)
 
 
-class ToxicityModel(NamedTuple):
+class Gains(NamedTuple):
     """``keys`` (sorted): n-grams, ``gains``: the log of their toxic over their ordinary probability; the same for
-    ``contexts``, n-grams without their last byte, before a byte that isn't known there.
-    ``weights``: of the top words' gains and the constant, for the logistic score."""
+    ``contexts``, n-grams without their last byte, before a byte that isn't known there."""
 
     keys: np.ndarray
     gains: np.ndarray
     contexts: np.ndarray
     context_gains: np.ndarray
+
+    def of(self, packed: np.ndarray) -> np.ndarray:
+        """The gain of each n-gram."""
+        if not len(packed) or not len(self.keys):
+            return np.zeros(len(packed))
+        distinct, place = np.unique(packed, return_inverse=True)
+        fallback = _find(self.contexts, self.context_gains, distinct >> np.uint64(8), 0.0)
+        return _find(self.keys, self.gains, distinct, fallback)[place]
+
+
+class ToxicityModel(NamedTuple):
+    """Gains within ``words`` and within whole ``texts``. ``weights``: of the top words' gains, the text's gain and the
+    constant, for the logistic score."""
+
+    words: Gains
+    texts: Gains
     weights: np.ndarray
 
 
@@ -65,14 +81,36 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return packed[keep], word[keep], np.concatenate([[0], np.cumsum(starts)])[offsets]
 
 
+def _text_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each text, packed with the five characters before it, and its text. A run of blanks is one
+    space, and there are spaces before a text."""
+    plain = T.FOLD[data]
+    blank = (data == 32) | (data >= 9) & (data <= 13)
+    plain[blank] = 32
+    doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    keep = ~blank
+    keep[1:] |= ~blank[:-1] & (doc[1:] == doc[:-1])
+    plain, doc = plain[keep].astype(np.uint64), doc[keep]
+    packed = plain.copy()
+    for k in range(1, SPAN):
+        before = np.full(len(plain), 32, np.uint64)
+        before[k:] = np.where(doc[k:] == doc[:-k], plain[:-k], np.uint64(32))
+        packed |= before << np.uint64(8 * k)
+    return packed, doc
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in T.chunks(batches):
         packed, word, before = _grams(data, offsets)
-        toxic = np.repeat(batch.column("toxic").to_numpy(), np.diff(before))[word] if len(word) else np.zeros(0, int)
-        for label in (0, 1):
-            gram, n = np.unique(packed[toxic == label], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(gram), label)), pa.array(T.signed(gram)), pa.array(n)], ["toxic", "gram", "n"])
+        labels = batch.column("toxic").to_numpy()
+        toxic = np.repeat(labels, np.diff(before))[word] if len(word) else np.zeros(0, int)
+        across, doc = _text_grams(data, offsets)
+        for whole, grams, owner in ((False, packed, toxic), (True, across, labels[doc])):
+            for label in (0, 1):
+                gram, n = np.unique(grams[owner == label], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(gram), whole)), pa.array(np.full(len(gram), label)), pa.array(T.signed(gram)), pa.array(n)],
+                    ["whole", "toxic", "gram", "n"])
 
 
 def _group(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,11 +119,11 @@ def _group(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.nd
     return np.bincount(group, weights)[group], group
 
 
-def _shared(grams: np.ndarray) -> np.ndarray:
+def _shared(grams: np.ndarray, order: int) -> np.ndarray:
     """Kneser-Ney probability of the last character of each distinct n-gram after a context one shorter,
     from the number of different n-grams that continue it, in both classes together."""
     out = np.full(len(grams), 1 / 256)
-    for length in range(1, ORDER):
+    for length in range(1, order):
         short = grams & np.uint64((1 << 8 * length) - 1)
         kinds, _ = _group(short)
         total, context = _group(short >> np.uint64(8))
@@ -94,9 +132,9 @@ def _shared(grams: np.ndarray) -> np.ndarray:
     return out
 
 
-def _gains(grams: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The first four fields of the model, from the counts of each n-gram in ordinary and in toxic texts."""
-    shared = _shared(grams)
+def _gains(grams: np.ndarray, counts: list[np.ndarray], order: int) -> Gains:
+    """Compare the counts of each n-gram in ordinary and in toxic texts."""
+    shared = _shared(grams, order)
     context = grams >> np.uint64(8)
     logs, fallback = [], []
     for n in counts:
@@ -106,8 +144,8 @@ def _gains(grams: np.ndarray, counts: list[np.ndarray]) -> tuple[np.ndarray, np.
         logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(total, 1) + rest * shared))
         fallback.append(np.log(rest))
     contexts, index = np.unique(context, return_index=True)
-    order = np.argsort(grams)
-    return grams[order], (logs[1] - logs[0])[order], contexts, (fallback[1] - fallback[0])[index]
+    place = np.argsort(grams)
+    return Gains(grams[place], (logs[1] - logs[0])[place], contexts, (fallback[1] - fallback[0])[index])
 
 
 def _find(keys: np.ndarray, gains: np.ndarray, wanted: np.ndarray, other: np.ndarray | float) -> np.ndarray:
@@ -117,19 +155,18 @@ def _find(keys: np.ndarray, gains: np.ndarray, wanted: np.ndarray, other: np.nda
 
 def _features(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np.ndarray:
     """The highest gains per character among the words of each text, averaged over the top one and the top
-    two; 0 for words that a text lacks."""
+    two, and the gain per character of the whole text; 0 for words that a text lacks."""
     packed, word, before = _grams(data, offsets)
     texts = len(offsets) - 1
-    if not len(packed) or not len(model.keys):
-        return np.zeros((texts, len(TOP_WORDS)))
-    distinct, place = np.unique(packed, return_inverse=True)
-    fallback = _find(model.contexts, model.context_gains, distinct >> np.uint64(8), 0.0)
-    gain = _find(model.keys, model.gains, distinct, fallback)
-    per_word = np.bincount(word, gain[place]) / np.maximum(np.bincount(word), ORDER)
+    out = np.zeros((texts, len(TOP_WORDS) + 1))
+    if not len(packed):
+        return out
+    across, owner = _text_grams(data, offsets)
+    out[:, -1] = np.bincount(owner, model.texts.of(across), texts) / np.maximum(np.bincount(owner, minlength=texts), 1)
+    per_word = np.bincount(word, model.words.of(packed)) / np.maximum(np.bincount(word), ORDER)
     doc = np.repeat(np.arange(texts), np.diff(before))
     order = np.lexsort((-per_word, doc))
     rank = np.arange(len(order)) - before[doc[order]]
-    out = np.zeros((texts, len(TOP_WORDS)))
     for k, top in enumerate(TOP_WORDS):
         chosen = order[rank < top]
         out[:, k] = np.bincount(doc[chosen], per_word[chosen], texts) / top
@@ -137,19 +174,23 @@ def _features(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np
 
 
 def _logistic(features: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression with a small ridge, by Newton's method."""
-    x = np.column_stack([features, np.ones(len(features))])
+    """Weights of a logistic regression with a small ridge on evenly scaled features, by Newton's method."""
+    if not len(features):
+        return np.zeros(features.shape[1] + 1)
+    mean, scale = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-6)
+    x = np.column_stack([(features - mean) / scale, np.ones(len(features))])
     weights, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * 0.01
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         weights += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (labels - p) - ridge @ weights)
-    return weights
+    slopes = weights[:-1] / scale
+    return np.append(slopes, weights[-1] - slopes @ mean)
 
 
 def _feature_rows(batches: Iterable[pa.RecordBatch], model: ToxicityModel, keep: str) -> Iterator[pa.RecordBatch]:
     for batch, data, offsets in T.chunks(batches):
         found = _features(data, offsets, model)
-        yield pa.RecordBatch.from_arrays([batch.column(keep), *[pa.array(x) for x in found.T]], [keep, "one", "two"])
+        yield pa.RecordBatch.from_arrays([batch.column(keep), *[pa.array(x) for x in found.T]], [keep, "one", "two", "whole"])
 
 
 def train_toxicity(labelled: DataFrame, docs_per_class: int = 20_000) -> ToxicityModel:
@@ -164,18 +205,20 @@ def train_toxicity(labelled: DataFrame, docs_per_class: int = 20_000) -> Toxicit
     place = F.xxhash64("text")
     chosen = labelled.where(F.pmod(place, every) == 0)
     aside = F.pmod(F.shiftrightunsigned(place, 32), F.lit(3)) == 0
-    table = (map_batches(chosen.where(~aside), _count, "toxic long, gram long, n long")
-             .groupBy("gram").agg(F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"), F.sum(F.col("n") * F.col("toxic")).alias("toxic"))
+    table = (map_batches(chosen.where(~aside), _count, "whole boolean, toxic long, gram long, n long")
+             .groupBy("whole", "gram").agg(F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"), F.sum(F.col("n") * F.col("toxic")).alias("toxic"))
              .toArrow())
     if not table.num_rows or len(sizes) < 2:
-        none = np.zeros(0)
-        return ToxicityModel(none, none, none, none, np.zeros(len(TOP_WORDS) + 1))
-    parts = _gains(table["gram"].to_numpy().view(np.uint64), [table[c].to_numpy() for c in ("ordinary", "toxic")])
-    model = ToxicityModel(*parts, np.zeros(0))
+        none = Gains(*[np.zeros(0)] * 4)
+        return ToxicityModel(none, none, np.zeros(len(TOP_WORDS) + 2))
+    whole = table["whole"].to_numpy()
+    grams, counts = table["gram"].to_numpy().view(np.uint64), [table[c].to_numpy() for c in ("ordinary", "toxic")]
+    words, texts = (_gains(grams[of], [n[of] for n in counts], order) for of, order in ((~whole, ORDER), (whole, SPAN)))
+    model = ToxicityModel(words, texts, np.zeros(0))
     shared = spark.sparkContext.broadcast(model)
     rows = map_batches(chosen.where(aside), lambda batches: _feature_rows(batches, shared.value, "toxic"),
-                       "toxic long, one double, two double").toArrow()
-    features = np.column_stack([rows["one"].to_numpy(), rows["two"].to_numpy()])
+                       "toxic long, one double, two double, whole double").toArrow()
+    features = np.column_stack([rows[c].to_numpy() for c in ("one", "two", "whole")])
     return model._replace(weights=_logistic(features, rows["toxic"].to_numpy()))
 
 
@@ -187,6 +230,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, key: str = "doc_id") -
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     found = map_batches(rows, lambda batches: _feature_rows(batches, shared.value, "id"),
-                        f"id {docs.schema[key].dataType.simpleString()}, one double, two double")
-    one, two, constant = map(float, model.weights)
-    return found.select(F.col("id").alias(key), (1 / (1 + F.exp(-(F.col("one") * one + F.col("two") * two + constant)))).alias("score"))
+                        f"id {docs.schema[key].dataType.simpleString()}, one double, two double, whole double")
+    one, two, whole, constant = map(float, model.weights)
+    sums = F.col("one") * one + F.col("two") * two + F.col("whole") * whole + constant
+    return found.select(F.col("id").alias(key), (1 / (1 + F.exp(-sums))).alias("score"))

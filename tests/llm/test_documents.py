@@ -233,6 +233,24 @@ def test_toxicity_learns_planted_insults(spark):
     assert all((r.score >= 0.7) == (r.doc_id >= 1000 and toxic(r.doc_id)) for r in scores)
 
 
+def test_toxicity_of_phrases_made_of_ordinary_words(spark):
+    # made up: both kinds of text have the same words, the toxic ones in fixed pairs
+    rng = random.Random(14)
+    toxic = lambda i: i % 3 == 0
+
+    def make(i):
+        pairs = list(zip(ENGLISH[::2], ENGLISH[1::2])) * 4
+        rng.shuffle(pairs)
+        found = [w for pair in pairs for w in pair]
+        if not toxic(i):
+            rng.shuffle(found)
+        return " ".join(found)
+
+    model = toxicity.train_toxicity(spark.createDataFrame([(i, make(i), int(toxic(i))) for i in range(240)], "doc_id int, text string, toxic int"))
+    scores = toxicity.score_toxicity(spark.createDataFrame([(i, make(i), None) for i in range(60)], SCHEMA), model).collect()
+    assert all((r.score >= 0.5) == toxic(r.doc_id) for r in scores)
+
+
 def test_edit_distance_equals_brute_force():
     rng = random.Random(9)
     for _ in range(300):
