@@ -123,7 +123,7 @@ def learn_rules(labelled: DataFrame, most_rules: int = 6, most_conditions: int =
     # rows with the same bins are alike to every rule: only their counts are kept
     rows = materialize(labelled.select(bins.alias("bins"), (F.col("quality") == 0).cast("long").alias("poor"),
                                        (F.pmod(F.xxhash64("n_words", "word_chars", "n_upper"), F.lit(3)) == 0).alias("aside"))
-                       .groupBy("bins", "aside").agg(F.sum("poor").alias("poor"), F.sum(1 - F.col("poor")).alias("good")).coalesce(1))
+                       .groupBy("bins", "aside").agg(F.sum("poor").alias("poor"), F.sum(1 - F.col("poor")).alias("good")))
 
     def holds(rule: Sequence[tuple[int, bool, int]]) -> Column:
         out = F.lit(True)

@@ -110,6 +110,15 @@ def test_rules_separate_noisy_texts(spark):
     assert quality_rules.learn_rules(stats.where("false")) == []
 
 
+def test_rules_are_learned_on_all_partitions(spark, monkeypatch):
+    plans = []
+    materialize = quality_rules.materialize
+    monkeypatch.setattr(quality_rules, "materialize", lambda df: plans.append(df._jdf.queryExecution().logical().toString()) or materialize(df))
+    docs = spark.createDataFrame([(i, "some words " * (i + 1), i % 2) for i in range(20)], "doc_id int, text string, quality int")
+    quality_rules.learn_rules(quality_rules.text_statistics(docs, ["doc_id", "quality"]))
+    assert plans and "Repartition 1," not in plans[0]
+
+
 def test_likelihood_base_equals_brute_force(spark):
     rng = random.Random(5)
     texts = [prose(rng, ENGLISH, rng.randint(0, 60)) for _ in range(50)] + [None, "", "unseen words here"]
