@@ -44,15 +44,17 @@ _LETTERS = _letters()
 
 def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each n-gram size: every n-gram within one text as a 64-bit hash, whether it counts (it
-    isn't blank), and where each text begins. ASCII characters other than letters are blanks."""
-    plain = _LETTERS[data].astype(np.uint64)
+    isn't blank), and where each text begins. ASCII characters other than letters are blanks, and there is one
+    before and after each text, so that the shortest texts have n-grams too."""
+    plain = np.insert(_LETTERS[data], offsets, 32).astype(np.uint64)
+    offsets = offsets + np.arange(len(offsets))
     for size in GRAMS:
         length = max(0, len(plain) - size + 1)
         packed = np.full(length, size, np.uint64)
         for k in range(size):
             packed = packed << np.uint64(8) | plain[k:k + length]
         inside = packed & np.uint64((1 << 16) - 1) != np.uint64(0x2020)
-        for k in range(1, size):
+        for k in range(1, size - 1):
             across = offsets[1:-1] - k
             inside[across[(across >= 0) & (across < length)]] = False
         yield T.mix(packed), inside, np.minimum(offsets, length)

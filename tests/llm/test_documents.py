@@ -48,6 +48,13 @@ def test_more_languages_than_bits_in_a_word(spark):
     assert len(model.languages) == 140 and found == {i: f"lang{i:03}" for i in found}
 
 
+def test_texts_of_two_bytes_have_a_language(spark):
+    labelled = spark.createDataFrame([(i, "a dog and a cat", "en") for i in range(9)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "A.", None), (2, "", None), (3, "a", None)], SCHEMA)
+    found = language_id.identify_language(docs, language_id.train_language_filter(labelled)).collect()
+    assert {r.doc_id: (r.lang_pred, r.coverage > 0.9) for r in found} == {1: ("en", True), 2: ("und", False), 3: ("en", True)}
+
+
 def test_language_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     model = language_id.train_language_filter(empty)
