@@ -29,9 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of equal rows."""
-    copies = jaccard_join.similar_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    """Keep the document with the smallest id of each group of near duplicates, and one of equal rows.
+
+    An id can repeat with other texts, so a row is known by its id and a digest of its text."""
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    rows = docs.withColumn("row", row)
+    copies = jaccard_join.similar_documents(rows, "row").where("row != component_id").select("row")
+    return rows.join(copies, "row", "left_anti").select(docs.columns).distinct()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

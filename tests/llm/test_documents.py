@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, piece_tokenizer, quality_rules,
                           secret_ledger, token_counts, toxicity)
 from feedlens.llm.components import connected_components
@@ -231,6 +232,14 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(rows)
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    rng = random.Random(15)
+    a, b, c = (" ".join(f"{name}{rng.randrange(10**6)}" for _ in range(60)) for name in "abc")
+    docs = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (None, "x")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, "doc_id long, text string"), "").collect()
+    assert len(kept) == 4 and {(1, a), (2, b), (None, "x")} < {tuple(r) for r in kept}
+
+
 def test_components_of_chains_and_hubs(spark):
     edges = [(i, i + 1) for i in range(60)] + [(100, k) for k in range(101, 160)] + [(200, 200), (300, 299)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()}
