@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, piece_tokenizer, quality_rules,
+from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, periodic_runs, piece_tokenizer, quality_rules,
                           secret_ledger, token_counts, toxicity, web_archive)
 from feedlens.llm.storage import stored
 from feedlens.session import fresh_run_id, job_dir, materialize
@@ -109,3 +109,13 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     revisited = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
     revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(revisited, "refers_to", "left")
     return responses.select(columns).union(revisits.select(columns))
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Passages that repeat themselves in each of ``docs`` (doc_id, text): how many, the one with the most periods, and digests
+    of all of them and of the text without the repeats."""
+    found = periodic_runs.periodic_runs(docs).withColumn("top", periodic_runs.strongest_run(F.col("runs")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(periodic_runs.run_list(F.col("runs")), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -29,6 +29,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _BYTE_VALUE = mix(FOLD.astype(np.uint64) + np.uint64(_FACTOR))
 _BYTE_VALUE[~_WORD_BYTE] = 0
+EXACT_BYTES = mix(np.arange(256, dtype=np.uint64) + np.uint64(_FACTOR))
 
 
 def _powers(base: int, length: int) -> np.ndarray:
@@ -84,23 +85,33 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
             start += part.num_rows
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """Words of every text of a chunk."""
-    texts = len(offsets) - 1
-    if len(data) == 0:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(texts, np.int64))
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of a chunk, and the one after its last; texts stay apart."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _WORD_BYTE[data]
     starts_here = np.zeros(len(data) + 1, bool)
     starts_here[offsets] = True
     begin = np.flatnonzero(inside[1:-1] & (~inside[:-2] | starts_here[:-1]))
-    end = np.flatnonzero(inside[1:-1] & (~inside[2:] | starts_here[1:]))
+    end = np.flatnonzero(inside[1:-1] & (~inside[2:] | starts_here[1:])) + 1
+    return begin, end
+
+
+def span_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """A hash of the bytes from each begin to its end. ``values`` has a number for each byte; equal numbers make
+    bytes count as equal, by default A-Z and a-z."""
+    if not len(begin):
+        return np.zeros(0, np.uint64)
     up, down = powers(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[:len(data)], out=sums[1:])
-    hashes = mix((sums[end + 1] - sums[begin]) * down[begin])
+    np.cumsum(values[data] * up[:len(data)], out=sums[1:])
+    return mix((sums[end] - sums[begin]) * down[begin])
+
+
+def words(data: np.ndarray, offsets: np.ndarray) -> Words:
+    """Words of every text of a chunk."""
+    begin, end = word_bounds(data, offsets)
     per_doc = np.diff(np.searchsorted(begin, offsets))
-    return Words(hashes, np.repeat(np.arange(texts), per_doc), per_doc)
+    return Words(span_hashes(data, begin, end), np.repeat(np.arange(len(per_doc)), per_doc), per_doc)
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
