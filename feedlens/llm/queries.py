@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, periodic_runs, piece_tokenizer, quality_rules,
-                          secret_ledger, token_counts, toxicity, web_archive)
+                          secret_ledger, source_mixing, token_counts, toxicity, web_archive)
 from feedlens.llm.storage import stored
 from feedlens.session import fresh_run_id, job_dir, materialize
 
@@ -119,3 +119,10 @@ def text_runs(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
         F.expr("1000 * top.length div top.period").alias("exponent_milli"),
         F.sha2(periodic_runs.run_list(F.col("runs")), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes that favours every third source and has one and a half times the words of all."""
+    measured = source_mixing.measure(_table(spark, folder, "documents"))
+    targets = source_mixing.share_by_weight(measured, weights=(5, 2, 1), share=1.5)
+    return source_mixing.mix_sources(measured, targets).select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
