@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, periodic_runs, piece_tokenizer, quality_rules,
-                          secret_ledger, source_mixing, token_counts, toxicity, web_archive)
+from feedlens.llm import (decontamination, jaccard_join, language_id, language_model, periodic_runs, piece_tokenizer,
+                          quality_rules, ranked_search, secret_ledger, source_mixing, token_counts, toxicity, web_archive)
 from feedlens.llm.storage import stored
 from feedlens.session import fresh_run_id, job_dir, materialize
 
@@ -126,3 +126,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     measured = source_mixing.measure(_table(spark, folder, "documents"))
     targets = source_mixing.share_by_weight(measured, weights=(5, 2, 1), share=1.5)
     return source_mixing.mix_sources(measured, targets).select("doc_id", "size", "source_size", "target", "taken", "rate", "copies")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents closest in terms to each item of the benchmark."""
+    return ranked_search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
