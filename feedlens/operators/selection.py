@@ -7,15 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.session import materialize
+
 # A group's values are counted in STEP * STEP ranges.
 STEP = 32
 
 
-def _range_of(value: str, cuts: str) -> Column:
-    """How many of the sorted ``cuts`` are below the value: first every ``STEP``-th one is compared, then those between two of them."""
-    coarse = F.size(F.filter(F.filter(cuts, lambda x, i: i % STEP == STEP - 1), lambda x: x < F.col(value)))
-    between = F.slice(cuts, coarse * STEP + 1, F.lit(STEP - 1))
-    return coarse * STEP + F.size(F.filter(between, lambda x: x < F.col(value)))
+def _range_of(value: str, cuts: str, coarse: str) -> Column:
+    """How many of the sorted ``cuts`` are below the value: first it is compared with every ``STEP``-th one, ``coarse``, then with
+    those between two of them."""
+    below = F.size(F.filter(coarse, lambda x: x < F.col(value)))
+    between = F.slice(cuts, below * STEP + 1, F.lit(STEP - 1))
+    return below * STEP + F.size(F.filter(between, lambda x: x < F.col(value)))
 
 
 def value_at_rank(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> DataFrame:
@@ -29,8 +32,10 @@ def value_at_rank(values: DataFrame, keys: Sequence[str], ranks: DataFrame) -> D
     values of that range are put in order."""
     keys = list(keys)
     probabilities = [i / STEP ** 2 for i in range(1, STEP ** 2)]
-    cuts = values.groupBy(*keys).agg(F.percentile_approx("value", probabilities, 10_000).alias("_cuts"))
-    ranged = values.join(cuts, keys).withColumn("_range", _range_of("value", "_cuts")).drop("_cuts")
+    # stored, as Spark can then split a large group in the join with it
+    cuts = materialize(values.groupBy(*keys).agg(F.percentile_approx("value", probabilities, 4 * STEP ** 2).alias("_cuts"))
+                       .withColumn("_coarse", F.filter("_cuts", lambda x, i: i % STEP == STEP - 1)))
+    ranged = values.join(cuts, keys).withColumn("_range", _range_of("value", "_cuts", "_coarse")).drop("_cuts", "_coarse")
     totals = ranged.groupBy(*keys, "_range").agg(F.sum("weight").alias("_weight"))
     upto = lambda order: Window.partitionBy(*keys, "rank").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     chosen = (totals.join(ranks, keys).withColumn("_upto", F.sum("_weight").over(upto("_range")))
