@@ -72,20 +72,20 @@ def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_language_filter(labelled: DataFrame, docs_per_language: int = 4000, slots: int = 1 << 20,
-                          least_count: int = 3, least_share: float = 0.2) -> LanguageFilter:
-    """Fit the filters to ``labelled`` (text, lang); rows without either are ignored.
+                          least_count: int = 3, least_share: float = 0.2, key: str = "doc_id") -> LanguageFilter:
+    """Fit the filters to ``labelled`` (key, text, lang); rows without text or language are ignored.
 
-    At most about ``docs_per_language`` texts of each language are read, chosen by a hash of the
-    text. A language contains an n-gram that it shows ``least_count`` times and at no less than
+    At most about ``docs_per_language`` texts of each language are read, chosen by a hash of key and
+    text, so a language is learned even if all its texts are equal. A language contains an n-gram that it shows ``least_count`` times and at no less than
     ``least_share`` of the rate of the language that uses it most."""
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    labelled = labelled.where("text is not null and lang is not null").select(key, "text", "lang")
     sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     names = [r["lang"] for r in sizes]
     if not names:
         return LanguageFilter(np.zeros((1, slots), np.uint8), [], np.zeros(0))
     place = F.create_map(*[F.lit(x) for k, name in enumerate(names) for x in (name, k)])
     every = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], -(-r["count"] // docs_per_language))])
-    chosen = (labelled.where(F.pmod(F.xxhash64("text"), every[F.col("lang")]) == 0)
+    chosen = (labelled.where(F.pmod(F.xxhash64(key, "text"), every[F.col("lang")]) == 0)
               .select("text", place[F.col("lang")].cast("int").alias("lang")))
     counts = (map_batches(chosen, _count_grams, "lang int, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm import text as T
-from feedlens.llm.storage import map_batches
+from feedlens.llm.storage import map_batches, stored
 
 ORDER, SPAN = 8, 6
 DISCOUNT = 0.75
@@ -193,18 +193,27 @@ def _feature_rows(batches: Iterable[pa.RecordBatch], model: ToxicityModel, keep:
         yield pa.RecordBatch.from_arrays([batch.column(keep), *[pa.array(x) for x in found.T]], [keep, "one", "two", "whole"])
 
 
-def train_toxicity(labelled: DataFrame, docs_per_class: int = 20_000) -> ToxicityModel:
-    """Fit both models and the score to ``labelled`` (text, toxic).
+def labelled_sample(docs: DataFrame, labels: DataFrame, docs_per_class: int = 20_000, key: str = "doc_id") -> DataFrame:
+    """Texts to learn from: (key, text, toxic) for about ``docs_per_class`` of the ``labels`` (key, toxic) of each class, or all if there are fewer.
 
-    At most about ``docs_per_class`` texts of each class are read, chosen by a hash. Two thirds of them give the
-    counts and the others the weights of the score. Rows without text or label are ignored."""
-    spark = labelled.sparkSession
-    labelled = labelled.where("text is not null and toxic is not null").select("text", F.col("toxic").cast("long").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    The sample is chosen among the labels, by a hash of the key, before any text is read, and only its texts are fetched from
+    ``docs`` (key, text). Of texts that share a key, one is taken."""
+    labels = labels.where(F.col(key).isNotNull() & F.col("toxic").isNotNull()).select(key, F.col("toxic").cast("long").alias("toxic")).distinct()
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     every = F.when(F.col("toxic") == 1, -(-sizes.get(1, 0) // docs_per_class) or 1).otherwise(-(-sizes.get(0, 0) // docs_per_class) or 1)
-    place = F.xxhash64("text")
-    chosen = labelled.where(F.pmod(place, every) == 0)
-    aside = F.pmod(F.shiftrightunsigned(place, 32), F.lit(3)) == 0
+    chosen = labels.where(F.pmod(F.xxhash64(key), every) == 0)
+    return stored(docs.select(key, "text").join(F.broadcast(chosen), key).groupBy(key, "toxic").agg(F.max("text").alias("text")), "labelled_texts")
+
+
+def train_toxicity(labelled: DataFrame, key: str = "doc_id") -> ToxicityModel:
+    """Fit both models and the score to ``labelled`` (key, text, toxic), a sample such as ``labelled_sample`` takes.
+
+    Two thirds of the rows, chosen by key and text, give the counts and the others the weights of the score. Rows without text or
+    label are ignored."""
+    spark = labelled.sparkSession
+    chosen = labelled.where("text is not null and toxic is not null").select(key, "text", F.col("toxic").cast("long").alias("toxic"))
+    sizes = {r["toxic"] for r in chosen.select("toxic").distinct().collect()}
+    aside = F.pmod(F.shiftrightunsigned(F.xxhash64(key, "text"), 32), F.lit(3)) == 0
     table = (map_batches(chosen.where(~aside), _count, "whole boolean, toxic long, gram long, n long")
              .groupBy("whole", "gram").agg(F.sum(F.col("n") * (1 - F.col("toxic"))).alias("ordinary"), F.sum(F.col("n") * F.col("toxic")).alias("toxic"))
              .toArrow())
