@@ -94,7 +94,7 @@ def _leaks(text: str, automaton: ahocorasick.Automaton, items: list[tuple[object
 
 def _search(batches: Iterable[pa.RecordBatch], items: list[tuple[object, str]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     automaton, kept = _index(items)
-    for batch, data, offsets in T.chunks(batches):
+    for batch, data, offsets in T.chunks(batches) if kept else ():
         folded = _PLAIN[data].tobytes()
         rows = [(row, *leak) for row in range(batch.num_rows)
                 for leak in _leaks(folded[offsets[row]:offsets[row + 1]].decode(), automaton, kept)]

@@ -28,7 +28,6 @@ SHINGLE = 5
 PERCENT = 75
 BINS, BANDS = 32, 8
 ORDER_SLOTS, ORDER_PARTS = 1 << 24, 1 << 12
-BROADCAST_ROWS = 1_000_000
 FLUSH = 1 << 22
 BLOCK_SHINGLES = 2_000_000
 TOKEN_GROUP = 16
@@ -71,8 +70,8 @@ def _document_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         hashes, starts = _sets(data, offsets)
         ends = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(T.signed(_nodes(hashes, starts))), pa.array(np.diff(starts)),
-             pa.ListArray.from_arrays(ends, pa.array(T.signed(_bands(hashes, starts)).ravel()))], ["id", "node", "n_shingles", "bands"])
+            [batch.column("id"), batch.column("digest"), pa.array(T.signed(_nodes(hashes, starts))), pa.array(np.diff(starts)),
+             pa.ListArray.from_arrays(ends, pa.array(T.signed(_bands(hashes, starts)).ravel()))], ["id", "digest", "node", "n_shingles", "bands"])
 
 
 def _count_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,10 +258,9 @@ def _link_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_few(texts: DataFrame, few: DataFrame, how: str) -> DataFrame:
-    """Join ``texts`` with ``few`` rows (id, ...): sent to all tasks up to ``BROADCAST_ROWS`` of them, beyond that with a
-    shuffle of both sides."""
-    few = stored(few, "few")
-    return texts.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, "id", how)
+    """Join ``texts`` with ``few`` rows (id, digest, ...), stored first so that Spark knows their size. An id can repeat with other
+    texts, so a text is known by its id and digest."""
+    return texts.join(stored(few, "few"), ["id", "digest"], how)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -272,11 +270,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     fewer words is one shingle. ``component_id`` is the smallest key that can be reached over links. A text without
     words, or null, links with nothing, nor does a row whose key is null; its component is its own key.
     Rows that repeat a key are each returned, with the component of their own text."""
-    texts = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
     kind = docs.schema[key].dataType.simpleString()
-    rows = stored(map_batches(texts, _document_nodes, f"id {kind}, node long, n_shingles long, bands array<long>"), "document_nodes")
+    rows = stored(map_batches(texts, _document_nodes, f"id {kind}, digest long, node long, n_shingles long, bands array<long>"), "document_nodes")
     full = rows.where("n_shingles > 0 and id is not null")
-    nodes = stored(full.groupBy("node").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n_shingles")), "nodes")
+    nodes = stored(full.groupBy("node").agg(F.min(F.struct("id", "digest")).alias("first"), F.max("n_shingles").alias("n_shingles"))
+                   .select("node", "first.id", "first.digest", "n_shingles"), "nodes")
 
     # groups of similar documents
     bands = full.select(F.explode("bands").alias("token"), "node").where("token != 0")
@@ -284,7 +283,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     # the matrix of tokens by groups, and the groups that can have links between them
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts))
-    tokens = map_batches(_with_few(texts.where("id is not null"), full.join(near, "node").select("id", "group").distinct(), "left").select("text", "group"),
+    tokens = map_batches(_with_few(texts.where("id is not null"), full.join(near, "node").select("id", "digest", "group").distinct(), "left").select("text", "group"),
                          lambda b: _first_shingles(b, common.value), "token long, node long")
     grouped = stored(nodes.join(near, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped_nodes")
     least = stored(grouped.groupBy("group").agg(F.min("n_shingles").alias("least")), "group_sizes")
@@ -295,13 +294,13 @@ def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 
     # a group of more shingles than a task should hold is cut into blocks, and each pair of blocks is compared
     members = (grouped.join(joined.select(F.col("node").alias("group"), "component"), "group", "left")
-               .select("id", "n_shingles", F.coalesce("component", "group").alias("group")))
+               .select("id", "digest", "n_shingles", F.coalesce("component", "group").alias("group")))
     blocks = (members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("n"))
               .where("n > 1"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     part = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.xxhash64(
         "group", F.least(own, other), F.greatest(own, other))))
-    compared = (_with_few(texts, members.join(blocks, "group").select("id", part.alias("part")), "inner")
+    compared = (_with_few(texts, members.join(blocks, "group").select("id", "digest", part.alias("part")), "inner")
                 .select("part", "text").repartition("part").sortWithinPartitions("part"))
     links = map_batches(compared, _link_groups, "a long, b long")
 

@@ -63,9 +63,9 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels outside the held-out third."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    labels = _table(spark, folder, "labels").where(_fold(3) != 1).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs.join(labels, "doc_id")))
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(_fold(3) != 1)
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(toxicity.labelled_sample(docs, labels)))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
@@ -100,15 +100,14 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back: size and digest of its payload, and which page it revisits."""
     path = job_dir(spark, "corpus/archives", fresh_run_id())
     web_archive.write_archives(_table(spark, folder, "pages"), path)
-    number = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     records = stored(web_archive.read_archives(spark, path).select(
-        number("id").alias("page_id"), F.col("type").alias("record_type"), F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"),
-        F.length("payload").cast("long").alias("payload_bytes"), "payload_digest"), "archive_records")
-    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    responses = records.where("record_type = 'response'")
-    revisited = responses.select(F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest")
-    revisits = records.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest").join(revisited, "refers_to", "left")
-    return responses.select(columns).union(revisits.select(columns))
+        "id", "type", "refers_to", F.length("payload").cast("long").alias("payload_bytes"), "payload_digest"), "archive_records")
+    responses = records.where("type = 'response'")
+    revisited = responses.select(F.col("id").alias("refers_to"), "payload_bytes", "payload_digest").distinct()
+    revisits = records.where("type = 'revisit'").drop("payload_bytes", "payload_digest").join(revisited, "refers_to", "left")
+    page = lambda c: web_archive.page_of(F.col(c)).cast("long")
+    return responses.unionByName(revisits).select(
+        page("id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
 
 
 def text_runs(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ the longer or shorter lengths, and no text is read again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +21,9 @@ from feedlens.llm.storage import map_batches
 # how the vocabularies of ranks cut a text before they merge bytes
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK = 1024
+# The pattern can't cut a run of very many blanks: its look-ahead runs out of stack. It would take all of the run but
+# the last blank, which belongs to the next word, as one piece.
+_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -28,11 +32,23 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
+def _pieces(text: str) -> Iterator[tuple[str, bool]]:
+    """The text, with every long run of blanks apart; the flag tells that a part is one piece."""
+    start = 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        yield text[start:run.start()], False
+        yield text[run.start():end], True
+        start = end
+    yield text[start:], False
+
+
 def _lengths(batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     import tiktoken
-    encoding = tiktoken.Encoding("corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    words, whole = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}) for pattern in (WORDS, r"(?s).+"))
+    size = lambda text: sum(len((whole if one else words).encode_ordinary(part)) for part, one in _pieces(text))
     for batch, _, _ in T.chunks(batches):
-        sizes = np.array([len(encoding.encode_ordinary(text)) for text in batch.column("text").to_pylist()], np.int64)
+        sizes = np.array([size(text) for text in batch.column("text").to_pylist()], np.int64)
         length, docs = np.unique(sizes, return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(length), pa.array(docs)], ["length", "docs"])
 

@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm import text as T
@@ -79,6 +79,16 @@ def unchunked(body: bytes) -> bytes | None:
         at = end + 4 + size
 
 
+def record_id(page: object, digest: str) -> str:
+    """Name of the record of a page; pages that share an id but not the payload have different ones."""
+    return f"<urn:page:{'' if page is None else page}:{digest}>"
+
+
+def page_of(name: Column) -> Column:
+    """The page id in the name of a record; null if it has none."""
+    return F.nullif(F.regexp_extract(name, r"^<urn:page:(.*):[A-Z2-7]*>$", 1), F.lit(""))
+
+
 def _record(headers: dict[str, object], block: bytes) -> str:
     lines = [f"{k}: {v}" for k, v in headers.items() if v is not None]
     return VERSION.decode() + "\r\n".join([*lines, f"Content-Length: {len(block)}"]) + "\r\n\r\n" + block.decode() + "\r\n"
@@ -88,12 +98,14 @@ def _write(batches: Iterable[pa.RecordBatch], date: str, segment: int) -> Iterat
     for batch, _, _ in T.chunks(batches, "payload"):
         records = []
         for row in batch.to_pylist():
-            payload, name = row["payload"].encode(), f"<urn:page:{row['key']}>"
+            payload = row["payload"].encode()
+            digest = payload_digest(payload)
+            name = record_id(row["key"], digest)
             url = None if row["url"] is None else re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), row["url"])
             headers = {"WARC-Type": "response", "WARC-Record-ID": name, "WARC-Date": date, "WARC-Target-URI": url,
-                       "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
+                       "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
             if row["refers_to"] is not None:
-                headers |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:page:{row['refers_to']}>",
+                headers |= {"WARC-Type": "revisit", "WARC-Refers-To": record_id(row["refers_to"], digest),
                             "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 records.append(_record(headers, _HTTP))
                 continue
@@ -101,7 +113,7 @@ def _write(batches: Iterable[pa.RecordBatch], date: str, segment: int) -> Iterat
             ends = _cuts(block, segment, False)
             for number, (start, end) in enumerate(zip([0, *ends], ends), 1):
                 if number > 1:
-                    headers = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:page:{row['key']}:{number}>",
+                    headers = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name[:-1]}:{number}>",
                                "WARC-Date": date, "WARC-Target-URI": url, "WARC-Segment-Origin-ID": name}
                 if len(ends) > 1:
                     headers["WARC-Segment-Number"] = number
@@ -114,17 +126,17 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", payload: s
                    segment: int = SEGMENT, compression: str = "gzip") -> None:
     """Write a record for each row of ``pages`` (key, url, payload) to a new folder ``path``.
 
-    Of the pages with equal payloads the one with the largest key is a response and the others revisit it. A null
-    payload is empty. A row whose key is null is left out, as nothing could refer to it; of rows that repeat a
-    key each has a record. Files are compressed as a whole."""
-    rows = pages.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("key"), F.col("url").cast("string").alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
-    digests = stored(rows.select("key", F.unhex(F.sha2("payload", 256)).alias("digest")), "page_digests")
-    newest = stored(digests.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"), "newest_pages")
-    revisits = digests.join(newest, "digest").where("key != refers_to").select("key", "refers_to").distinct()
+    Of the pages with equal payloads the one with the largest key is a response and the others revisit it; rows that
+    repeat its key and payload are responses too. A null payload is empty. A page without a key revisits one that has a key, and is a
+    response if there is none. Files are compressed as a whole."""
+    rows = pages.select(F.col(key).alias("key"), F.col("url").cast("string").alias("url"), F.coalesce(payload, F.lit("")).alias("payload"))
+    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    digests = stored(rows.select("key", "digest"), "page_digests")
+    newest = stored(digests.groupBy("digest").agg(F.max("key").alias("refers_to"), F.count("*").alias("n")).where("n > 1 and refers_to is not null").drop("n"), "newest_pages")
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     now = pages.sparkSession.range(1).select(date).first()[0]
-    (map_batches(rows.join(revisits, "key", "left"), lambda batches: _write(batches, now, segment), "value string")
+    revisits = F.when(~F.col("key").eqNullSafe(F.col("refers_to")), F.col("refers_to")).alias("refers_to")
+    (map_batches(rows.join(newest, "digest", "left").select("key", "url", "payload", revisits), lambda batches: _write(batches, now, segment), "value string")
      .write.option("lineSep", "\r\n").option("compression", compression).text(path))
 
 
@@ -176,10 +188,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     single = map_batches(records.where(~segmented), _parse, _PARSED).select(
         "id", "type", "refers_to", "url", "stated_digest", "total", F.array("block").alias("blocks"))
     first = lambda c: F.max(F.when(F.col("number") == 1, F.col(c))).alias(c)
-    parts = F.array_sort(F.collect_list(F.struct("number", "block")))
+    # rows that repeat a page have equal segments: one of each is put together, and the record returned for every first one
+    parts = F.array_sort(F.collect_set(F.struct("number", "block")))
     joined = (map_batches(records.where(segmented), _parse, _PARSED).groupBy("id")
               .agg(*[first(c) for c in ("type", "refers_to", "url", "stated_digest")], F.coalesce(F.max("total"), F.lit(-1)).alias("total"),
-                   parts.alias("parts")))
-    whole = single.unionByName(joined.select(*[c for c in joined.columns if c != "parts"], F.col("parts.block").alias("blocks")))
+                   parts.alias("parts"), F.greatest(F.lit(1), F.count_if(F.col("number") == 1)).cast("int").alias("copies")))
+    joined = joined.select("*", F.col("parts.block").alias("blocks"), F.explode(F.sequence(F.lit(1), "copies"))).select(single.columns)
+    whole = single.unionByName(joined)
     return map_batches(whole, _payloads, "id string, type string, refers_to string, url string, stated_digest string, "
                                          "payload binary, payload_digest string")
