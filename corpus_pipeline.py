@@ -29,26 +29,30 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, and one of equal rows.
+    """Keep the document with the smallest id of each group of near duplicates, and one of equal rows. A document without an id
+    stays only if its group has none with one.
 
     An id can repeat with other texts, so a row is known by its id and a digest of its text."""
-    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("digest")))
-    rows = docs.withColumn("row", row)
-    copies = jaccard_join.similar_documents(rows, "row").where("row != component_id").select("row")
-    return rows.join(copies, "row", "left_anti").select(docs.columns).distinct()
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("row")
+    copies = jaccard_join.similar_documents(docs.select(row, "text"), "row").where("row != component_id").select("row")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row)
+    return rows.join(copies, "row", "left_anti").select("doc.*").distinct()
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop every document that holds an item of the benchmark."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Drop every document whose text holds an item of the benchmark."""
+    digest = F.xxhash64("text").alias("digest")
+    leaks = decontamination.find_leaks(docs.select(digest, "text"), spark.read.parquet(f"{folder}/benchmark.parquet"), "digest")
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), digest)
+    return rows.join(leaks.select("digest").distinct(), "digest", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret by ``[secret]``; the documents stay."""
     ledger = job_dir(spark, "corpus/secret_ledger", fresh_run_id())
-    found = secret_ledger.scan_versions(docs, ledger, docs.columns)
-    return (found.withColumn("text", F.when(F.size("findings") > 0, secret_ledger.redact(F.col("text"), F.col("findings"))).otherwise(F.col("text")))
+    found = secret_ledger.scan_versions(docs.select(F.struct(*docs.columns).alias("doc"), "text"), ledger, ["doc"])
+    text = F.when(F.size("findings") > 0, secret_ledger.redact(F.col("doc.text"), F.col("findings"))).otherwise(F.col("doc.text"))
+    return (found.select("doc.*", text.alias("_redacted")).withColumn("text", F.col("_redacted")).drop("_redacted")
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
