@@ -52,8 +52,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     ledger = job_dir(spark, "corpus/secret_ledger", fresh_run_id())
     found = secret_ledger.scan_versions(docs.select(F.struct(*docs.columns).alias("doc"), "text"), ledger, ["doc"])
     text = F.when(F.size("findings") > 0, secret_ledger.redact(F.col("doc.text"), F.col("findings"))).otherwise(F.col("doc.text"))
-    return (found.select("doc.*", text.alias("_redacted")).withColumn("text", F.col("_redacted")).drop("_redacted")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return found.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
