@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.jobs.calendar import LAST_DAY, MONITOR_AS_OF
+from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, MONITOR_AS_OF
 from feedlens.jobs.common import feed_log, logs
 from feedlens.plans import audience as A
 from feedlens.plans import product as P
+from feedlens.sources.tables import read_table
 
 
 def active_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +102,46 @@ FROM j GROUP BY 1, 2
 """
 
 
+def service_overlap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of both feed and messenger against users of only one over all time, in total and by OS and source."""
+    return A.service_overlap_profile(*logs(spark, data_dir))
+
+
+SERVICE_OVERLAP_PROFILE_SQL = """
+WITH r AS (SELECT user_id, os, source, 1 AS f, 0 AS m FROM feed_actions UNION ALL SELECT user_id, os, source, 0, 1 FROM message_actions),
+u AS (SELECT user_id, CASE WHEN max(f) = 1 AND max(m) = 1 THEN 'both' WHEN max(f) = 1 THEN 'feed_only' ELSE 'messenger_only' END AS segment
+      FROM r GROUP BY 1),
+s AS (SELECT 'all' AS dimension, 'all' AS dimension_value, user_id, f, m FROM r
+      UNION ALL SELECT 'os', os, user_id, f, m FROM r UNION ALL SELECT 'source', source, user_id, f, m FROM r)
+SELECT dimension, dimension_value, segment, CAST(count(DISTINCT s.user_id) AS BIGINT) AS users,
+       CAST(sum(f) AS BIGINT) AS feed_rows, CAST(sum(m) AS BIGINT) AS messages_sent
+FROM s JOIN u ON s.user_id IS NOT DISTINCT FROM u.user_id GROUP BY 1, 2, 3
+"""
+
+
+def activation_report(spark: SparkSession, data_dir: str, start=FIRST_DAY) -> DataFrame:
+    """How many registered users start to view, like and message in their first week, and stay for a month, by registration week
+    and acquisition source."""
+    return A.activation_report(read_table(spark, data_dir, "registrations"), *logs(spark, data_dir), start)
+
+
+ACTIVATION_REPORT_SQL = """
+WITH r AS (SELECT * FROM registrations WHERE registered_on >= DATE '2026-03-02'),
+a AS (SELECT user_id, action, CAST(time AS DATE) AS d FROM feed_actions
+      UNION ALL SELECT user_id, 'message sent', CAST(time AS DATE) FROM message_actions),
+u AS (SELECT r.user_id, r.registered_on, r.source,
+             coalesce(bool_or(action = 'view' AND d BETWEEN registered_on AND registered_on + 6), false) AS viewed,
+             coalesce(bool_or(action = 'like' AND d BETWEEN registered_on AND registered_on + 6), false) AS liked,
+             coalesce(bool_or(action = 'message sent' AND d BETWEEN registered_on AND registered_on + 6), false) AS messaged,
+             coalesce(bool_or(d >= registered_on + 30), false) AS stayed
+      FROM r LEFT JOIN a ON a.user_id = r.user_id GROUP BY 1, 2, 3)
+SELECT CAST(date_trunc('week', registered_on) AS DATE) AS week_start, source, CAST(count(*) AS BIGINT) AS registered,
+       CAST(count_if(viewed) AS BIGINT) AS viewed, CAST(count_if(liked) AS BIGINT) AS liked,
+       CAST(count_if(messaged) AS BIGINT) AS messaged, CAST(count_if(stayed) AS BIGINT) AS stayed
+FROM u GROUP BY 1, 2
+"""
+
+
 def top_posts_by_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Most viewed posts per city with their share of the city's views."""
     feed = feed_log(spark, data_dir)

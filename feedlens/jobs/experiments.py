@@ -77,12 +77,16 @@ _SIMPSON = "(SELECT i, CASE WHEN i = 0 OR i = 2000 THEN 1 WHEN i % 2 = 1 THEN 4
 
 def _t_pvalue_sql(t: str, df: str) -> str:
     """Two-sided Student t tail: 1 - 2 * integral over [0, |t|] for |t| < 1, otherwise
-    2 * integral over [|t|, inf) with x = |t| / u."""
+    2 * integral over [|t|, inf) with x = |t| / u. With few degrees of freedom the tail is too long for that, and the integral runs over
+    the angle a = atan(sqrt(df) / x) instead, with steps that shrink towards 0."""
+    angle = f"atan(sqrt({df}) / greatest(abs({t}), 1e-300))"
+    few = (f"2 * exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2)) / sqrt(pi()) * (SELECT sum(CASE WHEN i = 0 THEN 0 ELSE "
+           f"w * sin({angle} * (i / 2000.0) ^ 4) ^ ({df} - 1) * 4 * (i / 2000.0) ^ 3 END) * {angle} / 2000.0 / 3 FROM {_SIMPSON})")
     dens = (f"exp(lgamma(({df} + 1) / 2) - lgamma({df} / 2) - 0.5 * ln({df} * pi()) "
             f"- ({df} + 1) / 2 * ln(1 + {{x}} * {{x}} / {df}))")
     near = dens.format(x=f"(abs({t}) * i / 2000.0)")
     far = dens.format(x=f"(abs({t}) / (i / 2000.0))")
-    return (f"CASE WHEN {t} IS NULL THEN NULL WHEN abs({t}) < 1 THEN "
+    return (f"CASE WHEN {t} IS NULL THEN NULL WHEN {df} < 10 THEN {few} WHEN abs({t}) < 1 THEN "
             f"1 - 2 * (SELECT sum(w * {near}) * abs({t}) / 2000.0 / 3 FROM {_SIMPSON}) "
             f"ELSE 2 * (SELECT sum(CASE WHEN i = 0 THEN 0 ELSE w * {far} * abs({t}) / ((i / 2000.0) * (i / 2000.0)) END) "
             f"/ 2000.0 / 3 FROM {_SIMPSON}) END")
@@ -235,7 +239,7 @@ BUCKET_METRICS_SQL = "WITH " + _BUCKETS + " SELECT * FROM bm"
 
 def bucket_tests(spark: SparkSession, data_dir: str, buckets: int = 50) -> DataFrame:
     """Welch and Mann–Whitney tests of bucket CTR, group 1 against group 2."""
-    bm = X.bucket_metrics(_units(spark, data_dir, groups=[CONTROL, TREATMENT]), buckets)
+    bm = X.bucket_ctr(_units(spark, data_dir, groups=[CONTROL, TREATMENT]), buckets)
     return X.test_rows(bm, "bucket_ctr", "exp_group", CONTROL, TREATMENT).select(
         "method", "n_a", "n_b", "statistic", "p_value")
 
@@ -310,6 +314,34 @@ FROM ({mann_whitney_sql('long', 'value', 'role', 'a', 'b', 'group_a, group_b, me
 """
 
 
+def experiment_segment_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which users gain or lose from the new recommendation algorithm: the effect on likes within each gender, age band, OS, source and
+    country, group 1 (control) against group 2 in the test week."""
+    return X.segment_effects(feed_log(spark, data_dir), *TEST_WEEK, CONTROL, TREATMENT)
+
+
+EXPERIMENT_SEGMENT_EFFECTS_SQL = """WITH r AS (
+  SELECT *, CAST(CAST(floor(age / 10) * 10 AS BIGINT) AS VARCHAR) AS age_band FROM feed_actions
+  WHERE CAST(time AS DATE) BETWEEN DATE '2026-03-09' AND DATE '2026-03-15' AND exp_group IN (1, 2)),
+l AS (SELECT 'gender' AS dimension, CAST(gender AS VARCHAR) AS level, exp_group, user_id, action FROM r
+      UNION ALL SELECT 'age_band', age_band, exp_group, user_id, action FROM r
+      UNION ALL SELECT 'os', os, exp_group, user_id, action FROM r
+      UNION ALL SELECT 'source', source, exp_group, user_id, action FROM r
+      UNION ALL SELECT 'country', country, exp_group, user_id, action FROM r),
+u AS (SELECT dimension, coalesce('=' || level, '') AS name, any_value(level) AS level, exp_group, user_id, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+      FROM l GROUP BY dimension, name, exp_group, user_id),
+c AS (SELECT dimension, name, any_value(level) AS level, CAST(count_if(exp_group = 1) AS BIGINT) AS users_control, CAST(count_if(exp_group = 2) AS BIGINT) AS users_treatment,
+             sum(likes) FILTER (WHERE exp_group = 1) / NULLIF(sum(views) FILTER (WHERE exp_group = 1), 0) AS ctr_control,
+             sum(likes) FILTER (WHERE exp_group = 2) / NULLIF(sum(views) FILTER (WHERE exp_group = 2), 0) AS ctr_treatment
+      FROM u GROUP BY 1, 2),
+lin AS (SELECT u.dimension || ':' || u.name AS segment, exp_group, likes - ctr_control * views AS value FROM u JOIN c ON c.dimension = u.dimension AND c.name = u.name),
+t AS (""" + welch_sql("lin", "value", "exp_group", 1, 2, "segment") + """)
+SELECT c.dimension, c.level, users_control, users_treatment, ctr_control, ctr_treatment, t_stat, p_value,
+       CASE WHEN p_value IS NOT NULL THEN least(1, p_value * (SELECT count(p_value) FROM t)) END AS p_adjusted
+FROM c LEFT JOIN t ON t.segment = c.dimension || ':' || c.name
+"""
+
+
 def metric_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """User CTR per group (1 and 2) as counts on 50 shared equal-width bins."""
     units = _units(spark, data_dir, groups=[CONTROL, TREATMENT])

@@ -88,6 +88,22 @@ def metric_alert_job(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF,
     return result
 
 
+def outage_alert_job(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF,
+                     minutes: int = BUCKET_MINUTES, outbox_location: str | None = None) -> DataFrame:
+    """Quarter-hour alert job that also judges buckets in which a log has no rows, so a log that stops delivering raises an
+    alert instead of having an old bucket judged again. Returns every closed bucket since yesterday's midnight; alerts of the newest
+    one are delivered (kind 'alert', ts, metric), and a rerun replaces them."""
+    start, end = M.monitoring_window(as_of, minutes)
+    result = materialize(M.silent_backtest(M.with_silent_buckets(_window_series(spark, data_dir, as_of, minutes), start, end, minutes)))
+    newest = result.where(F.col("is_alert") & (F.col("ts") == F.lit(str(end - dt.timedelta(minutes=minutes))).cast("timestamp_ntz")))
+    text = F.format_string("Metric %s at %s is %s%s, outside its band [%s, %s]", F.col("metric"), F.date_format("ts", "yyyy-MM-dd HH:mm"),
+                           F.format_number("value", 2), F.when(F.col("silent"), " (no rows at all)").otherwise(""),
+                           F.format_number("low", 2), F.format_number("up", 2))
+    alerts = newest.select(F.lit("alert").alias("kind"), "ts", "metric", "value", text.alias("text"))
+    outbox_sink.merge_outbox(spark, output_location(spark, data_dir, "outbox", outbox_location), alerts)
+    return result
+
+
 def _full_series(spark, data_dir, minutes, end=None):
     feed, messages = logs(spark, data_dir)
     return M.series_between(feed, messages, None, end, minutes)
@@ -139,26 +155,42 @@ WHERE ts NOT IN (SELECT DISTINCT time_bucket(INTERVAL 15 MINUTE, time) FROM mess
 """
 
 
-def _series_sql(where: str) -> str:
+def _bucket_sql(where: str) -> str:
     return f"""fb AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS users_feed,
               count_if(action = 'view') AS views, count_if(action = 'like') AS likes,
               round_even(count_if(action = 'like') / NULLIF(count_if(action = 'view'), 0) * 10000, 0) / 10000 AS ctr
        FROM feed_actions {where} GROUP BY 1),
 mb AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, count(DISTINCT user_id) AS num_users,
-              count(receiver_id) AS num_messages FROM message_actions {where} GROUP BY 1),
-s AS (SELECT 'users_feed' AS metric, ts, CAST(users_feed AS DOUBLE) AS value FROM fb
+              count(receiver_id) AS num_messages FROM message_actions {where} GROUP BY 1)"""
+
+
+_SERIES_SQL = """s AS (SELECT 'users_feed' AS metric, ts, CAST(users_feed AS DOUBLE) AS value FROM fb
       UNION ALL SELECT 'views', ts, CAST(views AS DOUBLE) FROM fb
       UNION ALL SELECT 'likes', ts, CAST(likes AS DOUBLE) FROM fb
       UNION ALL SELECT 'ctr', ts, ctr FROM fb
       UNION ALL SELECT 'num_users', ts, CAST(num_users AS DOUBLE) FROM mb
-      UNION ALL SELECT 'num_messages', ts, CAST(num_messages AS DOUBLE) FROM mb),
-q AS (SELECT metric, ts, value,
+      UNION ALL SELECT 'num_messages', ts, CAST(num_messages AS DOUBLE) FROM mb)"""
+
+# Every bucket of the grid ``g``, with 0 where the log is silent.
+_FILLED_SQL = """s AS (SELECT 'users_feed' AS metric, g.ts, fb.ts IS NULL AS silent, CAST(coalesce(users_feed, 0) AS DOUBLE) AS value FROM g LEFT JOIN fb ON fb.ts = g.ts
+      UNION ALL SELECT 'views', g.ts, fb.ts IS NULL, CAST(coalesce(views, 0) AS DOUBLE) FROM g LEFT JOIN fb ON fb.ts = g.ts
+      UNION ALL SELECT 'likes', g.ts, fb.ts IS NULL, CAST(coalesce(likes, 0) AS DOUBLE) FROM g LEFT JOIN fb ON fb.ts = g.ts
+      UNION ALL SELECT 'ctr', g.ts, fb.ts IS NULL, ctr FROM g LEFT JOIN fb ON fb.ts = g.ts
+      UNION ALL SELECT 'num_users', g.ts, mb.ts IS NULL, CAST(coalesce(num_users, 0) AS DOUBLE) FROM g LEFT JOIN mb ON mb.ts = g.ts
+      UNION ALL SELECT 'num_messages', g.ts, mb.ts IS NULL, CAST(coalesce(num_messages, 0) AS DOUBLE) FROM g LEFT JOIN mb ON mb.ts = g.ts)"""
+
+_QUARTILES_SQL = """
+q AS (SELECT *,
              CASE WHEN count(value) OVER w4 = 4 THEN quantile_cont(value, 0.25) OVER w4 END AS q25,
              CASE WHEN count(value) OVER w4 = 4 THEN quantile_cont(value, 0.75) OVER w4 END AS q75
       FROM s WINDOW w4 AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)),
 b AS (SELECT *, q75 - q25 AS iqr, q25 - 5 * (q75 - q25) AS raw_low, q75 + 5 * (q75 - q25) AS raw_up FROM q)"""
 
 
+def _series_sql(where: str) -> str:
+    return f"{_bucket_sql(where)},\n{_SERIES_SQL},{_QUARTILES_SQL}"
+
+
 _WINDOW_WHERE = "WHERE time >= TIMESTAMP '2026-04-25 00:00:00' AND time < TIMESTAMP '2026-04-26 12:00:00'"
 
 IQR_BANDS_SQL = "WITH " + _series_sql(_WINDOW_WHERE) + """
@@ -196,3 +228,22 @@ c AS (SELECT metric, ts, value, avg(raw_low) OVER w AS low, avg(raw_up) OVER w A
       FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
 SELECT metric, ts, value, low, up FROM c WHERE (value < low OR value > up) AND ts < newest
 """
+
+OUTAGE_ALERT_JOB_SQL = "WITH " + _bucket_sql(_WINDOW_WHERE) + """,
+g AS (SELECT TIMESTAMP '2026-04-25 00:00:00' + i * INTERVAL 15 MINUTE AS ts FROM range(144) t(i)),
+""" + _FILLED_SQL + "," + _QUARTILES_SQL + """
+SELECT metric, ts, value, silent, low, up, coalesce(value < low OR value > up, false) AS is_alert
+FROM (SELECT metric, ts, value, silent, avg(raw_low) OVER w AS low, avg(raw_up) OVER w AS up
+      FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+"""
+
+OUTAGE_ALERT_STREAM_SQL = "WITH " + _bucket_sql("") + """,
+newest AS (SELECT max(ts) AS ts FROM (SELECT ts FROM fb UNION ALL SELECT ts FROM mb)),
+g AS (SELECT TIMESTAMP '2026-03-02 00:00:00' + i * INTERVAL 15 MINUTE AS ts FROM range(6000) t(i)
+      WHERE TIMESTAMP '2026-03-02 00:00:00' + i * INTERVAL 15 MINUTE < (SELECT ts FROM newest)),
+""" + _FILLED_SQL + "," + _QUARTILES_SQL + """
+SELECT metric, ts, low, up
+FROM (SELECT metric, ts, value, silent, avg(raw_low) OVER w AS low, avg(raw_up) OVER w AS up
+      FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+WHERE silent AND metric <> 'ctr' AND (value < low OR value > up)
+"""

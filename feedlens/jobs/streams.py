@@ -20,6 +20,7 @@ from feedlens.sinks.outbox import read_outbox
 from feedlens.sources.tables import read_stream
 from feedlens.streaming import buckets as B
 from feedlens.streaming import daily_report as D
+from feedlens.streaming import outages as O
 
 LATENESS = "2 days"
 
@@ -34,8 +35,7 @@ def _run(query_builder, checkpoint: str) -> None:
 def _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files, exact_users=True):
     feed_s = read_stream(spark, data_dir, "feed_actions", max_files)
     msg_s = read_stream(spark, data_dir, "message_actions", max_files)
-    feed_long, msg_long = B.bucket_stream(feed_s, msg_s, minutes, lateness, exact_users)
-    for name, stream in [("feed", feed_long), ("message", msg_long)]:
+    for name, stream in B.bucket_streams(feed_s, msg_s, minutes, lateness, exact_users).items():
         _run(stream.writeStream.outputMode("update").foreachBatch(on_batch), f"{base}/checkpoints/{name}")
 
 
@@ -43,8 +43,8 @@ def stream_bucket_metrics(spark: SparkSession, data_dir: str, minutes: int = 15,
                           location: str | None = None, max_files_per_trigger: int | None = None,
                           exact_users: bool = True) -> DataFrame:
     """The six quarter-hour metrics computed incrementally from both logs read as streams;
-    returns the stored ``(metric, ts, value)`` series. ``exact_users=False`` keeps sketches
-    instead of user sets in the streaming state."""
+    returns the stored ``(metric, ts, value)`` series. ``exact_users=False`` keeps a sketch
+    of each bucket's users in the streaming state instead of the users."""
     base = output_location(spark, data_dir, "stream_buckets", location)
     series = f"{base}/series"
 
@@ -77,6 +77,30 @@ def metric_alert_stream(spark: SparkSession, data_dir: str, minutes: int = 15, l
     return alerts.join(bands, ["metric", "ts"], "left").select("metric", "ts", "value", "low", "up")
 
 
+def outage_alert_stream(spark: SparkSession, data_dir: str, start=FIRST_DAY, minutes: int = 15, lateness: str = LATENESS,
+                        location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming outage alerts: when one log stops delivering, its silent quarter-hour buckets are judged as soon as the other log
+    moves on. The outbox is keyed by (kind 'outage', ts, metric); late rows add, change or withdraw alerts. Returns the alerts as ``(metric, ts, low, up)``."""
+    base = output_location(spark, data_dir, "stream_outages", location)
+    series, outbox = f"{base}/series", f"{base}/outbox"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        rows = materialize(batch)
+        if rows.isEmpty():
+            return
+        B.upsert_series(s, series, rows)
+        O.deliver_outages(s, series, outbox, rows, start, minutes)
+
+    _series_queries(spark, data_dir, base, on_batch, minutes, lateness, max_files_per_trigger)
+    stored = B.read_series(spark, series)
+    clock = stored.agg(F.max("ts")).first()[0]
+    alerts = read_outbox(spark, outbox).where(F.col("kind") == O.KIND).select("metric", "ts")
+    if clock is None:
+        return alerts.select("metric", "ts", F.lit(None).cast("double").alias("low"), F.lit(None).cast("double").alias("up"))
+    return O.judge_silent(stored, start, clock, minutes=minutes).join(alerts, ["metric", "ts"]).select("metric", "ts", "low", "up")
+
+
 def stream_daily_report(spark: SparkSession, data_dir: str, start=FIRST_DAY, end=LAST_DAY,
                         location: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The daily gender, age and OS report kept current from both logs read as streams; a day is

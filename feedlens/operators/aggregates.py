@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import ColumnLike, as_col
+from feedlens.operators.selection import value_at_rank
+from feedlens.session import materialize
 
 
 def date_window(ts: ColumnLike, start, end) -> Column:
@@ -57,19 +59,15 @@ def dimension_slices(df: DataFrame, dims: list[str], measures: list[str],
 def exact_quantile(df: DataFrame, value: str, q: float, by: list[str],
                    name: str = "quantile") -> DataFrame:
     """The element at 1-based position ``min(floor(q n) + 1, n)`` of each group's ``n`` non-null
-    values sorted ascending, without interpolation. ``floor(q n)`` is taken in integers so that
-    e.g. ``q = 0.9`` gives 10 on the values 1 to 10."""
+    numeric values sorted ascending, without interpolation. ``floor(q n)`` is taken in integers so that
+    e.g. ``q = 0.9`` gives 10 on the values 1 to 10. Equal values are counted once, and no group is sorted in one task."""
     frac = Fraction(q).limit_denominator(1_000_000)
-    w_all = Window.partitionBy(*by)
-    w_ord = Window.partitionBy(*by).orderBy(F.col(value).asc())
-    pos = F.least(F.floor(F.col("_n") * F.lit(frac.numerator) / F.lit(frac.denominator)) + 1,
-                  F.col("_n"))
-    return (df.where(F.col(value).isNotNull())
-            .select(*by, value)
-            .withColumn("_n", F.count(F.lit(1)).over(w_all))
-            .withColumn("_rn", F.row_number().over(w_ord))
-            .where(F.col("_rn") == pos)
-            .select(*by, F.col(value).alias(name)))
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(F.struct(*by).alias("_key"), F.col(value).cast("double").alias("value"))
+                         .agg(F.count(F.lit(1)).alias("weight")))
+    n = F.sum("weight")
+    position = F.least(F.floor(n * F.lit(frac.numerator) / F.lit(frac.denominator)) + 1, n)
+    found = value_at_rank(counts, ["_key"], counts.groupBy("_key").agg(position.alias("rank")))
+    return found.select("_key.*", F.col("value").cast(df.schema[value].dataType).alias(name))
 
 
 def histogram(df: DataFrame, value: str, by: list[str], bins: int) -> DataFrame:
@@ -154,3 +152,32 @@ def correlation_ranking(df: DataFrame, target: str, features: list[str]) -> Data
     # One row per feature: the list of features is short, ranked in a single small window.
     w = Window.orderBy(F.abs("correlation").desc_nulls_last(), F.col("feature"))
     return clean.select("feature", "n", "correlation", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def target_drivers(df: DataFrame, target: str, numbers: dict[str, Column], categories: dict[str, Column]) -> DataFrame:
+    """Rank numbers and categories together by how much they tell about ``target``, a number or 0/1:
+    ``feature, kind, n, strength, driver_rank``.
+
+    ``strength`` (0 to 1) is the absolute correlation of a number, and the correlation ratio of a category: the root of the share
+    of the target's variance that lies between its levels, which for a 0/1 target is Cramér's V. It is null if feature or target is constant. Rows
+    count for the features that they have. All features are counted in one pass, a level being a row of a contingency table."""
+    feature = lambda name, kind, number, level: F.struct(
+        F.lit(name).alias("feature"), F.lit(kind).alias("kind"), number.cast("double").alias("x"), level.cast("string").alias("level"))
+    none = F.lit(None)
+    features = [*[feature(n, "number", c, none) for n, c in numbers.items()], *[feature(n, "category", none, c) for n, c in categories.items()]]
+    # deviations from the overall mean keep the sums of squares small
+    y = F.col(target).cast("double") - df.agg(F.avg(target)).scalar()
+    rows = (df.where(F.col(target).isNotNull()).select(y.alias("y"), F.explode(F.array(*features)).alias("of")).select("y", "of.*")
+            .where(F.col("x").isNotNull() | F.col("level").isNotNull()))
+    levels = rows.groupBy("feature", "kind", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("sum"), F.sum(F.col("y") ** 2).alias("squares"), F.corr("x", "y").alias("correlation"),
+        F.min("y").alias("least"), F.max("y").alias("most"))
+    mean = F.sum("sum") / F.sum("n")
+    between = F.sum(F.col("sum") ** 2 / F.col("n")) - F.sum("sum") * mean
+    ratio = F.when((F.min("least") < F.max("most")) & (F.count(F.lit(1)) > 1), F.sqrt(F.greatest(F.lit(0.0), between) / (F.sum("squares") - F.sum("sum") * mean)))
+    known = F.when(~F.isnan(F.max("correlation")), F.abs(F.max("correlation")))
+    stats = levels.groupBy("feature", "kind").agg(
+        F.sum("n").alias("n"), F.least(F.lit(1.0), F.when(F.col("kind") == "number", known).otherwise(ratio)).alias("strength"))
+    # One row per feature: the list of features is short, ranked in a single small window.
+    order = Window.orderBy(F.col("strength").desc_nulls_last(), "feature")
+    return stats.select("feature", "kind", "n", "strength", F.row_number().over(order).cast("int").alias("driver_rank"))

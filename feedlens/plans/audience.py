@@ -106,6 +106,50 @@ def service_overlap(feed: DataFrame, messages: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("messages_sent"), F.lit(0)).alias("messages_sent")))
 
 
+FEED, MESSENGER = 1, 2
+
+
+def service_overlap_profile(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Users of both feed and messenger (as senders) against users of only one, over both whole logs, in total and by OS and source:
+    ``dimension, dimension_value, segment, users, feed_rows, messages_sent``.
+
+    Each log is read once and summed per user and attributes. The services of a user are a bit mask, merged over all their rows, so
+    the segment belongs to the user whatever the slice; a user seen with two values counts under both."""
+    keys = ["user_id", "os", "source"]
+    count = lambda log, name, other, bit: log.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).withColumns({other: F.lit(0), "service": F.lit(bit)})
+    rows = count(feed, "feed_rows", "messages_sent", FEED).unionByName(count(messages, "messages_sent", "feed_rows", MESSENGER))
+    services = F.bit_or("service").over(Window.partitionBy("user_id"))
+    segment = F.when(services == FEED | MESSENGER, "both").when(services == FEED, "feed_only").otherwise("messenger_only")
+    slices = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("dimension_value"))
+                                 for name, value in {"all": F.lit("all"), "os": F.col("os"), "source": F.col("source")}.items()]))
+    totals = [F.sum(c).alias(c) for c in ("feed_rows", "messages_sent")]
+    # the window has put a user's rows into one task, so the sum per user and slice needs no shuffle
+    per_user = rows.withColumn("segment", segment).select("user_id", "segment", "feed_rows", "messages_sent", slices.alias("of")).groupBy(
+        "user_id", "of", "segment").agg(*totals)
+    return per_user.groupBy("of.dimension", "of.dimension_value", "segment").agg(F.count(F.lit(1)).alias("users"), *totals)
+
+
+def activation_report(registrations: DataFrame, feed: DataFrame, messages: DataFrame, start, first_days: int = 7, stay_days: int = 30) -> DataFrame:
+    """Per week of registration (from ``start`` on) and acquisition source: users registered, those who viewed, liked and messaged in
+    their first ``first_days`` days, and those with any activity ``stay_days`` days or more after registration.
+
+    The logs are first reduced to what each user did on each day, so repeated rows and very active users cost nothing in the
+    join with the registrations. Users without rows count as registered; users without a registration are left out."""
+    since = F.col("time") >= F.lit(str(start)).cast("timestamp_ntz")
+    did = lambda log, viewed, liked, messaged: log.where(since).groupBy("user_id", event_date("time").alias("day")).agg(
+        F.max(viewed).alias("viewed"), F.max(liked).alias("liked"), F.max(messaged).alias("messaged"))
+    no = F.lit(False)
+    days = did(feed, action_is("view"), action_is("like"), no).unionByName(did(messages, no, no, F.lit(True)))
+    new = registrations.where(F.col("registered_on") >= F.lit(str(start)).cast("date"))
+    age = F.datediff("day", "registered_on")
+    at_first = age.between(0, first_days - 1)
+    flag = lambda condition: F.coalesce(F.max(condition), no)
+    users = new.join(days, "user_id", "left").groupBy("user_id", "registered_on", "source").agg(
+        *[flag(F.col(c) & at_first).alias(c) for c in ("viewed", "liked", "messaged")], flag(age >= stay_days).alias("stayed"))
+    return users.groupBy(week_start("registered_on").alias("week_start"), "source").agg(
+        F.count(F.lit(1)).alias("registered"), *[F.count_if(c).alias(c) for c in ("viewed", "liked", "messaged", "stayed")])
+
+
 def top_posts_by_city(feed: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` posts per city by views (ties: smaller post id) with their share of the city's
     views; cities compare exactly as stored."""

@@ -16,6 +16,7 @@ from feedlens.functions.columns import action_is, hash_mod, poisson1_draw, ratio
 from feedlens.operators.aggregates import date_window, exact_quantile
 from feedlens.operators.sampling import replicate_hash, smallest_hash_sample
 from feedlens.operators.two_sample import mann_whitney, student_ttest, welch_ttest
+from feedlens.session import materialize
 
 UNIT_KEY = ["exp_group", "user_id"]
 
@@ -88,14 +89,18 @@ def bootstrap_difference(reps: DataFrame, a: int, b: int, level: float = 0.95) -
     return summary.withColumn("mw_p_value", mw.scalar())
 
 
-def bucket_metrics(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
-    """Users hashed into ``buckets`` by the portable hash of the user id: per (group, bucket) the
-    users, pooled ``bucket_ctr`` and ``ctr9``, the exact ``q`` quantile of user CTR."""
-    b = units.withColumn("bucket", hash_mod("user_id", buckets))
-    pooled = b.groupBy("exp_group", "bucket").agg(
+def bucket_ctr(units: DataFrame, buckets: int = 50) -> DataFrame:
+    """Users hashed into ``buckets`` by the portable hash of the user id: per (group, bucket) the users and their pooled
+    ``bucket_ctr``."""
+    return units.groupBy("exp_group", hash_mod("user_id", buckets).alias("bucket")).agg(
         F.count(F.lit(1)).alias("users"), ratio(F.sum("likes"), F.sum("views")).alias("bucket_ctr"))
-    q9 = exact_quantile(b, "ctr", q, ["exp_group", "bucket"], name="ctr9")
-    return (pooled.join(q9, ["exp_group", "bucket"], "left")
+
+
+def bucket_metrics(units: DataFrame, buckets: int = 50, q: float = 0.9) -> DataFrame:
+    """``bucket_ctr`` with ``ctr9``, the exact ``q`` quantile of the bucket's user CTR."""
+    units = materialize(units)
+    q9 = exact_quantile(units.withColumn("bucket", hash_mod("user_id", buckets)), "ctr", q, ["exp_group", "bucket"], name="ctr9")
+    return (bucket_ctr(units, buckets).join(q9, ["exp_group", "bucket"], "left")
             .select("exp_group", "bucket", "users", "bucket_ctr", "ctr9"))
 
 
@@ -173,6 +178,35 @@ def experiment_metric_tests(units: DataFrame, groups: list[int],
     return every_test(tests, wanted, "group_a int, group_b int, metric string, method string")
 
 
+def segment_effects(feed: DataFrame, start, end, control: int, treatment: int) -> DataFrame:
+    """The effect on likes within each gender, age band, OS, source and country, for the dates ``start..end``.
+
+    A level's units are the users with rows in it, counted over those rows. Their linearized likes (likes minus the level's control CTR
+    times views) are compared by Welch's t-test, control minus treatment. With so many levels some differ by chance, so ``p_adjusted`` multiplies each p-value
+    by their number (Bonferroni). Output: ``dimension, level, users_control, users_treatment, ctr_control, ctr_treatment, t_stat,
+    p_value, p_adjusted``; a null attribute is a level of its own."""
+    dimensions = {"gender": F.col("gender"), "age_band": (F.floor(F.col("age") / 10) * 10).cast("long"),
+                  "os": F.col("os"), "source": F.col("source"), "country": F.col("country")}
+    counts = [F.count_if(action_is("like")).alias("likes"), F.count_if(action_is("view")).alias("views")]
+    rows = (feed.where(date_window("time", start, end) & F.col("exp_group").isin(control, treatment))
+            .select(*UNIT_KEY, "action", *[value.cast("string").alias(name) for name, value in dimensions.items()])
+            .groupBy(*UNIT_KEY, *dimensions).agg(*counts))
+    levels = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), F.col(name).alias("level")) for name in dimensions]))
+    units = materialize(rows.select(*UNIT_KEY, "likes", "views", levels.alias("of")).groupBy(*UNIT_KEY, "of")
+                        .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")))
+    of = lambda group, column: F.sum(F.when(F.col("exp_group") == group, F.col(column)))
+    users = lambda group: F.count_if(F.col("exp_group") == group)
+    levels = units.groupBy("of").agg(
+        users(control).alias("users_control"), users(treatment).alias("users_treatment"),
+        ratio(of(control, "likes"), of(control, "views")).alias("ctr_control"), ratio(of(treatment, "likes"), of(treatment, "views")).alias("ctr_treatment"))
+    linearized = units.join(levels, "of").select("of", "exp_group", (F.col("likes") - F.col("ctr_control") * F.col("views")).alias("value"))
+    tests = welch_ttest(linearized, "value", "exp_group", control, treatment, by=["of"]).select("of", "t_stat", "p_value")
+    result = materialize(levels.join(tests, "of"))
+    adjusted = F.least(F.lit(1.0), F.col("p_value") * result.agg(F.count("p_value")).scalar())
+    return result.select("of.dimension", "of.level", "users_control", "users_treatment", "ctr_control", "ctr_treatment", "t_stat", "p_value",
+                         F.when(F.col("p_value").isNotNull(), adjusted).alias("p_adjusted"))
+
+
 def aa_resample(units: DataFrame, a: int, b: int, n: int = 500, replicates: int = 10000,
                 seed: int = 42) -> DataFrame:
     """A/A resampling: in each replicate, each group's ``n`` units with the smallest hash of

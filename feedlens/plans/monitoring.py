@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.columns import (
@@ -124,13 +124,34 @@ def alert_messages(series: DataFrame, a: float = 5.0, n: int = 4) -> DataFrame:
                           deviation_pct().alias("deviation_pct")).withColumn("text", alert_text())
 
 
+def bucket_grid(spark: SparkSession, start, end, minutes: int = 15) -> DataFrame:
+    """The start ``ts`` of every bucket of ``[start, end)``, made from the span alone."""
+    start, end = as_datetime(start), as_datetime(end)
+    n = max(0, int((end - start).total_seconds() // 60 // minutes))
+    return spark.range(n).select(
+        (F.lit(str(start)).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id") * minutes)).alias("ts"))
+
+
+def with_silent_buckets(series: DataFrame, start, end, minutes: int = 15, metrics: list[str] = METRICS) -> DataFrame:
+    """The series ``(metric, ts, value)`` with every bucket of ``[start, end)``, and whether the metric's log was ``silent`` in it.
+
+    A log without rows in a bucket counts nothing there, and its ctr is unknown. The grid of buckets and metrics is bounded by the
+    span, whatever the size of the logs."""
+    grid = bucket_grid(series.sparkSession, start, end, minutes).withColumn("metric", F.explode(F.array(*[F.lit(m) for m in metrics])))
+    seen = series.select("metric", "ts", "value", F.lit(True).alias("seen"))
+    silent = F.col("seen").isNull()
+    nothing = F.when(silent & (F.col("metric") != "ctr"), F.lit(0.0))
+    return grid.join(seen, ["metric", "ts"], "left").select("metric", "ts", F.coalesce("value", nothing).alias("value"), silent.alias("silent"))
+
+
+def silent_backtest(filled: DataFrame, a: float = 5.0, n: int = 4) -> DataFrame:
+    """``backtest`` of a series with its silent buckets: ``metric, ts, value, silent, low, up, is_alert``."""
+    return bands(filled, a, n, causal=True).select("metric", "ts", "value", "silent", "low", "up", outside_band().alias("is_alert"))
+
+
 def bucket_gaps(log: DataFrame, name: str, start, end, minutes: int = 15) -> DataFrame:
     """Buckets of ``[start, end)`` in which ``log`` has no rows: ``(log, ts)``. The bucket grid is
     generated from the span and anti-joined with the distinct buckets that have rows."""
-    start, end = as_datetime(start), as_datetime(end)
-    n = int((end - start).total_seconds() // 60 // minutes)
-    spark = log.sparkSession
-    grid = spark.range(n).select(
-        (F.lit(str(start)).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id") * minutes)).alias("ts"))
+    grid = bucket_grid(log.sparkSession, start, end, minutes)
     seen = log.where(time_range("time", start, end)).select(time_bucket("time", minutes).alias("ts")).distinct()
     return grid.join(seen, "ts", "left_anti").select(F.lit(name).alias("log"), "ts")

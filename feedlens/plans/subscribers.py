@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.columns import month_start
 from feedlens.operators.aggregates import correlation_ranking, rate_by_factor
+from feedlens.operators.aggregates import target_drivers as drivers
 
 USAGE_FEATURES = ["call_minutes", "messages", "internet_mb"]
 DRIVER_FEATURES = ["age", "tenure_days", *USAGE_FEATURES]
@@ -74,6 +75,18 @@ def churn_drivers(features: DataFrame) -> DataFrame:
     return correlation_ranking(features, "churned", DRIVER_FEATURES)
 
 
+def target_drivers(features: DataFrame, rides: DataFrame) -> DataFrame:
+    """What tells about churn and about the fare of a completed ride, numbers and categories ranked together:
+    ``target, feature, kind, n, strength, driver_rank``."""
+    column = lambda names: {name: F.col(name) for name in names}
+    churn = drivers(features, "churned", column(DRIVER_FEATURES), column(["plan", "city"]))
+    times = {"zone": F.col("zone"), "weekday": F.weekday("created_at"), "hour": F.hour("created_at")}
+    paid = rides.where((F.col("status") == "completed") & F.col("fare").isNotNull())
+    fare = drivers(paid, "fare", column(["distance_km", "duration_min"]), times)
+    return churn.withColumn("target", F.lit("churned")).unionByName(fare.withColumn("target", F.lit("fare"))).select(
+        "target", "feature", "kind", "n", "strength", "driver_rank")
+
+
 def monthly_usage(usage: DataFrame) -> DataFrame:
     """Per (subscriber, month): call minutes each rounded up to whole minutes, messages and MB."""
     rec = unique_records(usage)

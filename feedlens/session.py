@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 # Version of the layout of stored job outputs; bumped whenever a stored format changes, so
 # outputs written in an older layout are never read by newer code.
-LAYOUT_VERSION = "v3"
+LAYOUT_VERSION = "v4"
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",

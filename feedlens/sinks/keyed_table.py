@@ -1,7 +1,7 @@
 """Parquet tables updated by key: upserts that rewrite only the partitions they touch.
 
-Used by the delivery outbox and by streaming jobs whose ``foreachBatch`` output must be
-idempotent: replaying a batch upserts the same rows again and changes nothing.
+Used by streaming jobs whose ``foreachBatch`` output must be idempotent: replaying a batch upserts the same
+rows again and changes nothing. One run at a time may write to a table.
 """
 
 from __future__ import annotations

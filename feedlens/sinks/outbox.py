@@ -2,8 +2,7 @@
 
 A sender reads the outbox and delivers each key once. Merging upserts by key: a later row with
 the same key replaces the earlier one, so replayed or overlapping runs never add a second row for
-a key. The table is partitioned by kind and the date of ``ts``; a merge rewrites only the
-partitions its rows fall in.
+a key. Runs may merge at the same time, as each only adds rows. The table is partitioned by kind and the date of ``ts``.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from feedlens.sinks import keyed_table
+from feedlens.sinks import versioned_table
 
 OUTBOX_SCHEMA = StructType([
     StructField("kind", StringType()),
@@ -30,7 +29,7 @@ _STORED = StructType([*OUTBOX_SCHEMA.fields, StructField("withdrawn", BooleanTyp
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame:
     """The rows to deliver (withdrawn keys excluded)."""
-    stored = keyed_table.read_keyed(spark, location, _STORED)
+    stored = versioned_table.read_newest(spark, location, KEY, _STORED)
     return stored.where(~F.coalesce(F.col("withdrawn"), F.lit(False))).select(*[f.name for f in OUTBOX_SCHEMA.fields])
 
 
@@ -44,4 +43,9 @@ def merge_outbox(spark: SparkSession, location: str, rows: DataFrame,
             *KEY, F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("text"),
             F.lit(True).alias("withdrawn"))
         staged = staged.unionByName(tombstones)
-    keyed_table.upsert(spark, location, staged.withColumn("ts_date", F.to_date("ts")), KEY, PARTITIONS, _STORED)
+    versioned_table.write_version(staged.withColumn("ts_date", F.to_date("ts")), location, KEY, PARTITIONS, _STORED)
+
+
+def settle_outbox(spark: SparkSession, location: str, older_than: float = 86_400) -> None:
+    """Merge the rows of all runs that began more than ``older_than`` seconds ago, so that reading stays fast."""
+    versioned_table.settle(spark, location, KEY, PARTITIONS, _STORED, older_than)

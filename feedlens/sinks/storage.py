@@ -20,3 +20,8 @@ def make_dirs(spark: SparkSession, location: str) -> None:
     fs, path = _fs_path(spark, location)
     fs.mkdirs(path)
 
+
+def children(spark: SparkSession, location: str) -> list[str]:
+    """Names in a folder; none if it is absent."""
+    fs, path = _fs_path(spark, location)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(path)) if fs.exists(path) else []

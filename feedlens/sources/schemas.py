@@ -40,6 +40,12 @@ MESSAGE_ACTIONS = StructType([
     *_USER_ATTRIBUTES,
 ])
 
+REGISTRATIONS = StructType([
+    StructField("user_id", LongType()),
+    StructField("registered_on", DateType()),
+    StructField("source", StringType()),
+])
+
 TARIFF_PLANS = StructType([
     StructField("plan_name", StringType()),
     StructField("monthly_fee", DoubleType()),
@@ -95,6 +101,7 @@ LABELS = StructType([
 SCHEMAS = {
     "feed_actions": FEED_ACTIONS,
     "message_actions": MESSAGE_ACTIONS,
+    "registrations": REGISTRATIONS,
     "tariff_plans": TARIFF_PLANS,
     "subscribers": SUBSCRIBERS,
     "usage_records": USAGE_RECORDS,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from feedlens.functions.columns import action_is, ratio, round_even
-from feedlens.plans.monitoring import FEED_METRICS, MESSAGE_METRICS, alert_text, backtest, deviation_pct
+from feedlens.plans.monitoring import FEED_METRICS, alert_text, backtest, deviation_pct
 from feedlens.sinks import keyed_table
 from feedlens.sinks.outbox import merge_outbox
 from feedlens.session import materialize
@@ -42,32 +42,29 @@ def _long(df: DataFrame, metrics: list[str]) -> DataFrame:
         "m.metric", "ts", "m.value")
 
 
-def _distinct_users(exact: bool):
+def _users(log: DataFrame, width: str, exact: bool, metric: str) -> DataFrame:
+    """Distinct users per bucket. Streaming aggregations have no exact distinct count, so each pair of bucket and user is kept once, as a row of
+    state of its own, and counted; otherwise a HyperLogLog++ sketch (1% relative error) of fixed size is kept per bucket."""
+    rows = log.select(F.window("event_time", width).alias("window"), "user_id")
     if exact:
-        return F.size(F.collect_set("user_id"))
-    return F.approx_count_distinct("user_id", 0.01)
+        counted = rows.dropDuplicates(["window", "user_id"]).groupBy("window").agg(F.count(F.lit(1)).alias(metric))
+    else:
+        counted = rows.groupBy("window").agg(F.approx_count_distinct("user_id", 0.01).alias(metric))
+    return _long(counted, [metric])
 
 
-def bucket_stream(feed_stream: DataFrame, message_stream: DataFrame, minutes: int = 15,
-                  lateness: str = "2 days", exact_users: bool = True) -> tuple[DataFrame, DataFrame]:
-    """Streaming ``(metric, ts, value)`` of the six metrics per bucket.
-
-    Streaming aggregations do not support exact distinct counts, so exact distinct users per
-    bucket are the size of the bucket's user set: the state of each open bucket holds its users.
-    With ``exact_users=False`` a HyperLogLog++ sketch (1% relative error) is kept instead, whose
-    state has a fixed size however many users a bucket has."""
+def bucket_streams(feed_stream: DataFrame, message_stream: DataFrame, minutes: int = 15,
+                   lateness: str = "2 days", exact_users: bool = True) -> dict[str, DataFrame]:
+    """Streams of ``(metric, ts, value)`` that together have the six metrics per bucket, by name. No row of their state grows with the
+    number of users."""
     width = f"{minutes} minutes"
-    feed = (_event_time(feed_stream, lateness)
-            .groupBy(F.window("event_time", width))
-            .agg(_distinct_users(exact_users).alias("users_feed"),
-                 F.count_if(action_is("view")).alias("views"),
-                 F.count_if(action_is("like")).alias("likes"))
-            .withColumn("ctr", round_even(ratio("likes", "views"), 4)))
-    messages = (_event_time(message_stream, lateness)
-                .groupBy(F.window("event_time", width))
-                .agg(_distinct_users(exact_users).alias("num_users"),
-                     F.count("receiver_id").alias("num_messages")))
-    return _long(feed, FEED_METRICS), _long(messages, MESSAGE_METRICS)
+    feed, messages = _event_time(feed_stream, lateness), _event_time(message_stream, lateness)
+    actions = (feed.groupBy(F.window("event_time", width))
+               .agg(F.count_if(action_is("view")).alias("views"), F.count_if(action_is("like")).alias("likes"))
+               .withColumn("ctr", round_even(ratio("likes", "views"), 4)))
+    sent = messages.groupBy(F.window("event_time", width)).agg(F.count("receiver_id").alias("num_messages"))
+    return {"feed": _long(actions, ["views", "likes", "ctr"]), "feed_users": _users(feed, width, exact_users, "users_feed"),
+            "message": _long(sent, ["num_messages"]), "message_users": _users(messages, width, exact_users, "num_users")}
 
 
 def backtest_series(series: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["feed_actions", "message_actions", "tariff_plans", "subscribers", "usage_records",
+TABLES = ["feed_actions", "message_actions", "registrations", "tariff_plans", "subscribers", "usage_records",
           "ride_orders", "documents", "labels"]
 
 

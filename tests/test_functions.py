@@ -56,3 +56,11 @@ def test_tail_probabilities_keep_relative_accuracy(spark):
     assert abs(row.z - 7.3419323986e-51) / 7.3419323986e-51 < 1e-8
     assert abs(row.t0 - 1.0) < 1e-12
     assert row.neg == 1.0
+
+
+def test_exact_quantile_with_ties_and_null_keys(spark):
+    groups = {"a": [5] * 70 + [9] * 30, "b": list(range(2500)), None: [3, 1, 2]}
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values] + [("a", None)], "g string, v int")
+    for q in (0.0, 0.7, 0.999, 1.0):
+        expected = {g: sorted(values)[min(int(len(values) * q + 1e-9), len(values) - 1)] for g, values in groups.items()}
+        assert {r.g: r.q for r in exact_quantile(df, "v", q, ["g"], "q").collect()} == expected

@@ -48,6 +48,16 @@ def test_a_day_without_rows_loses_its_old_report(spark, folder):
     assert run(folder) > 0
     write(spark, f"{folder}-empty", [], [], "overwrite")
     assert run(f"{folder}-empty") == 0
+    assert spark.read.parquet(f"{folder}-out").count() == 0
+
+
+def test_the_report_table_stores_exactly_the_report(spark, folder):
+    other = DAY + dt.timedelta(days=2)
+    write(spark, folder, [view(1, DAY), view(1, other)], [message(a, 3 - a, t) for a in (1, 2) for t in (DAY, other)])
+    report = product.daily_report_backfill(spark, folder, DAY.date(), other.date(), report_location=f"{folder}-out").count()
+    stored = spark.read.parquet(f"{folder}-out")
+    assert report == stored.count() == stored.where("dimension is not null").count() > 0
+    assert {str(r.event_date) for r in stored.select("event_date").distinct().collect()} == {str(DAY.date()), str(other.date())}
 
 
 def test_reloading_mended_logs_leaves_no_old_outcome(spark, folder):
