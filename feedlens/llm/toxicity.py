@@ -156,14 +156,22 @@ def _find(keys: np.ndarray, gains: np.ndarray, wanted: np.ndarray, other: np.nda
 def _features(data: np.ndarray, offsets: np.ndarray, model: ToxicityModel) -> np.ndarray:
     """The highest gains per character among the words of each text, averaged over the top one and the top
     two, and the gain per character of the whole text; 0 for words that a text lacks."""
-    packed, word, before = _grams(data, offsets)
+    begin, end = T.word_bounds(data, offsets)
     texts = len(offsets) - 1
     out = np.zeros((texts, len(TOP_WORDS) + 1))
-    if not len(packed):
+    if not len(begin):
         return out
     across, owner = _text_grams(data, offsets)
     out[:, -1] = np.bincount(owner, model.texts.of(across), texts) / np.maximum(np.bincount(owner, minlength=texts), 1)
-    per_word = np.bincount(word, model.words.of(packed)) / np.maximum(np.bincount(word), ORDER)
+    # a word's gain is its own matter, so each distinct word is judged once
+    _, some, place = np.unique(T.span_hashes(data, begin, end), return_index=True, return_inverse=True)
+    width = end[some] - begin[some] + 1
+    stops = np.cumsum(width)
+    distinct = np.append(data, np.uint8(32))[np.arange(stops[-1]) + np.repeat(begin[some] - stops + width, width)]
+    distinct[stops - 1] = 32
+    packed, word, _ = _grams(distinct, np.array([0, len(distinct)]))
+    per_word = (np.bincount(word, model.words.of(packed)) / np.maximum(np.bincount(word), ORDER))[place]
+    before = np.searchsorted(begin, offsets)
     doc = np.repeat(np.arange(texts), np.diff(before))
     order = np.lexsort((-per_word, doc))
     rank = np.arange(len(order)) - before[doc[order]]
