@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, MONITOR_AS_OF
-from feedlens.jobs.common import feed_log, logs
+from feedlens.jobs.common import feed_log, logs, message_log
+from feedlens.plans import activity as C
 from feedlens.plans import audience as A
 from feedlens.plans import product as P
 from feedlens.sources.tables import read_table
@@ -241,3 +242,48 @@ def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct daily active users of the whole app and of each action."""
     feed, messages = logs(spark, data_dir)
     return A.approx_daily_active_users(P.unified_actions(feed, messages))
+
+
+def audience_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly feed audience: first-time users told apart from returning ones by their registration, beside retained and gone users."""
+    return A.audience_lifecycle(read_table(spark, data_dir, "registrations"), feed_log(spark, data_dir))
+
+
+AUDIENCE_LIFECYCLE_SQL = """
+WITH w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', time) AS DATE) AS week FROM feed_actions),
+s AS (SELECT w.week, CASE WHEN b.user_id IS NOT NULL THEN 'retained' WHEN date_trunc('week', r.registered_on) = w.week THEN 'first_time' ELSE 'returning' END AS status, 1 AS n
+      FROM w LEFT JOIN w b ON b.user_id = w.user_id AND b.week = w.week - 7 LEFT JOIN registrations r ON r.user_id = w.user_id
+      UNION ALL
+      SELECT w.week + 7, 'gone', -1 FROM w LEFT JOIN w a ON a.user_id = w.user_id AND a.week = w.week + 7 WHERE a.user_id IS NULL)
+SELECT CAST(week AS DATE) AS week_start, status, CAST(sum(n) AS BIGINT) AS num_users FROM s WHERE week <= (SELECT max(week) FROM w) GROUP BY 1, 2
+"""
+
+
+def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions of each user across feed and messenger: when they began and ended and what was done in them."""
+    return C.user_sessions(*logs(spark, data_dir), gap_minutes)
+
+
+USER_SESSIONS_SQL = """
+WITH r AS (SELECT user_id, time, 1 AS f, 0 AS m FROM feed_actions UNION ALL SELECT user_id, time, 0, 1 FROM message_actions),
+g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM r WINDOW w AS (PARTITION BY user_id ORDER BY time)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT user_id, min(time) AS session_start, max(time) AS session_end, CAST(sum(f) AS BIGINT) AS feed_rows, CAST(sum(m) AS BIGINT) AS messages_sent,
+       (epoch_us(max(time)) - epoch_us(min(time))) / 1e6 AS duration_s
+FROM s GROUP BY user_id, session
+"""
+
+
+def messenger_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the messenger start conversations: how many of each day's messages are answered, and how fast."""
+    return C.messenger_replies(message_log(spark, data_dir))
+
+
+MESSENGER_REPLIES_SQL = """
+WITH m AS (SELECT user_id, receiver_id, time FROM message_actions WHERE receiver_id > 0 AND receiver_id <> user_id),
+r AS (SELECT m.time, epoch_us(b.time) - epoch_us(m.time) AS wait
+      FROM m ASOF LEFT JOIN (SELECT DISTINCT * FROM m) b ON b.user_id = m.receiver_id AND b.receiver_id = m.user_id AND b.time > m.time)
+SELECT CAST(time AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS messages, CAST(count(wait) AS BIGINT) AS answered,
+       CAST(count(*) FILTER (WHERE wait <= 86400000000) AS BIGINT) AS answered_24h, quantile_cont(wait, 0.5) / 1e6 AS median_reply_s
+FROM r GROUP BY 1
+"""

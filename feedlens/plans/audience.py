@@ -14,6 +14,7 @@ from feedlens.functions.columns import (
 from feedlens.operators.aggregates import date_window, time_range, top_items_per_group
 from feedlens.operators.two_sample import mid_ranks
 from feedlens.plans.product import as_date, user_weeks
+from feedlens.session import materialize
 
 AUDIENCE_DIMENSIONS = ["gender", "age", "os", "source"]
 
@@ -150,6 +151,23 @@ def activation_report(registrations: DataFrame, feed: DataFrame, messages: DataF
         F.count(F.lit(1)).alias("registered"), *[F.count_if(c).alias(c) for c in ("viewed", "liked", "messaged", "stayed")])
 
 
+def audience_lifecycle(registrations: DataFrame, feed: DataFrame) -> DataFrame:
+    """Weekly feed audience ``(week_start, status, num_users)``: 'retained' users were active the week before too, 'first_time' ones registered
+    this week, other active users are 'returning', and 'gone' ones, a negative count, were active only the week before."""
+    by_week = Window.partitionBy("user_id").orderBy("week")
+    weeks = user_weeks(feed).withColumns({"before": F.lag("week").over(by_week), "after": F.lead("week").over(by_week)})
+    weeks = weeks.join(registrations.select("user_id", week_start("registered_on").alias("registered")), "user_id", "left")
+    status = (F.when(F.col("before") == F.date_sub("week", 7), "retained").when(F.col("registered") == F.col("week"), "first_time").otherwise("returning"))
+    next_week = F.date_add("week", 7)
+    left = F.when(F.col("after").isNull() | (F.col("after") != next_week), F.lit("gone"))
+    rows = weeks.select(F.inline(F.array(F.struct(F.col("week").alias("week_start"), status.alias("status")),
+                                         F.struct(next_week.alias("week_start"), left.alias("status"))))).where("status is not null")
+    counts = materialize(rows.groupBy("week_start", "status").agg(F.count(F.lit(1)).alias("n")))
+    last = counts.where("status != 'gone'").agg(F.max("week_start")).scalar()
+    return counts.where(F.col("week_start") <= last).select(
+        "week_start", "status", F.when(F.col("status") == "gone", -F.col("n")).otherwise(F.col("n")).alias("num_users"))
+
+
 def top_posts_by_city(feed: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` posts per city by views (ties: smaller post id) with their share of the city's
     views; cities compare exactly as stored."""

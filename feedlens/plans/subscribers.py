@@ -100,19 +100,33 @@ def _over(used: str, included: str):
     return F.greatest(F.lit(0), F.col(used) - F.col(included))
 
 
+def _priced_months(subscribers: DataFrame, usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each subscriber's months with usage and the four parts of their price, null without a matching tariff."""
+    subs = subscribers.select("subscriber_id", clean_text("plan_name").alias("plan_name"))
+    return (monthly_usage(usage).join(subs, "subscriber_id", "left").join(F.broadcast(plans), "plan_name", "left").withColumns({
+        "fee": F.col("monthly_fee"), "calls": _over("minutes", "minutes_included") * F.col("rub_per_minute"),
+        "texts": _over("messages", "messages_included") * F.col("rub_per_message"),
+        "internet": F.ceil(_over("mb", "mb_included") / 1024) * F.col("rub_per_gb")}))
+
+
+def tariff_profit(subscribers: DataFrame, usage: DataFrame, plans: DataFrame) -> DataFrame:
+    """What each tariff earns in all, from fees, calls, messages and data, and per subscriber and month. A tariff without usage has zeros."""
+    parts = {"fee_revenue": "fee", "call_revenue": "calls", "message_revenue": "texts", "internet_revenue": "internet"}
+    months = _priced_months(subscribers, usage, plans).where(F.col("monthly_fee").isNotNull())
+    sums = months.groupBy("plan_name").agg(F.count_distinct("subscriber_id").alias("subscribers"), F.count(F.lit(1)).alias("subscriber_months"),
+                                           *[F.sum(c).alias(name) for name, c in parts.items()])
+    known = plans.select("plan_name").join(sums, "plan_name", "left").fillna(0)
+    revenue = F.col("fee_revenue") + F.col("call_revenue") + F.col("message_revenue") + F.col("internet_revenue")
+    return known.withColumn("revenue", revenue).withColumn("revenue_per_month", F.try_divide("revenue", "subscriber_months"))
+
+
 def tariff_revenue(subscribers: DataFrame, usage: DataFrame, plans: DataFrame) -> DataFrame:
     """Monthly revenue per subscriber: the monthly fee plus overage on minutes, messages and
     data (whole GB of 1024 MB beyond the allowance). Plans match after trimming and lower-casing;
     no match gives a null revenue. The tariff book is a small fixed catalogue and is broadcast."""
-    monthly = monthly_usage(usage)
-    subs = subscribers.select("subscriber_id", clean_text("plan_name").alias("plan_name"))
-    return (monthly.join(subs, "subscriber_id", "left")
-            .join(F.broadcast(plans), "plan_name", "left")
-            .select("subscriber_id", "month", "plan_name", "minutes", "messages", "mb",
-                    (F.col("monthly_fee")
-                     + _over("minutes", "minutes_included") * F.col("rub_per_minute")
-                     + _over("messages", "messages_included") * F.col("rub_per_message")
-                     + F.ceil(_over("mb", "mb_included") / 1024) * F.col("rub_per_gb")).alias("revenue")))
+    return _priced_months(subscribers, usage, plans).select(
+        "subscriber_id", "month", "plan_name", "minutes", "messages", "mb",
+        (F.col("fee") + F.col("calls") + F.col("texts") + F.col("internet")).alias("revenue"))
 
 
 def tariff_usage_features(subscribers: DataFrame, usage: DataFrame) -> DataFrame:
