@@ -28,6 +28,7 @@ SHINGLE = 5
 PERCENT = 75
 BINS, BANDS = 32, 8
 ORDER_SLOTS, ORDER_PARTS = 1 << 24, 1 << 12
+BROADCAST_ROWS = 1_000_000
 FLUSH = 1 << 22
 BLOCK_SHINGLES = 2_000_000
 TOKEN_GROUP = 16
@@ -258,9 +259,10 @@ def _link_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_few(texts: DataFrame, few: DataFrame, how: str) -> DataFrame:
-    """Join ``texts`` with ``few`` rows (id, digest, ...), stored first so that Spark knows their size. An id can repeat with other
-    texts, so a text is known by its id and digest."""
-    return texts.join(stored(few, "few"), ["id", "digest"], how)
+    """Join ``texts`` with ``few`` rows (id, digest, ...): sent to all tasks up to ``BROADCAST_ROWS`` of them, beyond that with a
+    shuffle of both sides. An id can repeat with other texts, so a text is known by its id and digest."""
+    few = stored(few, "few")
+    return texts.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, ["id", "digest"], how)
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:

@@ -112,7 +112,7 @@ def _slot_columns(gram: Column, slots: int) -> Column:
     return F.array(*[F.shiftrightunsigned(gram, 24 * k).bitwiseAND(slots - 1) for k in range(HASHES)])
 
 
-def _predict(batches: Iterable[pa.RecordBatch], model: LanguageFilter) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterable[pa.RecordBatch], model: LanguageFilter, kept: list[str]) -> Iterator[pa.RecordBatch]:
     last = np.uint64(model.slots.shape[1] - 1)
     names = pa.array([*model.languages, UNKNOWN])
     for batch, data, offsets in T.chunks(batches):
@@ -135,24 +135,25 @@ def _predict(batches: Iterable[pa.RecordBatch], model: LanguageFilter) -> Iterat
         lead = (order[-1] - order[-2]) / np.sqrt(seen + 1)
         letters = batch.column("has_letter").to_numpy(zero_copy_only=False) & (len(found) > 0)
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in batch.schema.names if c not in ("text", "has_letter")],
+            [*[batch.column(c) for c in kept],
              names.take(pa.array(np.where(letters, best, len(names) - 1))),
              pa.array(np.where(letters, 1 / (1 + np.exp(-lead)), 0.0)),
              pa.array(np.where(letters, np.minimum(1, order[-1] / np.maximum(seen, 1)), 0.0))],
-            [*[c for c in batch.schema.names if c not in ("text", "has_letter")], "lang_pred", "score", "coverage"])
+            [*kept, "lang_pred", "score", "coverage"])
 
 
-def identify_language(docs: DataFrame, model: LanguageFilter, key: str = "doc_id") -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageFilter, key: str = "doc_id", keep_text: bool = False) -> DataFrame:
     """Return (key, lang_pred, score, coverage) for every row of ``docs`` (key, text).
 
     ``score`` (0 to 1) is the logistic value of the winner's lead in standard deviations;
     ``coverage`` the share of the text's n-grams that the winner contains. A text that is null or
     has no letter is ``und`` with score 0; a tie goes to the more frequent language. Repeated rows
-    are scored each, and other columns of ``docs`` are left out."""
+    are scored each, and other columns of ``docs`` are left out; with ``keep_text`` the text comes back after the key, a null one empty."""
     spark: SparkSession = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
     rows = docs.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text"),
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
     kind = rows.schema["id"].dataType.simpleString()
-    return map_batches(rows, lambda batches: _predict(batches, shared.value),
-                       f"id {kind}, lang_pred string, score double, coverage double").withColumnRenamed("id", key)
+    kept = ["id", "text"] if keep_text else ["id"]
+    return map_batches(rows, lambda batches: _predict(batches, shared.value, kept),
+                       f"id {kind}, {'text string, ' if keep_text else ''}lang_pred string, score double, coverage double").withColumnRenamed("id", key)
