@@ -22,10 +22,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop texts without letters and those in none of the labelled languages, of whose n-grams the nearest one
     has less than a quarter. A missing language is filled in with the predicted one."""
     model = language_id.train_language_filter(docs)
-    whole = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    found = language_id.identify_language(whole, model, "doc")
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("doc")
+    found = language_id.identify_language(docs.select(others, "text"), model, "doc", keep_text=True)
     kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("coverage") >= LEAST_COVERAGE))
-    return kept.select(*[F.coalesce("doc.lang", "lang_pred").alias(c) if c == "lang" else f"doc.{c}" for c in docs.columns])
+    changed = {"text": F.col("text"), "lang": F.coalesce("doc.lang", "lang_pred")}
+    return kept.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
