@@ -71,6 +71,36 @@ FROM grid g LEFT JOIN agg ON agg.hm = g.hm GROUP BY g.hm
 """
 
 
+def intraday_dashboard(spark: SparkSession, data_dir: str, as_of=MONITOR_AS_OF) -> DataFrame:
+    """Operational feed dashboard: today's users, likes, views, CTR and new users, in total and by OS and source, beside yesterday
+    and a week ago."""
+    return A.intraday_dashboard(feed_log(spark, data_dir), as_of)
+
+
+INTRADAY_DASHBOARD_SQL = """
+WITH f AS (SELECT *, time = min(time) OVER (PARTITION BY user_id) AS is_first, DATE '2026-04-26' - CAST(time AS DATE) AS back,
+                  strftime(time_bucket(INTERVAL 15 MINUTE, time), '%H:%M') AS hm FROM feed_actions),
+r AS (SELECT * FROM f WHERE back IN (0, 1, 7) AND hm < '12:00'),
+s AS (SELECT 'all' AS dimension, 'all' AS dimension_value, back, hm, user_id, action, is_first FROM r
+      UNION ALL SELECT 'os', os, back, hm, user_id, action, is_first FROM r
+      UNION ALL SELECT 'source', source, back, hm, user_id, action, is_first FROM r),
+g AS (SELECT strftime(TIMESTAMP '2026-04-26 00:00:00' + i * INTERVAL 15 MINUTE, '%H:%M') AS hm, dimension, dimension_value, back
+      FROM range(48) t(i), (SELECT dimension, dimension_value FROM s UNION SELECT 'all', 'all'), (VALUES (0), (1), (7)) d(back)),
+m AS (SELECT g.hm, g.dimension, g.dimension_value, g.back, count(DISTINCT user_id) AS users, count(*) FILTER (action = 'view') AS views,
+             count(*) FILTER (action = 'like') AS likes, count(DISTINCT user_id) FILTER (is_first) AS new_users
+      FROM g LEFT JOIN s ON s.hm = g.hm AND s.back = g.back AND s.dimension = g.dimension AND s.dimension_value IS NOT DISTINCT FROM g.dimension_value
+      GROUP BY ALL),
+l AS (SELECT hm, dimension, dimension_value, back, 'users' AS metric, CAST(users AS DOUBLE) AS v FROM m
+      UNION ALL SELECT hm, dimension, dimension_value, back, 'views', views FROM m
+      UNION ALL SELECT hm, dimension, dimension_value, back, 'likes', likes FROM m
+      UNION ALL SELECT hm, dimension, dimension_value, back, 'ctr', likes / NULLIF(views, 0) FROM m
+      UNION ALL SELECT hm, dimension, dimension_value, back, 'new_users', new_users FROM m)
+SELECT hm, dimension, dimension_value, metric, max(v) FILTER (back = 0) AS today, max(v) FILTER (back = 1) AS yesterday,
+       max(v) FILTER (back = 7) AS week_ago
+FROM l GROUP BY ALL
+"""
+
+
 def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """New feed users per date of their first feed row."""
     feed = feed_log(spark, data_dir)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.calendar import AA_WEEK, TEST_WEEK
+from feedlens.jobs.calendar import AA_WEEK, LAST_DAY, TEST_WEEK
 from feedlens.jobs.common import feed_log, output_location
 from feedlens.operators.aggregates import density_curve, histogram
 from feedlens.operators.two_sample import mann_whitney as mann_whitney_test
@@ -366,6 +366,23 @@ def _aa_pvalues(spark, data_dir, n, replicates, seed) -> DataFrame:
     return X.aa_resample(units, AA_GROUPS[0], AA_GROUPS[1], n, replicates, seed)
 
 
+def experiment_duration_plan(spark: SparkSession, data_dir: str, last_day=LAST_DAY) -> DataFrame:
+    """Plan the next experiment: the smallest effect on likes, views or CTR that two groups would reveal after 1 to 28 days."""
+    return X.duration_plan(feed_log(spark, data_dir), last_day)
+
+
+EXPERIMENT_DURATION_PLAN_SQL = """
+WITH d AS (SELECT CAST(i AS INTEGER) AS days FROM range(1, 29) t(i)),
+u AS (SELECT days, user_id, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
+      FROM d JOIN feed_actions ON CAST(time AS DATE) BETWEEN DATE '2026-04-27' - days AND DATE '2026-04-26' GROUP BY ALL),
+v AS (SELECT days, 'likes' AS metric, CAST(likes AS DOUBLE) AS v FROM u UNION ALL SELECT days, 'views', views FROM u
+      UNION ALL SELECT days, 'ctr', likes / NULLIF(views, 0) FROM u),
+s AS (SELECT d.days, m.metric, CAST(count(v) AS BIGINT) AS users, avg(v) AS mean, stddev_samp(v) AS sd
+      FROM d CROSS JOIN (VALUES ('likes'), ('views'), ('ctr')) m(metric) LEFT JOIN v ON v.days = d.days AND v.metric = m.metric GROUP BY ALL)
+SELECT *, 100 * 2.801585 * sd * sqrt(2 / (users / 5)) / NULLIF(mean, 0) AS min_effect_pct FROM s
+"""
+
+
 def aa_resample(spark: SparkSession, data_dir: str, n: int = 500, replicates: int = 10000,
                 seed: int = 42) -> DataFrame:
     """A/A resampling of groups 2 and 3 in the week before the test: Welch's t-test per replicate."""

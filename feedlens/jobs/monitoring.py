@@ -119,6 +119,11 @@ def alert_messages(spark: SparkSession, data_dir: str, minutes: int = BUCKET_MIN
     return M.alert_messages(_full_series(spark, data_dir, minutes))
 
 
+def alert_breakdown(spark: SparkSession, data_dir: str, minutes: int = BUCKET_MINUTES) -> DataFrame:
+    """For every alert, which operating systems, acquisition sources and countries moved the metric."""
+    return M.alert_breakdown(*logs(spark, data_dir), minutes)
+
+
 def alert_outbox_merge(spark: SparkSession, data_dir: str, cut=ALERT_REPLAY_CUT,
                        minutes: int = BUCKET_MINUTES, outbox_location: str | None = None) -> DataFrame:
     """Replay the alert history in two overlapping runs (logs cut before ``cut``, then whole) and
@@ -247,3 +252,25 @@ FROM (SELECT metric, ts, value, silent, avg(raw_low) OVER w AS low, avg(raw_up)
       FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
 WHERE silent AND metric <> 'ctr' AND (value < low OR value > up)
 """
+
+ALERT_BREAKDOWN_SQL = "WITH " + _series_sql("") + """,
+c AS (SELECT metric, ts, value, lag(ts) OVER (PARTITION BY metric ORDER BY ts) AS before, avg(raw_low) OVER w AS low, avg(raw_up) OVER w AS up
+      FROM b WINDOW w AS (PARTITION BY metric ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+alerts AS (SELECT metric, ts, before, value > up AS rise FROM c WHERE value < low OR value > up),
+f AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, unnest(['os', 'source', 'country']) AS d, unnest([os, source, country]) AS v, user_id, action FROM feed_actions),
+m AS (SELECT time_bucket(INTERVAL 15 MINUTE, time) AS ts, unnest(['os', 'source', 'country']) AS d, unnest([os, source, country]) AS v, user_id, receiver_id FROM message_actions),
+fs AS (SELECT ts, d, v, count(DISTINCT user_id) AS users, count_if(action = 'view') AS views, count_if(action = 'like') AS likes FROM f GROUP BY ALL),
+ms AS (SELECT ts, d, v, count(DISTINCT user_id) AS users, count(receiver_id) AS messages FROM m GROUP BY ALL),
+x AS (SELECT 'users_feed' AS metric, ts, d, v, CAST(users AS DOUBLE) AS n FROM fs UNION ALL SELECT 'views', ts, d, v, views FROM fs
+      UNION ALL SELECT 'likes', ts, d, v, likes FROM fs
+      UNION ALL SELECT 'ctr', ts, d, v, round_even(likes / NULLIF(views, 0) * 10000, 0) / 10000 FROM fs
+      UNION ALL SELECT 'num_users', ts, d, v, users FROM ms UNION ALL SELECT 'num_messages', ts, d, v, messages FROM ms),
+p AS (SELECT a.metric, a.ts, rise, d, v, max(n) FILTER (x.ts = a.ts) AS value, max(n) FILTER (x.ts = a.before) AS previous
+      FROM alerts a JOIN x ON x.metric = a.metric AND x.ts IN (a.ts, a.before) GROUP BY ALL),
+z AS (SELECT metric, ts, rise, d, v, CASE WHEN metric = 'ctr' THEN value ELSE coalesce(value, 0) END AS value,
+             CASE WHEN metric = 'ctr' THEN previous ELSE coalesce(previous, 0) END AS previous FROM p),
+k AS (SELECT *, round_even((value - previous) * 10000, 0) / 10000 AS change FROM z)
+SELECT metric, ts, d AS dimension, v AS dimension_value, value, previous, change,
+       CAST(row_number() OVER (PARTITION BY metric, ts, d ORDER BY CASE WHEN rise THEN change ELSE -change END DESC NULLS LAST, v) AS INTEGER) AS cause_rank
+FROM k
+"""

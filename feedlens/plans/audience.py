@@ -13,6 +13,7 @@ from feedlens.functions.columns import (
     action_is, event_date, hour_minute, month_start, ratio, time_bucket, week_start)
 from feedlens.operators.aggregates import date_window, time_range, top_items_per_group
 from feedlens.operators.two_sample import mid_ranks
+from feedlens.plans.monitoring import monitoring_window
 from feedlens.plans.product import as_date, user_weeks
 from feedlens.session import materialize
 
@@ -77,6 +78,51 @@ def intraday_comparison(feed: DataFrame, as_of, minutes: int = 15) -> DataFrame:
             .select("hm", *[F.coalesce(F.col(m), F.lit(0)).cast("long").alias(m) for m in measures]))
 
 
+COMPARED_DAYS = {"today": 0, "yesterday": 1, "week_ago": 7}
+
+
+def intraday_dashboard(feed: DataFrame, as_of, minutes: int = 15) -> DataFrame:
+    """Today's closed buckets beside the same clock times yesterday and a week ago, in total and by OS and source:
+    ``hm, dimension, dimension_value, metric, today, yesterday, week_ago``.
+
+    Metrics are users, views, likes, ctr (null without views) and new_users, whose earliest row of the whole log lies in the bucket. A slice seen in any
+    compared bucket has a row for each; counts without rows are 0.
+
+    Rows are first summed per bucket, user and attributes. Only users whose first row lies in a compared bucket enter the join."""
+    yesterday, end = monitoring_window(as_of, minutes)
+    today = yesterday + dt.timedelta(days=1)
+    compared = F.lit(False)
+    for back in COMPARED_DAYS.values():
+        compared = compared | time_range("time", today - dt.timedelta(days=back), end - dt.timedelta(days=back))
+    bucket = {"back": F.datediff(F.lit(str(today.date())).cast("date"), event_date("time")), "hm": hour_minute(time_bucket("time", minutes))}
+    per_user = feed.where(compared).groupBy("user_id", "os", "source", *[c.alias(name) for name, c in bucket.items()]).agg(
+        F.count_if(action_is("view")).alias("views"), F.count_if(action_is("like")).alias("likes"), F.min("time").alias("time"))
+    # rows after the last compared bucket cannot be the first of a user seen in one
+    firsts = feed.where(time_range("time", None, end)).groupBy("user_id").agg(F.min("time").alias("time")).where(compared)
+    slices = F.explode(F.array(*[F.struct(F.lit(name).alias("dimension"), value.alias("dimension_value"))
+                                 for name, value in {"all": F.lit("all"), "os": F.col("os"), "source": F.col("source")}.items()]))
+    keys = ["dimension", "dimension_value", "hm", "back"]
+    counts = materialize(
+        per_user.join(firsts.withColumn("new", F.lit(True)), ["user_id", "time"], "left")
+        .select("user_id", "hm", "back", "views", "likes", "new", slices.alias("of")).select("*", "of.*")
+        .groupBy(*keys, "user_id").agg(F.sum("views").alias("views"), F.sum("likes").alias("likes"), F.count("new").alias("new"))
+        .groupBy(*keys).agg(F.count("user_id").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+                            F.count_if(F.col("new") > 0).alias("new_users")))
+    # every slice has a row for each closed bucket, and the total has them even without any rows
+    clock = [(today + dt.timedelta(minutes=m)).strftime("%H:%M") for m in range(0, int((end - today).total_seconds()) // 60, minutes)]
+    total = feed.sparkSession.range(1).select(F.lit("all").alias("dimension"), F.lit("all").alias("dimension_value"))
+    empty = counts.select("dimension", "dimension_value").unionByName(total).distinct().withColumn(
+        "hm", F.explode(F.array(*map(F.lit, clock)).cast("array<string>")))
+    on = lambda back, column: F.coalesce(F.sum(F.when(F.col("back") == back, F.col(column))), F.lit(0)).cast("double")
+    metrics = ["users", "views", "likes", "new_users"]
+    wide = counts.unionByName(empty, allowMissingColumns=True).groupBy("hm", "dimension", "dimension_value").agg(
+        *[on(back, m).alias(f"{m}_{day}") for m in metrics for day, back in COMPARED_DAYS.items()])
+    values = {m: [F.col(f"{m}_{day}") for day in COMPARED_DAYS] for m in metrics}
+    values["ctr"] = [ratio(f"likes_{day}", f"views_{day}") for day in COMPARED_DAYS]
+    return wide.select("hm", "dimension", "dimension_value", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), *[c.alias(day) for c, day in zip(columns, COMPARED_DAYS)]) for m, columns in values.items()])))
+
+
 def first_seen(feed: DataFrame) -> DataFrame:
     """Each user's earliest feed time and the source of that row (ties: smallest source)."""
     by_source = feed.groupBy("user_id", "source").agg(F.min("time").alias("time"), F.max("time").alias("last_time"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.columns import action_is, hash_mod, poisson1_draw, ratio, round_even
+from feedlens.functions.columns import action_is, event_date, hash_mod, poisson1_draw, ratio, round_even
 from feedlens.operators.aggregates import date_window, exact_quantile
 from feedlens.operators.sampling import replicate_hash, smallest_hash_sample
 from feedlens.operators.two_sample import mann_whitney, student_ttest, welch_ttest
@@ -207,6 +207,33 @@ def segment_effects(feed: DataFrame, start, end, control: int, treatment: int) -
                          F.when(F.col("p_value").isNotNull(), adjusted).alias("p_adjusted"))
 
 
+# Normal quantiles for a two-sided level of 5% and a power of 80%: 1.959964 + 0.841621.
+DETECTABLE = 2.801585
+
+
+def duration_plan(feed: DataFrame, last_day, most_days: int = 28, groups: int = 5) -> DataFrame:
+    """The smallest relative effect that two of ``groups`` equal groups would reveal after 1 to ``most_days`` days, judged by the users of
+    the last that many dates: ``days, metric, users, mean, sd, min_effect_pct`` for likes, views and ctr per user.
+
+    The log is read once and summed per user and date. A user's running totals change only on dates with rows, so each of them stands for all lengths
+    up to the next earlier date; no length is summed from the log again."""
+    back = F.datediff(F.lit(str(last_day)).cast("date"), event_date("time")) + 1
+    first_day = F.date_sub(F.lit(str(last_day)).cast("date"), most_days - 1).cast("timestamp_ntz")
+    daily = feed.where((F.col("time") >= first_day) & date_window("time", "0001-01-01", last_day)).groupBy("user_id", back.alias("from")).agg(
+        F.count_if(action_is("like")).alias("likes"), F.count_if(action_is("view")).alias("views"))
+    newest_first = Window.partitionBy("user_id").orderBy("from")
+    so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("from").over(newest_first) - 1, F.lit(most_days))
+    totals = daily.select(F.col("from"), until.alias("until"), F.sum("likes").over(so_far).alias("likes"), F.sum("views").over(so_far).alias("views"))
+    metrics = {"likes": F.col("likes").cast("double"), "views": F.col("views").cast("double"), "ctr": ratio("likes", "views")}
+    stats = totals.withColumn("days", F.explode(F.sequence("from", "until"))).groupBy("days").agg(*[
+        F.struct(F.count(v).alias("users"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("sd")).alias(m) for m, v in metrics.items()])
+    lengths = feed.sparkSession.range(1, most_days + 1).select(F.col("id").cast("int").alias("days"))
+    rows = lengths.join(stats, "days", "left").select("days", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("of")) for m in metrics])))
+    effect = ratio(100 * DETECTABLE * F.col("of.sd") * F.sqrt(ratio(F.lit(2 * groups), "of.users")), "of.mean")
+    return rows.select("days", "metric", F.coalesce("of.users", F.lit(0)).cast("long").alias("users"), "of.mean", "of.sd", effect.alias("min_effect_pct"))
+
+
 def aa_resample(units: DataFrame, a: int, b: int, n: int = 500, replicates: int = 10000,
                 seed: int = 42) -> DataFrame:
     """A/A resampling: in each replicate, each group's ``n`` units with the smallest hash of

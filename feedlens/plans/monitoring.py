@@ -12,6 +12,7 @@ from feedlens.functions.columns import (
     action_is, event_date, hour_minute, ratio, round_even, time_bucket)
 from feedlens.operators.aggregates import time_range
 from feedlens.operators.bands import iqr_bands, outside_band
+from feedlens.session import materialize
 
 FEED_METRICS = ["users_feed", "views", "likes", "ctr"]
 MESSAGE_METRICS = ["num_users", "num_messages"]
@@ -124,6 +125,49 @@ def alert_messages(series: DataFrame, a: float = 5.0, n: int = 4) -> DataFrame:
                           deviation_pct().alias("deviation_pct")).withColumn("text", alert_text())
 
 
+CAUSES = ["os", "source", "country"]
+
+
+def sliced_series(feed: DataFrame, messages: DataFrame, buckets: DataFrame, dimensions: list[str] = CAUSES, minutes: int = 15) -> DataFrame:
+    """The six metrics of the given ``buckets`` (``ts``), each from the rows of one OS, source or country alone: ``metric, bucket, of, amount``."""
+    def slices(log: DataFrame, *columns: str) -> DataFrame:
+        of = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dimension_value")) for d in dimensions]))
+        rows = log.withColumn("bucket", time_bucket("time", minutes)).join(buckets.select(F.col("ts").alias("bucket")), "bucket", "left_semi")
+        return rows.select("bucket", "user_id", *columns, of.alias("of")).groupBy("bucket", "of")
+
+    def long(counts: DataFrame, metrics: dict[str, Column]) -> DataFrame:
+        return counts.select("bucket", "of", F.inline(F.array(*[
+            F.struct(F.lit(m).alias("metric"), c.cast("double").alias("amount")) for m, c in metrics.items()])))
+
+    users = F.count_distinct("user_id").alias("users")
+    fed = slices(feed, "action").agg(users, F.count_if(action_is("view")).alias("views"), F.count_if(action_is("like")).alias("likes"))
+    sent = slices(messages, "receiver_id").agg(users, F.count("receiver_id").alias("messages"))
+    return long(fed, {"users_feed": F.col("users"), "views": F.col("views"), "likes": F.col("likes"), "ctr": round_even(ratio("likes", "views"), 4)}).unionByName(
+        long(sent, {"num_users": F.col("users"), "num_messages": F.col("messages")}))
+
+
+def alert_breakdown(feed: DataFrame, messages: DataFrame, minutes: int = 15, a: float = 5.0, n: int = 4) -> DataFrame:
+    """For each bucket that the causal check flags, how each OS, source and country has changed since the previous bucket of the series:
+    ``metric, ts, dimension, dimension_value, value, previous, change, cause_rank``. Rank 1 moved most in the direction of the alert.
+
+    The logs are read for the series first and then, once more, for the flagged buckets and those before them only. The table of alerts is
+    bounded by the number of buckets, whatever the size of the logs."""
+    checked = backtest(series_between(feed, messages, minutes=minutes), a, n)
+    before = F.lag("ts").over(Window.partitionBy("metric").orderBy("ts"))
+    alerts = materialize(checked.withColumn("before", before).where("is_alert").select("metric", "ts", "before", (F.col("value") > F.col("up")).alias("rise")))
+    sides = alerts.select("metric", "ts", "rise", F.inline(F.array(
+        F.struct(F.col("ts").alias("bucket"), F.lit(True).alias("flagged")), F.struct(F.col("before").alias("bucket"), F.lit(False).alias("flagged")))))
+    amounts = sliced_series(feed, messages, sides.select(F.col("bucket").alias("ts")).distinct(), minutes=minutes)
+    nothing = F.when(F.col("metric") != "ctr", F.lit(0.0))
+    side = lambda flagged: F.coalesce(F.max(F.when(F.col("flagged") == flagged, F.col("amount"))), nothing)
+    rows = sides.join(amounts, ["metric", "bucket"]).groupBy("metric", "ts", "rise", "of").agg(side(True).alias("value"), side(False).alias("previous"))
+    change = round_even(F.col("value") - F.col("previous"), 4)
+    towards = F.when(F.col("rise"), F.col("change")).otherwise(-F.col("change"))
+    order = Window.partitionBy("metric", "ts", "of.dimension").orderBy(towards.desc_nulls_last(), "of.dimension_value")
+    return rows.withColumn("change", change).select("metric", "ts", "of.dimension", "of.dimension_value", "value", "previous", "change",
+                                                    F.row_number().over(order).cast("int").alias("cause_rank"))
+
+
 def bucket_grid(spark: SparkSession, start, end, minutes: int = 15) -> DataFrame:
     """The start ``ts`` of every bucket of ``[start, end)``, made from the span alone."""
     start, end = as_datetime(start), as_datetime(end)
