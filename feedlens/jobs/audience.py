@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, MONITOR_AS_OF
-from feedlens.jobs.common import feed_log, logs, message_log
+from feedlens.jobs.calendar import FIRST_DAY, LAST_DAY, LEARN_UNTIL, MONITOR_AS_OF
+from feedlens.jobs.common import feed_log, logs, message_log, output_location
 from feedlens.plans import activity as C
 from feedlens.plans import audience as A
 from feedlens.plans import product as P
+from feedlens.plans import recommendations as R
+from feedlens.sinks import outbox as outbox_sink
 from feedlens.sources.tables import read_table
 
 
@@ -317,3 +320,17 @@ SELECT CAST(time AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS messages, C
        CAST(count(*) FILTER (WHERE wait <= 86400000000) AS BIGINT) AS answered_24h, quantile_cont(wait, 0.5) / 1e6 AS median_reply_s
 FROM r GROUP BY 1
 """
+
+
+def post_recommendations(spark: SparkSession, data_dir: str, until=LEARN_UNTIL, k: int = 10, outbox_location: str | None = None) -> DataFrame:
+    """Ten new posts for each feed user, learned from what they and users of a similar taste liked before ``until``.
+
+    The share of users who later like one of their posts is reported in the outbox (kind 'recommendations'), beside that of the most liked
+    posts."""
+    recommended, quality = R.post_recommendations(feed_log(spark, data_dir), until, k)
+    text = F.format_string("Posts chosen by %s: %s of %d users later liked one of theirs", F.col("method"),
+                           F.coalesce(F.format_string("%.1f%%", F.col("rate") * 100), F.lit("none")), F.col("users"))
+    report = quality.select(F.lit("recommendations").alias("kind"), F.lit(str(until)).cast("timestamp_ntz").alias("ts"), F.col("method").alias("metric"),
+                            F.col("rate").alias("value"), text.alias("text"))
+    outbox_sink.merge_outbox(spark, output_location(spark, data_dir, "outbox", outbox_location), report)
+    return recommended

@@ -19,3 +19,5 @@ AA_WEEK = (dt.date(2026, 3, 2), dt.date(2026, 3, 8))
 TEST_WEEK = (dt.date(2026, 3, 9), dt.date(2026, 3, 15))
 # Cut used to replay the alert history in two overlapping runs.
 ALERT_REPLAY_CUT = dt.datetime(2026, 4, 13, 0, 0, 0)
+# Recommendations are learned from the rows before this time and judged by the week after it.
+LEARN_UNTIL = dt.datetime(2026, 4, 20, 0, 0, 0)

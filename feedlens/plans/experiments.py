@@ -7,6 +7,7 @@ Units are one row per (exp_group, user_id) and stay distributed; tests run throu
 
 from __future__ import annotations
 
+import datetime as dt
 from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
@@ -16,6 +17,7 @@ from feedlens.functions.columns import action_is, event_date, hash_mod, poisson1
 from feedlens.operators.aggregates import date_window, exact_quantile
 from feedlens.operators.sampling import replicate_hash, smallest_hash_sample
 from feedlens.operators.two_sample import mann_whitney, student_ttest, welch_ttest
+from feedlens.plans.product import as_date
 from feedlens.session import materialize
 
 UNIT_KEY = ["exp_group", "user_id"]
@@ -218,8 +220,7 @@ def duration_plan(feed: DataFrame, last_day, most_days: int = 28, groups: int =
     The log is read once and summed per user and date. A user's running totals change only on dates with rows, so each of them stands for all lengths
     up to the next earlier date; no length is summed from the log again."""
     back = F.datediff(F.lit(str(last_day)).cast("date"), event_date("time")) + 1
-    first_day = F.date_sub(F.lit(str(last_day)).cast("date"), most_days - 1).cast("timestamp_ntz")
-    daily = feed.where((F.col("time") >= first_day) & date_window("time", "0001-01-01", last_day)).groupBy("user_id", back.alias("from")).agg(
+    daily = feed.where(date_window("time", as_date(last_day) - dt.timedelta(days=most_days - 1), last_day)).groupBy("user_id", back.alias("from")).agg(
         F.count_if(action_is("like")).alias("likes"), F.count_if(action_is("view")).alias("views"))
     newest_first = Window.partitionBy("user_id").orderBy("from")
     so_far = newest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
