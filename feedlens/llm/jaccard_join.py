@@ -14,6 +14,7 @@ No step lists the pairs of a group of similar documents: a component is told by
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ BROADCAST_ROWS = 1_000_000
 FLUSH = 1 << 22
 BLOCK_SHINGLES = 2_000_000
 TOKEN_GROUP = 16
+WIDE, ENOUGH = 1024, 1 << 32
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +138,11 @@ def _stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     """(token, node) for the first three eighths of the shingles of each text, under its group if it has one and else
-    its own node. The texts of a group add a shingle once for many of them, so even a common one has few rows."""
+    its own node. The texts of a group add a shingle once for many of them, so even a common one has few rows.
+
+    The lowest bit of a token is 0 if it is early, among the first n / 7 + n / 8 of n shingles. Of two linked texts
+    the smaller one lacks at most a seventh of its shingles in the other, and the larger one a quarter, so at least an
+    eighth of the smaller one's shingles are early there and among the first three eighths of the other."""
     kept: list[tuple[np.ndarray, np.ndarray]] = []
     size = 0
     for batch, data, offsets in T.chunks(batches):
@@ -144,8 +150,10 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> It
         n = np.diff(starts)
         group = batch.column("group")
         node = np.where(group.is_valid().to_numpy(zero_copy_only=False), group.fill_null(0).to_numpy(), T.signed(_nodes(hashes, starts)))
-        chosen = np.arange(len(hashes)) - np.repeat(starts[:-1], n) < np.repeat(-(-3 * n // 8), n)
-        kept.append((T.signed(hashes[chosen]), np.repeat(node, n)[chosen]))
+        place = np.arange(len(hashes)) - np.repeat(starts[:-1], n)
+        chosen = place < np.repeat(-(-3 * n // 8), n)
+        late = (place >= np.repeat(n // 7 - (-n // 8), n)).astype(np.uint64)
+        kept.append((T.signed((hashes & ~np.uint64(1) | late)[chosen]), np.repeat(node, n)[chosen]))
         size += int(chosen.sum())
         if size > FLUSH:
             yield _token_rows(kept)
@@ -154,29 +162,62 @@ def _first_shingles(batches: Iterable[pa.RecordBatch], common: np.ndarray) -> It
         yield _token_rows(kept)
 
 
+def _distinct_rows(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each token and node, the early one if there are both."""
+    order = np.lexsort((tokens, nodes, tokens >> 1))
+    tokens, nodes = tokens[order], nodes[order]
+    keep = np.ones(len(tokens), bool)
+    keep[1:] = (tokens[1:] >> 1 != tokens[:-1] >> 1) | (nodes[1:] != nodes[:-1])
+    return tokens[keep], nodes[keep]
+
+
 def _token_rows(kept: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    tokens, nodes, _ = _stars(*map(np.concatenate, zip(*kept)))
+    tokens, nodes = _distinct_rows(*map(np.concatenate, zip(*kept)))
     return pa.RecordBatch.from_arrays([pa.array(tokens), pa.array(nodes)], ["token", "node"])
 
 
-def _shared_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many tokens of this task each two groups share; a task has all rows of its tokens."""
+def _shared_tokens(batches: Iterable[pa.RecordBatch], wide: int) -> Iterator[pa.RecordBatch]:
+    """How many tokens of this task each two groups share, if early in one of them; a task has all rows of its tokens.
+
+    A token that is early in more than ``wide`` groups gives no pairs: its groups are tied to one of them, as if they shared
+    enough, and the comparison of whole sets decides. So the rows grow with the groups and not with their square."""
     parts = [(b.column("token").to_numpy(), b.column("node").to_numpy()) for b in batches if b.num_rows]
     if not parts:
         return
-    tokens, nodes, _ = _stars(*map(np.concatenate, zip(*parts)))
-    begin = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    width = np.diff(np.append(begin, len(tokens)))
-    for k in np.unique(width[width > 1]):
-        low, high = np.triu_indices(k, 1)
-        lists = begin[width == k]
-        for at in range(0, len(lists), max(1, FLUSH // len(low))):
-            some = lists[at:at + max(1, FLUSH // len(low))]
-            a, b = nodes[(some[:, None] + low).ravel()], nodes[(some[:, None] + high).ravel()]
-            order = np.lexsort((b, a))
-            a, b = a[order], b[order]
-            first = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-            yield pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.diff(np.append(first, len(a))))], ["a", "b", "shared"])
+    tokens, nodes = _distinct_rows(*map(np.concatenate, zip(*parts)))
+    order = np.argsort(tokens, kind="stable")  # the early rows of a token come first
+    tokens, nodes = tokens[order], nodes[order]
+    begin = np.flatnonzero(np.concatenate([[True], tokens[1:] >> 1 != tokens[:-1] >> 1]))
+    end = np.append(begin[1:], len(tokens))
+    early = np.add.reduceat(1 - (tokens & 1), begin)
+
+    tied = early > wide
+    if tied.any():
+        leader, other = np.repeat(nodes[begin[tied]], (end - begin)[tied] - 1), nodes[_runs(begin[tied] + 1, end[tied])]
+        yield _pair_rows(leader, other, ENOUGH)
+    # tokens of one passage are in the same groups: side by side, their pairs are counted together
+    some = np.flatnonzero(~tied & (early > 0) & (end - begin > 1))
+    some = some[np.argsort((end - begin)[some], kind="stable")]
+    left = _runs(begin[some], begin[some] + early[some])
+    until = np.repeat(end[some], early[some])
+    total = np.cumsum(until - left - 1)
+    at = 0
+    while at < len(left):
+        stop = max(at + 1, int(np.searchsorted(total, (total[at - 1] if at else 0) + FLUSH, side="right")))
+        a, b = left[at:stop], until[at:stop]
+        yield _pair_rows(np.repeat(nodes[a], b - a - 1), nodes[_runs(a + 1, b)])
+        at = stop
+
+
+def _pair_rows(one: np.ndarray, other: np.ndarray, each: int = 1) -> pa.RecordBatch:
+    """(a, b, shared) for each pair of nodes, the smaller one first; a pair counts ``each`` whenever it is listed."""
+    a, b = np.minimum(one, other), np.maximum(one, other)
+    order = np.lexsort((b, a))
+    a, b = a[order], b[order]
+    keep = np.ones(len(a), bool)
+    keep[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+    first = np.flatnonzero(keep)
+    return pa.RecordBatch.from_arrays([pa.array(a[first]), pa.array(b[first]), pa.array(np.diff(np.append(first, len(a))) * each)], ["a", "b", "shared"])
 
 
 def _edges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,7 +330,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                          lambda b: _first_shingles(b, common.value), "token long, node long")
     grouped = stored(nodes.join(near, "node", "left").withColumn("group", F.coalesce("group", "node")), "grouped_nodes")
     least = stored(grouped.groupBy("group").agg(F.min("n_shingles").alias("least")), "group_sizes")
-    shared = stored(map_batches(tokens.repartition("token"), _shared_tokens, "a long, b long, shared long")
+    shared = stored(map_batches(tokens.repartition(F.shiftright("token", 1)), partial(_shared_tokens, wide=WIDE), "a long, b long, shared long")
                     .groupBy("a", "b").agg(F.sum("shared").alias("shared")), "shared_tokens")
     size = lambda c: least.select(F.col("group").alias(c), F.col("least").alias(f"least_{c}"))
     joined = connected_components(shared.join(size("a"), "a").join(size("b"), "b").where("8 * shared >= least(least_a, least_b)").select("a", "b"))

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -212,9 +213,10 @@ def brute_components(texts):
     return {key: (len(sets[key]), label[key]) for key in sets}
 
 
-@pytest.mark.parametrize("block", [jaccard_join.BLOCK_SHINGLES, 400])
-def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
+@pytest.mark.parametrize("block,wide", [(jaccard_join.BLOCK_SHINGLES, jaccard_join.WIDE), (400, jaccard_join.WIDE), (400, 2)])
+def test_similar_documents_equal_brute_force(spark, monkeypatch, block, wide):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
+    monkeypatch.setattr(jaccard_join, "WIDE", wide)
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(400)]
     shared = prose(rng, vocabulary, 20)
@@ -226,12 +228,32 @@ def test_similar_documents_equal_brute_force(spark, monkeypatch, block):
             for _ in range(rng.randint(0, max(1, len(base) // 25))):
                 copy[rng.randrange(len(copy))] = rng.choice(vocabulary)
             texts.append(" ".join(copy) + (" " + shared if rng.random() < .4 else ""))
+    for n in range(4, 130, 6):  # texts just at, and just below, the least similarity: a part of another text, or as long as it
+        base = prose(rng, vocabulary, n + 4).split()
+        for size in (-(-3 * n // 4), 3 * n // 4 - 1):
+            texts.append(" ".join(base[:size + 4] if n % 4 else base[n - size:]))
+        texts += [" ".join(base), " ".join(base[n // 7:] + prose(rng, vocabulary, n // 7).split())]
     rows = list(enumerate(texts))
     rng.shuffle(rows)
     found = jaccard_join.similar_documents(spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA))
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == brute_components(rows)
 
 
+def test_common_tokens_give_few_pairs():
+    token = lambda name, late: 2 * name + late
+    rows = ([(token(1, 0), g) for g in range(3000)] + [(token(1, 1), g) for g in range(2990, 3010)]  # early in many groups
+            + [(token(2, 1), g) for g in range(3000)]  # late in all: no two of them can be linked by it
+            + [(token(k, g != 5), g) for k in (3, 4) for g in range(4, 8)])
+    batch = pa.record_batch([pa.array(c) for c in zip(*rows)], ["token", "node"])
+    pairs = Counter()
+    for found in jaccard_join._shared_tokens([batch], 100):
+        for r in found.to_pylist():
+            pairs[r["a"], r["b"]] += r["shared"]
+    few = {pair: n for pair, n in pairs.items() if n < jaccard_join.ENOUGH}
+    assert few == {(4, 5): 2, (5, 6): 2, (5, 7): 2}
+    assert pairs.keys() - few.keys() == {(0, g) for g in range(1, 3010)}
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     rng = random.Random(15)
     a, b, c = (" ".join(f"{name}{rng.randrange(10**6)}" for _ in range(60)) for name in "abc")
