@@ -13,6 +13,33 @@ from feedlens.session import materialize
 
 EVERYONE = -1  # the list of posts by the likes of all users, beside those of the tastes 0, 1, 2...
 RANKS_AT_ONCE = 1000
+ROWS_AT_ONCE = 250_000  # in one task
+
+
+def tasks_for(rows: int, df: DataFrame) -> int:
+    """Tasks for ``rows`` short rows that are long after a join, or met by other rows there: their bytes are no measure."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_AT_ONCE))
+
+
+def parts_of_frequent(likes: DataFrame, key: str) -> DataFrame:
+    """Users or posts with more than ``ROWS_AT_ONCE`` likes, and the number of parts to cut these into. They are few: one per so many likes at most."""
+    return F.broadcast(likes.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > ROWS_AT_ONCE).select(
+        key, F.ceil(F.col("n") / ROWS_AT_ONCE).alias("parts")))
+
+
+def likes_in_parts(likes: DataFrame, key: str, of: str) -> DataFrame:
+    """Likes spread over tasks by ``key``, those of a frequent one also by ``of``: ``key, of, part``."""
+    part = F.pmod(F.xxhash64(of), F.coalesce("parts", F.lit(1).cast("long")))
+    return likes.join(parts_of_frequent(likes, key), key, "left").select(key, of, part.alias("part")).repartition(tasks_for(likes.count(), likes), key, "part")
+
+
+def linked_means(likes: DataFrame, vectors: DataFrame, key: str, of: str, names: list[str]) -> DataFrame:
+    """For each ``of`` (user or post) the mean of the vectors of each ``key`` (post or user) that ``likes`` links it to: ``of, *names``.
+
+    Each part of a frequent ``key`` gets a copy of its vector: a post that everyone likes would else bring the sums of all users into one task."""
+    part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1).cast("long")) - 1))
+    copies = vectors.join(parts_of_frequent(likes, key), key, "left").select(key, *names, part.alias("part"))
+    return likes_in_parts(likes, key, of).join(copies, [key, "part"]).groupBy(of).agg(*[(F.sum(v) / F.count(F.lit(1))).alias(v) for v in names])
 
 
 def user_tastes(likes: DataFrame, tastes: int = 16, size: int = 16, seed: int = 42) -> DataFrame:
@@ -24,7 +51,7 @@ def user_tastes(likes: DataFrame, tastes: int = 16, size: int = 16, seed: int =
     names = [f"v{i}" for i in range(size)]
     sign = lambda i: F.shiftright(F.xxhash64("post_id"), i).bitwiseAND(F.lit(1)) * 2 - 1
     posts = likes.groupBy("post_id").agg(F.count(F.lit(1)).alias("n")).select("post_id", *[(sign(i) / F.sqrt("n")).alias(v) for i, v in enumerate(names)])
-    mean = lambda vectors, key, of: likes.join(vectors, key).groupBy(of).agg(*[F.avg(v).alias(v) for v in names])
+    mean = lambda vectors, key, of: linked_means(likes, vectors, key, of, names)
     users = mean(mean(mean(posts, "post_id", "user_id"), "user_id", "post_id"), "post_id", "user_id")
     length = F.sqrt(sum(F.col(v) ** 2 for v in names))
     vectors = materialize(users.select("user_id", F.array(*[F.coalesce(ratio(v, length), F.lit(0.0)) for v in names]).alias("vector")))
@@ -64,7 +91,9 @@ def best_new_posts(users: DataFrame, ranked: DataFrame, seen: DataFrame, k: int
     # in steps, as one user may have seen most posts
     steps = enough.withColumn("start", F.explode(F.sequence(F.lit(1).cast("long"), "last", F.lit(RANKS_AT_ONCE).cast("long"))))
     entries = steps.select("user_id", "taste", F.explode(F.sequence("start", F.least("last", F.col("start") + RANKS_AT_ONCE - 1))).alias("rank"))
-    new = entries.join(ranked, ["taste", "rank"]).select("user_id", "post_id", "score").join(seen, ["user_id", "post_id"], "left_anti")
+    tasks = tasks_for(enough.agg(F.sum("last")).first()[0] or 0, users)
+    new = entries.join(ranked, ["taste", "rank"]).select("user_id", "post_id", "score").repartition(tasks, "user_id", "post_id").join(
+        seen, ["user_id", "post_id"], "left_anti")
     best = Window.partitionBy("user_id").orderBy(F.desc("score"), "post_id")
     return (new.groupBy("user_id", "post_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "post_id"))

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from feedlens.jobs import audience
 from feedlens.plans import recommendations as R
 from feedlens.sinks.outbox import read_outbox
@@ -27,6 +29,19 @@ def test_best_new_posts_equal_scoring_every_post(spark):
     assert len(found) == len(expected)
 
 
+def test_means_of_popular_posts_are_made_in_parts(spark, monkeypatch):
+    """Tasks are sized by their likes, and no task sums over all who like the same post."""
+    monkeypatch.setattr(R, "ROWS_AT_ONCE", 50)
+    likes = {(u, 0) for u in range(1000)} | {(u, 1 + u % 7) for u in range(0, 1000, 3)}
+    frame = spark.createDataFrame(sorted(likes), "user_id long, post_id long")
+    vectors = spark.createDataFrame([(p, float(p), 1.0 - p) for p in range(8)], "post_id long, a double, b double")
+    means = R.linked_means(frame, vectors, "post_id", "user_id", ["a", "b"])
+    expected = {u: (1 + u % 7) / 2 if u % 3 == 0 else 0.0 for u in range(1000)}
+    assert {r.user_id: (r.a, r.b) for r in means.collect()} == {u: (a, 1 - a) for u, a in expected.items()}
+    parts = R.likes_in_parts(frame, "post_id", "user_id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 8 and max(r["count"] for r in parts) < 300
+
+
 def test_recommendations_follow_the_own_likes(spark):
     """Two camps like posts of their own; later each goes on with posts of its camp."""
     rng = random.Random(82)
