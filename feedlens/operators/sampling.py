@@ -13,12 +13,23 @@ _U32 = float(2 ** 32)
 PREFILTER_MAX_SHARE = 0.25
 # Margin of the candidate threshold above the expected n-th smallest hash, in standard deviations.
 PREFILTER_SIGMAS = 8.0
+# Hashes computed by one task: some ten seconds of work, however many units there are.
+HASHES_AT_ONCE = 20_000_000
+
+
+def _hashed_text(seed: int, replicate: str, unit: str):
+    return F.concat_ws(":", F.lit(str(seed)), F.col(replicate).cast("string"), F.col(unit).cast("string"))
 
 
 def replicate_hash(seed: int, replicate: str, unit: str):
     """Portable hash of the text ``'seed:replicate:unit'`` (unsigned 32-bit)."""
-    return text_hash_u32(F.concat_ws(":", F.lit(str(seed)), F.col(replicate).cast("string"),
-                                     F.col(unit).cast("string")))
+    return text_hash_u32(_hashed_text(seed, replicate, unit))
+
+
+def hash_digits(cut):
+    """Text below which the MD5 digests lie whose ``replicate_hash`` is below ``cut``, a whole number up to 2^32. Hexadecimal
+    texts sort as their numbers do, so digests are compared as they are and only those of candidates become numbers."""
+    return F.when(cut < F.lit(2 ** 32), F.lpad(F.lower(F.hex(cut)), 8, "0")).otherwise(F.lit("g"))
 
 
 def _candidate_share(n: int, size):
@@ -41,13 +52,14 @@ def smallest_hash_sample(units: DataFrame, unit: str, by: list[str], n: int, see
     When groups are much larger than ``n`` (each group's candidate share is at most 25%), sorting every
     unit of every replicate would dominate, so only candidates whose hash lies below the group's
     share of the hash range are ranked. The result stays exact: candidates are checkpointed, and a
-    (replicate, group) with fewer than ``min(n, N)`` of them is ranked again from all its units.
+    (replicate, group) with fewer than ``min(n, N)`` of them is ranked again from all its units. Tasks
+    are sized by their number of hashes, so more units make more tasks, not longer ones.
     The strategy is chosen from the group sizes (one small aggregate)."""
     by = list(by)
     keys = ["replicate", *by]
     parallelism = units.sparkSession.sparkContext.defaultParallelism
     sizes = units.groupBy(*by).agg(F.count(F.lit(1)).alias("_N"))
-    largest = sizes.agg(F.max(_candidate_share(n, F.col("_N")))).first()[0]
+    largest, total = sizes.agg(F.max(_candidate_share(n, F.col("_N"))), F.sum("_N")).first()
     ordered = Window.partitionBy(*keys).orderBy("_h", unit)
 
     def top(df: DataFrame) -> DataFrame:
@@ -59,11 +71,12 @@ def smallest_hash_sample(units: DataFrame, unit: str, by: list[str], n: int, see
                     .withColumn("_h", replicate_hash(seed, "replicate", unit)))
         return top(expanded).drop("_rn", "_h")
 
-    base = (units.join(sizes, by).repartition(parallelism, unit)
+    tasks = max(parallelism, -(-total * replicates // HASHES_AT_ONCE))
+    cut = F.ceil(_candidate_share(n, F.col("_N")) * F.lit(_U32))
+    base = (units.join(sizes.withColumn("_digits", hash_digits(cut)), by).repartition(tasks, unit)
             .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates)))))
-    cut = _candidate_share(n, F.col("_N")) * F.lit(_U32)
-    hashed = base.withColumn("_h", replicate_hash(seed, "replicate", unit))
-    candidates = materialize(hashed.where(F.col("_h") < cut))
+    candidates = materialize(base.where(F.md5(_hashed_text(seed, "replicate", unit)) < F.col("_digits"))
+                             .withColumn("_h", replicate_hash(seed, "replicate", unit)))
     # Every (replicate, group) key, including those without any candidate; one row per key.
     grid = sizes.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     found = candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
@@ -75,4 +88,4 @@ def smallest_hash_sample(units: DataFrame, unit: str, by: list[str], n: int, see
     # the expanded units are filtered in place instead of being shuffled for the join.
     redo = (base.join(F.broadcast(short), keys, "left_semi")
             .withColumn("_h", replicate_hash(seed, "replicate", unit)))
-    return top(complete).unionByName(top(redo)).drop("_rn", "_h", "_N")
+    return top(complete).unionByName(top(redo)).drop("_rn", "_h", "_N", "_digits")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators.aggregates import density_curve, histogram
 from feedlens.operators.sampling import smallest_hash_sample
 from feedlens.plans import experiments as X
+from feedlens.session import materialize
 
 
 def _null_units(spark, users=600, seed=3):
@@ -98,3 +99,13 @@ def test_prefiltered_sample_is_exact(spark, monkeypatch):
         for r in got:
             per.setdefault(r.replicate, []).append(r.user_id)
         assert {k: sorted(v) for k, v in per.items()} == want
+
+
+def test_more_hashes_make_more_tasks(spark, monkeypatch):
+    from feedlens.operators import sampling
+    tasks = []
+    monkeypatch.setattr(sampling, "HASHES_AT_ONCE", 1000, raising=False)
+    monkeypatch.setattr(sampling, "materialize", lambda df: tasks.append(df.rdd.getNumPartitions()) or materialize(df))
+    units = spark.range(3000).select(F.lit(1).alias("g"), F.col("id").alias("user_id"))
+    assert smallest_hash_sample(units, "user_id", ["g"], 5, 42, 20).count() == 100
+    assert tasks == [60]
