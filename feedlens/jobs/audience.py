@@ -300,7 +300,7 @@ def user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) ->
 USER_SESSIONS_SQL = """
 WITH r AS (SELECT user_id, time, 1 AS f, 0 AS m FROM feed_actions UNION ALL SELECT user_id, time, 0, 1 FROM message_actions),
 g AS (SELECT *, CASE WHEN time - lag(time) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new FROM r WINDOW w AS (PARTITION BY user_id ORDER BY time)),
-s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS session FROM g)
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY time) AS session FROM g)
 SELECT user_id, min(time) AS session_start, max(time) AS session_end, CAST(sum(f) AS BIGINT) AS feed_rows, CAST(sum(m) AS BIGINT) AS messages_sent,
        (epoch_us(max(time)) - epoch_us(min(time))) / 1e6 AS duration_s
 FROM s GROUP BY user_id, session
