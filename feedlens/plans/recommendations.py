@@ -37,8 +37,11 @@ def linked_means(likes: DataFrame, vectors: DataFrame, key: str, of: str, names:
     """For each ``of`` (user or post) the mean of the vectors of each ``key`` (post or user) that ``likes`` links it to: ``of, *names``.
 
     Each part of a frequent ``key`` gets a copy of its vector: a post that everyone likes would else bring the sums of all users into one task."""
+    if likes.count() <= ROWS_AT_ONCE:
+        return likes.join(vectors, key).groupBy(of).agg(*[F.avg(v).alias(v) for v in names])
     part = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1).cast("long")) - 1))
     copies = vectors.join(parts_of_frequent(likes, key), key, "left").select(key, *names, part.alias("part"))
+    # one count for all sums, as these rows take most of the memory
     return likes_in_parts(likes, key, of).join(copies, [key, "part"]).groupBy(of).agg(*[(F.sum(v) / F.count(F.lit(1))).alias(v) for v in names])
 
 
